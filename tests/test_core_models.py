@@ -1,0 +1,28 @@
+"""Core models against their SQL statements, on the regular and the odd tables."""
+
+import pytest
+
+from sprintlake.jobs import core
+from tests.compare import assert_same_rows
+from tests.conftest import duck_for
+
+CASES = [
+    (core.ticket_history_load, core.TICKET_HISTORY_LOAD_SQL),
+    (core.ticket_sprint_rows, core.TICKET_SPRINT_ROWS_SQL),
+    (core.dim_ticket, core.DIM_TICKET_SQL),
+    (core.dim_ticket_latest, core.DIM_TICKET_LATEST_SQL),
+    (core.dim_developer, core.DIM_DEVELOPER_SQL),
+    (core.dim_sprint_date, core.DIM_SPRINT_DATE_SQL),
+    (core.reporting_sprint, core.REPORTING_SPRINT_SQL),
+    (core.fct_dev_effort, core.FCT_DEV_EFFORT_SQL),
+    (core.obt_dev_performance, core.OBT_DEV_PERFORMANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, folder, job, sql):
+    from tests.conftest import data_dir
+
+    path = data_dir(folder)
+    assert_same_rows(job(spark, path), duck_for(path).execute(sql))
