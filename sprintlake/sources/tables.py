@@ -66,6 +66,11 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "sprintlake", app, *parts])
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new, never-used location under the warehouse, for a table built from scratch by one run."""
+    return warehouse_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlake.jobs import core, gold, reports
+from sprintlake.jobs import core, gold, history, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -29,6 +29,17 @@ CASES = [
     (reports.product_sprint_effort, reports.PRODUCT_SPRINT_EFFORT_SQL),
     (reports.developer_leave_days, reports.DEVELOPER_LEAVE_DAYS_SQL),
     (reports.capacity_vs_effort, reports.CAPACITY_VS_EFFORT_SQL),
+    (history.export_header_clean, history.EXPORT_HEADER_CLEAN_SQL),
+    (history.export_row_audit, history.EXPORT_ROW_AUDIT_SQL),
+    (history.export_validation_quarantine, history.EXPORT_VALIDATION_QUARANTINE_SQL),
+    (history.typed_table_smoke_check, history.TYPED_TABLE_SMOKE_CHECK_SQL),
+    (history.history_upsert_merge, history.HISTORY_UPSERT_MERGE_SQL),
+    (history.history_compaction, history.HISTORY_COMPACTION_SQL),
+    (history.roster_coverage_report, history.ROSTER_COVERAGE_REPORT_SQL),
+    (history.sprint_label_check, history.SPRINT_LABEL_CHECK_SQL),
+    (history.duplicate_roster_ids, history.DUPLICATE_ROSTER_IDS_SQL),
+    (history.product_name_mismatch, history.PRODUCT_NAME_MISMATCH_SQL),
+    (history.assignee_load_share, history.ASSIGNEE_LOAD_SHARE_SQL),
 ]
 
 
@@ -37,6 +48,8 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     if folder == "odd" and job is gold.gold_dim_sprint_date:
         pytest.skip("the odd periods give NULL sprint ids; see test_gold_calendar_rejects_null_keys")
+    if folder == "odd" and job is history.history_upsert_merge:
+        pytest.skip("the odd export is ambiguous; see test_upsert_rejects_ambiguous_source")
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck_for(path).execute(sql))
 
@@ -48,3 +61,10 @@ def test_gold_calendar_rejects_null_keys(spark):
         gold.gold_dim_sprint_date(spark, data_dir("odd"))
     with pytest.raises(NullKeyError):
         gold.gold_star_publish(spark, data_dir("odd"))
+
+
+def test_upsert_rejects_ambiguous_source(spark):
+    from sprintlake.operators.merge import AmbiguousMergeError
+
+    with pytest.raises(AmbiguousMergeError):
+        history.history_upsert_merge(spark, data_dir("odd"))
