@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlake.jobs import core, gold, history, reports
+from sprintlake.jobs import analytics, core, gold, history, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -40,6 +40,19 @@ CASES = [
     (history.duplicate_roster_ids, history.DUPLICATE_ROSTER_IDS_SQL),
     (history.product_name_mismatch, history.PRODUCT_NAME_MISMATCH_SQL),
     (history.assignee_load_share, history.ASSIGNEE_LOAD_SHARE_SQL),
+    (analytics.ticket_version_intervals, analytics.TICKET_VERSION_INTERVALS_SQL),
+    (analytics.ticket_state_as_of, analytics.TICKET_STATE_AS_OF_SQL),
+    (analytics.status_transitions, analytics.STATUS_TRANSITIONS_SQL),
+    (analytics.points_change_log, analytics.POINTS_CHANGE_LOG_SQL),
+    (analytics.stale_open_tickets, analytics.STALE_OPEN_TICKETS_SQL),
+    (analytics.cycle_time_by_ticket, analytics.CYCLE_TIME_BY_TICKET_SQL),
+    (analytics.sprint_burndown, analytics.SPRINT_BURNDOWN_SQL),
+    (analytics.export_diff, analytics.EXPORT_DIFF_SQL),
+    (analytics.late_version_report, analytics.LATE_VERSION_REPORT_SQL),
+    (analytics.sprint_carry_over, analytics.SPRINT_CARRY_OVER_SQL),
+    (analytics.epic_progress, analytics.EPIC_PROGRESS_SQL),
+    (analytics.ticket_parent_flags, analytics.TICKET_PARENT_FLAGS_SQL),
+    (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
 ]
 
 
