@@ -147,3 +147,22 @@ wide AS (
 
 def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(p.strip().rstrip(",") for p in parts)
+
+
+def renamed(sql: str, suffix: str, names: tuple[str, ...]) -> str:
+    """The same CTE text with the given CTE names suffixed, so two variants can share one query."""
+    import re
+
+    for n in sorted(names, key=len, reverse=True):
+        sql = re.sub(rf"\b{n}\b", f"{n}{suffix}", sql)
+    return sql
+
+
+def exports_until(sql: str, until: str) -> str:
+    """Restrict the history CTE to exports dated on or before `until`."""
+    return sql.replace("FROM ticket_export e)", f"FROM ticket_export e WHERE e.export_date <= DATE '{until}')")
+
+
+CALENDAR_NAMES = ("cal_days", "cal_prev", "cal_rel", "cal_w", "calendar")
+TYPED_NAMES = ("hist", "typed_v", "typed")
+FACT_NAMES = ("bounds", "parents", "fact")

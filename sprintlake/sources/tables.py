@@ -167,14 +167,21 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list | None = None
 
     def commits(self) -> list:
-        """All commit records, oldest first (one small row per committed write)."""
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return []
-        return sorted(df.collect(), key=lambda r: r["seq"])
+        """All commit records, oldest first (one small row per committed write).
+
+        Read once per object; this object is the table's only writer, so later
+        commits are appended to the cached list.
+        """
+        if self._commits is None:
+            try:
+                df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+                self._commits = sorted(df.collect(), key=lambda r: r["seq"])
+            except AnalysisException:
+                self._commits = []
+        return self._commits
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -198,9 +205,13 @@ class VersionedTable:
             raise RuntimeError(f"table at {self.root} has no committed version")
         return self.spark.read.parquet(f"{self.root}/data/{v}")
 
+    @staticmethod
+    def new_version() -> str:
+        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
     def write_version(self, df: DataFrame, compact_bytes: int | None = None) -> str:
         """Write data to a fresh version directory (not yet visible)."""
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        version = self.new_version()
         path = f"{self.root}/data/{version}"
         if compact_bytes:
             compact_write(df, path, compact_bytes)
@@ -208,14 +219,17 @@ class VersionedTable:
             df.write.mode("errorifexists").parquet(path)
         return version
 
-    def commit(self, version: str, kind: str, exports=(), batch_id: int | None = None) -> int:
+    def commit(self, version: str, kind: str, exports=(), batch_id: int | None = None,
+               rows: int | None = None) -> int:
         """Make `version` current by appending its commit record; returns its row count."""
-        rows = self.spark.read.parquet(f"{self.root}/data/{version}").count()
+        if rows is None:
+            rows = self.spark.read.parquet(f"{self.root}/data/{version}").count()
         seq = len(self.commits())
         rec = self.spark.createDataFrame(
             [(version, seq, dt.datetime.now(), rows, kind, sorted(exports), batch_id)], COMMIT_SCHEMA
         )
         rec.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._commits = self.commits() + rec.collect()
         return rows
 
     def replace(self, df: DataFrame, kind: str = "replace", exports=(), batch_id: int | None = None,

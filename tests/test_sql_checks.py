@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlake.jobs import analytics, core, gold, history, reports
+from sprintlake.jobs import analytics, core, gold, history, incremental, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -53,6 +53,12 @@ CASES = [
     (analytics.epic_progress, analytics.EPIC_PROGRESS_SQL),
     (analytics.ticket_parent_flags, analytics.TICKET_PARENT_FLAGS_SQL),
     (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
+    (incremental.developer_incremental_merge, incremental.DEVELOPER_INCREMENTAL_MERGE_SQL),
+    (incremental.fact_open_mark_filter, incremental.FACT_OPEN_MARK_FILTER_SQL),
+    (incremental.calendar_mark_filter, incremental.CALENDAR_MARK_FILTER_SQL),
+    (incremental.calendar_rebuild_on_change, incremental.CALENDAR_REBUILD_ON_CHANGE_SQL),
+    (incremental.weekly_full_refresh, incremental.WEEKLY_FULL_REFRESH_SQL),
+    (incremental.weekly_incremental_refresh, incremental.WEEKLY_INCREMENTAL_REFRESH_SQL),
 ]
 
 
