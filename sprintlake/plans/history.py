@@ -108,3 +108,16 @@ def upsert_export(history: DataFrame, export: DataFrame, keys: Sequence[str] = P
     src = export.dropDuplicates()
     check_unambiguous(src, keys)
     return merge_upsert(append_new_columns(history, src), src, keys, null_safe=True, check=False)
+
+
+def merge_export_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Upsert consecutive groups of exports (oldest first) whose columns may differ.
+
+    A later group may bring columns the history lacks; they are added, NULL on
+    pairs the group does not touch, and no column is ever removed.
+    """
+    history = None
+    for batch in batches:
+        source = latest_rows_per_pair(prepare_exports(batch))
+        history = source if history is None else merge_upsert(history, source, PAIR, null_safe=True, check=False)
+    return history
