@@ -120,14 +120,15 @@ def apply_export(store: LayerStore, version: str, batch: DataFrame, calendar: Da
     touched = batch.where(F.col("issue_key").isNotNull()).select(F.col("issue_key").alias("TCK_ID")).distinct()
     touched_history = new_history.join(touched.select(F.col("TCK_ID").alias("issue_key")), "issue_key", "left_semi")
     touched_typed = ticket_sprint_rows(touched_history, s)
-    new_typed = store.stage(version, "typed", typed.join(touched, "TCK_ID", "left_anti").unionByName(touched_typed))
+    kept_typed = typed.join(touched, "TCK_ID", "left_anti").select(*typed.columns)
+    new_typed = store.stage(version, "typed", kept_typed.unionByName(touched_typed))
     old_parents = typed.join(touched, "TCK_ID", "left_semi").select(F.col("PRN_ID").alias("TCK_ID"))
     new_parents = new_typed.join(touched, "TCK_ID", "left_semi").select(F.col("PRN_ID").alias("TCK_ID"))
     affected = touched.unionByName(old_parents).unionByName(new_parents).where(
         F.col("TCK_ID") != s.undefined
     ).distinct()
-    store.stage(version, "fact",
-                fact.join(affected, "TCK_ID", "left_anti").unionByName(fact_for(new_typed, affected, calendar, s)))
+    kept_fact = fact.join(affected, "TCK_ID", "left_anti").select(*fact.columns)
+    store.stage(version, "fact", kept_fact.unionByName(fact_for(new_typed, affected, calendar, s)))
 
 
 def full_layers(exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> dict:
