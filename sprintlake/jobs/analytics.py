@@ -260,3 +260,45 @@ DUPLICATE_TICKET_SUMMARIES_SQL = Q.with_ctes(Q.TYPED, _GOLD) + r"""
 , t AS (SELECT TCK_ID, trim(regexp_replace(lower(nfc_normalize(TCK_NM)), '\s+', ' ', 'g')) AS title
         FROM gold_ticket WHERE TCK_NM <> 'Undefined')
 SELECT title, count(*) AS tickets, min(TCK_ID) AS first_key FROM t GROUP BY title HAVING count(*) >= 2"""
+
+
+def ticket_root_ancestor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ticket's top ancestor through its latest parent links, with depth and how the chain stops."""
+    from sprintlake.plans.hierarchy import root_ancestors
+
+    return root_ancestors(G.gold_dim_ticket(Sources(spark, source_dir).typed()))
+
+
+def root_epic_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points and completion over all descendants of each top ancestor."""
+    from sprintlake.plans.hierarchy import root_ancestors, root_epic_rollup as rollup
+
+    typed = Sources(spark, source_dir).typed()
+    tickets = G.gold_dim_ticket(typed)
+    points = A.latest_points_per_ticket(G.gold_fct_dev_effort(typed))
+    return rollup(root_ancestors(tickets), tickets, points)
+
+
+ANCESTORS = """
+walk AS (
+  SELECT TCK_ID AS start, TCK_ID AS cur, 0 AS depth, [TCK_ID] AS visited FROM gold_ticket
+  UNION ALL
+  SELECT w.start, p.TCK_ID, w.depth + 1, list_append(w.visited, p.TCK_ID)
+  FROM walk w JOIN gold_ticket c ON c.TCK_ID = w.cur JOIN gold_ticket p ON p.TCK_ID = c.PRN_ID
+  WHERE c.PRN_ID <> 'Undefined' AND NOT list_contains(w.visited, c.PRN_ID)),
+last_step AS (SELECT start, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY start),
+ancestors AS (
+  SELECT l.start AS TCK_ID, l.root_id, CAST(l.depth AS INTEGER) AS depth,
+         CASE WHEN r.PRN_ID = 'Undefined' THEN 'root'
+              WHEN r.PRN_ID NOT IN (SELECT TCK_ID FROM gold_ticket) THEN 'dangling' ELSE 'cycle' END AS stop
+  FROM last_step l JOIN gold_ticket r ON r.TCK_ID = l.root_id)"""
+
+TICKET_ROOT_ANCESTOR_SQL = "WITH RECURSIVE " + Q.with_ctes(Q.TYPED, _GOLD, ANCESTORS)[len("WITH "):] + (
+    " SELECT * FROM ancestors"
+)
+
+ROOT_EPIC_ROLLUP_SQL = "WITH RECURSIVE " + Q.with_ctes(Q.TYPED, _GOLD, ANCESTORS)[len("WITH "):] + """
+SELECT a.root_id, count(*) AS descendants, count(*) FILTER (WHERE g.TCK_STS = 'Done') AS done,
+       COALESCE(sum(COALESCE(tp.points, 0.0)), 0.0) AS points, CAST(max(a.depth) AS INTEGER) AS max_depth
+FROM ancestors a JOIN gold_ticket g ON a.TCK_ID = g.TCK_ID LEFT JOIN ticket_points tp ON a.TCK_ID = tp.TCK_ID
+WHERE a.depth >= 1 GROUP BY a.root_id"""

@@ -53,6 +53,8 @@ CASES = [
     (analytics.epic_progress, analytics.EPIC_PROGRESS_SQL),
     (analytics.ticket_parent_flags, analytics.TICKET_PARENT_FLAGS_SQL),
     (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
+    (analytics.ticket_root_ancestor, analytics.TICKET_ROOT_ANCESTOR_SQL),
+    (analytics.root_epic_rollup, analytics.ROOT_EPIC_ROLLUP_SQL),
     (incremental.developer_incremental_merge, incremental.DEVELOPER_INCREMENTAL_MERGE_SQL),
     (incremental.fact_open_mark_filter, incremental.FACT_OPEN_MARK_FILTER_SQL),
     (incremental.calendar_mark_filter, incremental.CALENDAR_MARK_FILTER_SQL),
