@@ -121,3 +121,56 @@ FCT_DEV_EFFORT_SQL = Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT) + " SELECT * F
 OBT_DEV_PERFORMANCE_SQL = (
     Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT, Q.TICKET_LATEST, Q.DEVELOPERS, Q.WIDE) + " SELECT * FROM wide"
 )
+
+
+def fct_dev_effort_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The effort fact exactly as the original joins produce it, each distinct row with its copy count."""
+    src = Sources(spark, source_dir)
+    return E.fct_dev_effort_as_written(src.typed(), src.calendar())
+
+
+def obt_dev_performance_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table exactly as the original joins produce it, each distinct row with its copy count."""
+    src = Sources(spark, source_dir)
+    typed = src.typed()
+    cal = src.calendar()
+    fact = E.fct_dev_effort_as_written(typed, cal)
+    return E.obt_dev_performance_as_written(fact, src.developers(), cal, D.dim_ticket(typed))
+
+
+# The original joins, run literally, then counted per distinct row.
+_LITERAL_FACT = """
+prnt AS (SELECT PRN_ID FROM typed WHERE PRN_ID <> 'Undefined'),
+upd_itr AS (
+  SELECT t.TCK_ID, t.PI_ID,
+         CASE WHEN b.label IS NOT NULL AND t.UPD_DT BETWEEN b.lo AND b.hi THEN t.PI_ID ELSE 'Undefined' END AS PI_RP_ID
+  FROM typed t LEFT JOIN bounds b ON t.PI_ID = b.label),
+literal_fact AS (
+  SELECT ef.DEV_ID, ef.TCK_ID, ef.PRN_ID, ef.PI_ID, up.PI_RP_ID, ef.UPD_DT,
+         CASE WHEN ef.TCK_STS = 'Done' THEN ef.UPD_DT END AS CMP_DT, ef.STR_PNT,
+         pr.PRN_ID IS NOT NULL AS PRN_FLG
+  FROM typed ef
+  LEFT JOIN prnt pr ON ef.TCK_ID = pr.PRN_ID
+  LEFT JOIN upd_itr up ON ef.TCK_ID = up.TCK_ID AND ef.PI_ID = up.PI_ID)"""
+
+FCT_DEV_EFFORT_AS_WRITTEN_SQL = Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT, _LITERAL_FACT) + """
+SELECT *, count(*) AS fanout FROM literal_fact GROUP BY ALL"""
+
+OBT_DEV_PERFORMANCE_AS_WRITTEN_SQL = Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT, _LITERAL_FACT, Q.DEVELOPERS) + """,
+dim_tck AS (
+  SELECT DISTINCT TCK_ID, PRN_ID, TCK_NM, TCK_STS, STR_DT, END_DT,
+         count(*) OVER (PARTITION BY TCK_ID) > 1 AS DLAY_FLG FROM typed),
+c AS (SELECT PI_ID, PI_NUM, ITR_ID, ACT_FLG FROM calendar GROUP BY ALL),
+literal_wide AS (
+  SELECT a.TCK_ID, a.PRN_ID, a.PI_RP_ID, a.UPD_DT, a.CMP_DT, a.STR_PNT, a.PRN_FLG,
+         b.ENG_NM AS DEV_NM, b.SPK_NM, b.ROLE,
+         COALESCE(c.PI_NUM, 'Undefined') AS PI_NUM, COALESCE(c.ITR_ID, 'Undefined') AS ITR_ID,
+         COALESCE(c.ACT_FLG, false) AS ACT_FLG,
+         CASE WHEN d.TCK_STS NOT IN ('Done', 'TO DO') THEN 'In Progress' ELSE d.TCK_STS END AS TCK_STS
+  FROM literal_fact a
+  LEFT JOIN developers b ON a.DEV_ID = b.DEV_ID
+  LEFT JOIN c ON a.PI_RP_ID = 'DDE ' || c.PI_ID
+  LEFT JOIN dim_tck d ON a.TCK_ID = d.TCK_ID
+  WHERE d.TCK_STS NOT IN ('Backlog', 'Cancelled') AND a.PI_RP_ID <> 'Undefined' AND a.PRN_FLG IS FALSE
+    AND b.SPK_NM IS NOT NULL)
+SELECT *, count(*) AS fanout FROM literal_wide GROUP BY ALL"""

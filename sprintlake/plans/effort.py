@@ -123,3 +123,67 @@ def obt_dev_performance(fact: DataFrame, developers: DataFrame, calendar: DataFr
         "DEV_NM", "SPK_NM", "ROLE", "PI_NUM", "ITR_ID", "ACT_FLG",
         status_bucket(F.col("_sts"), s.kept_statuses, s.other_status).alias("TCK_STS"),
     )
+
+
+def fct_dev_effort_as_written(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """The effort fact as the original joins produce it, as a multiset with multiplicities.
+
+    The original joins each typed row to every row naming its ticket as parent
+    (not de-duplicated) and to the attribution of every row sharing its ticket
+    and sprint, so a ticket's rows multiply. Materialising those copies grows
+    with the square of a ticket's versions; instead each distinct output row is
+    emitted once with `fanout`, the number of copies the joins produce. Per row
+    there are at most two reporting sprints (its own or 'Undefined'), so every
+    join here is bounded by a small constant times the typed rows.
+    """
+    parent_rows = rows.where(F.col("PRN_ID") != s.undefined).groupBy(F.col("PRN_ID").alias("_p")).agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    attribution = (
+        with_reporting_sprint(rows.select("TCK_ID", "PI_ID", "UPD_DT"), calendar, s)
+        .groupBy(F.col("TCK_ID").alias("_t"), F.col("PI_ID").alias("_s"), "PI_RP_ID")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    joined = rows.join(parent_rows, rows["TCK_ID"] == parent_rows["_p"], "left").join(
+        attribution, (rows["TCK_ID"] == attribution["_t"]) & (rows["PI_ID"] == attribution["_s"]), "left"
+    )
+    out = joined.select(
+        "DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT",
+        F.when(F.col("TCK_STS") == s.done_status, F.col("UPD_DT")).alias("CMP_DT"),
+        "STR_PNT", F.col("_p").isNotNull().alias("PRN_FLG"),
+        (F.coalesce("_m", F.lit(1)) * F.coalesce("_c", F.lit(1))).cast("bigint").alias("_f"),
+    )
+    return out.groupBy(*FACT_COLUMNS).agg(F.sum("_f").alias("fanout"))
+
+
+def obt_dev_performance_as_written(fact_as_written: DataFrame, developers: DataFrame, calendar: DataFrame,
+                                   ticket_dim: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """The wide table as the original joins produce it, as a multiset with multiplicities.
+
+    Joins to every developer line, every ticket-dimension row (one per past
+    status and name) and a calendar lookup that still carries Extended next to
+    Iteration 5. Each side is first reduced to its distinct values with counts,
+    and the counts multiply into `fanout`.
+    """
+    f = fact_as_written.where((F.col("PI_RP_ID") != s.undefined) & (F.col("PRN_FLG") == F.lit(False)))
+    devs = developers.groupBy("DEV_ID", F.col("ENG_NM").alias("DEV_NM"), "SPK_NM", "ROLE").agg(
+        F.count(F.lit(1)).alias("_dn")
+    )
+    tickets = ticket_dim.where(~F.col("TCK_STS").isin(*s.excluded_statuses)).groupBy(
+        "TCK_ID", F.col("TCK_STS").alias("_sts")
+    ).agg(F.count(F.lit(1)).alias("_tn"))
+    lookup = checked_broadcast(
+        calendar.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_rp"), "PI_NUM", "ITR_ID",
+                        "ACT_FLG").distinct(),
+        s.broadcast_row_limit,
+    )
+    wide = f.join(tickets, "TCK_ID").join(devs, "DEV_ID").join(lookup, f["PI_RP_ID"] == lookup["_rp"], "left")
+    u = F.lit(s.undefined)
+    out = wide.select(
+        "TCK_ID", "PRN_ID", "PI_RP_ID", "UPD_DT", "CMP_DT", "STR_PNT", "PRN_FLG", "DEV_NM", "SPK_NM", "ROLE",
+        F.coalesce("PI_NUM", u).alias("PI_NUM"), F.coalesce("ITR_ID", u).alias("ITR_ID"),
+        F.coalesce("ACT_FLG", F.lit(False)).alias("ACT_FLG"),
+        status_bucket(F.col("_sts"), s.kept_statuses, s.other_status).alias("TCK_STS"),
+        (F.col("fanout") * F.col("_dn") * F.col("_tn")).alias("_f"),
+    )
+    return out.groupBy(*WIDE_COLUMNS).agg(F.sum("_f").alias("fanout"))
