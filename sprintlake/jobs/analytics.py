@@ -302,3 +302,23 @@ SELECT a.root_id, count(*) AS descendants, count(*) FILTER (WHERE g.TCK_STS = 'D
        COALESCE(sum(COALESCE(tp.points, 0.0)), 0.0) AS points, CAST(max(a.depth) AS INTEGER) AS max_depth
 FROM ancestors a JOIN gold_ticket g ON a.TCK_ID = g.TCK_ID LEFT JOIN ticket_points tp ON a.TCK_ID = tp.TCK_ID
 WHERE a.depth >= 1 GROUP BY a.root_id"""
+
+
+def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a ticket created from 2025 on is delayed across sprints; the model is saved."""
+    from sprintlake.plans.dimensions import dim_ticket_latest
+    from sprintlake.plans.models import delay_risk
+    from sprintlake.sources.tables import fresh_path
+
+    src = Sources(spark, source_dir)
+    labels = dim_ticket_latest(src.typed()).select("TCK_ID", "DLAY_FLG")
+    return delay_risk(history_versions(src.history()), src.table("developer_roster"), labels,
+                      fresh_path(spark, "models", "delay_risk"))
+
+
+def story_point_estimator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suggested story points for tickets created from 2025 on; the model is saved."""
+    from sprintlake.plans.models import story_points_estimate
+    from sprintlake.sources.tables import fresh_path
+
+    return story_points_estimate(_versions(spark, source_dir), fresh_path(spark, "models", "story_points"))
