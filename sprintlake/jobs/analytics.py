@@ -322,3 +322,8 @@ def story_point_estimator(spark: SparkSession, source_dir: str) -> DataFrame:
     from sprintlake.sources.tables import fresh_path
 
     return story_points_estimate(_versions(spark, source_dir), fresh_path(spark, "models", "story_points"))
+
+
+def near_duplicate_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of tickets whose latest titles are highly similar but not identical."""
+    return A.near_duplicate_titles(G.gold_dim_ticket(Sources(spark, source_dir).typed()))

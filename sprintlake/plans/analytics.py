@@ -305,3 +305,48 @@ def approx_lead_time_quantiles(versions: DataFrame, accuracy: int = 10000, s: Se
         F.percentile_approx("lead_hours", 0.5, accuracy).alias("p50"),
         F.percentile_approx("lead_hours", 0.9, accuracy).alias("p90"),
     )
+
+
+def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8, bands: int = 10, rows: int = 5,
+                          s: Settings = DEFAULTS) -> DataFrame:
+    """Pairs of distinct latest titles whose word-set Jaccard similarity is at least `min_similarity`.
+
+    Tickets first collapse to distinct normalised titles (identical titles are
+    the duplicate-summary report's concern), so a title shared by many tickets is
+    one candidate, not many. Banded MinHash proposes candidates: `bands` band
+    keys, each hashing `rows` min-hashes of the title's word set, so only titles
+    agreeing on a whole band meet (a pair of similarity 0.8 meets with
+    probability about 0.98 by default, one of 0.4 with about 0.1); every
+    candidate is then checked with the exact Jaccard similarity. Min-hashes are
+    built-in expressions over the word array, evaluated in the JVM.
+    """
+    titled = gold_tickets.where(F.col("TCK_NM") != s.undefined).select("TCK_ID", normalized_title("TCK_NM").alias("title"))
+    titles = titled.groupBy("title").agg(F.min("TCK_ID").alias("key"), F.count(F.lit(1)).alias("tickets"))
+    words = titles.withColumn(
+        "words", F.array_distinct(F.array_compact(F.split("title", r"[^\p{L}\p{N}]+")))
+    ).where(F.size(F.array_remove("words", "")) > 0).withColumn("words", F.array_remove("words", ""))
+    mins = [
+        F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(w, F.lit(f"#{i}"))))).alias(f"h{i}")
+        for i in range(bands * rows)
+    ]
+    signed = words.select("title", "key", "tickets", "words", *mins)
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
+        for b in range(bands)
+    ])
+    banded = signed.select("title", F.explode(band_keys).alias("bk")).select("title", "bk.band", "bk.bucket")
+    left = banded.select(F.col("title").alias("title_a"), "band", "bucket")
+    right = banded.select(F.col("title").alias("title_b"), "band", "bucket")
+    candidates = left.join(right, ["band", "bucket"]).where(F.col("title_a") < F.col("title_b")).select(
+        "title_a", "title_b"
+    ).distinct()
+    info = signed.select("title", "key", "tickets", "words")
+    ia = info.select(*[F.col(c).alias(f"{c}_a") for c in info.columns])
+    ib = info.select(*[F.col(c).alias(f"{c}_b") for c in info.columns])
+    scored = candidates.join(ia, "title_a").join(ib, "title_b").withColumn(
+        "similarity",
+        F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b")),
+    )
+    return scored.where(F.col("similarity") >= min_similarity).select(
+        "key_a", "key_b", "title_a", "title_b", "tickets_a", "tickets_b", "similarity"
+    )
