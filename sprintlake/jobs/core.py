@@ -13,15 +13,23 @@ from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
 from sprintlake.plans.history import history_from_exports
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
-from sprintlake.sources.tables import publish_view, read_source, replace_table, require_rows, warehouse_path
+from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, require_rows, warehouse_path
 
 
 class Sources:
-    """Lazy readers of the source tables in one folder."""
+    """Readers of the source tables in one folder, and the layers one job derives from them.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With `stage=True` the history and the typed rows are written once under the
+    checkpoint folder and read back, so a job whose branches all read them scans
+    the written layer instead of recomputing the merge per branch (and the
+    lineage stays short). Jobs with a single consumer leave it off.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, stage: bool = False):
         self.spark = spark
         self.dir = source_dir
+        self.stage = stage
+        self._layers: dict = {}
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.dir, name)
@@ -29,11 +37,20 @@ class Sources:
     def exports(self) -> DataFrame:
         return self.table("ticket_export")
 
+    def _materialized(self, name: str, build) -> DataFrame:
+        if not self.stage:
+            return build()
+        if name not in self._layers:
+            self._layers[name] = materialize(build(), name)
+        return self._layers[name]
+
     def history(self) -> DataFrame:
-        return history_from_exports(self.exports())
+        return self._materialized("history", lambda: history_from_exports(self.exports()))
 
     def typed(self, s: Settings = DEFAULTS) -> DataFrame:
-        return typed_rows_of(self.history(), s)
+        if s is not DEFAULTS:
+            return typed_rows_of(self.history(), s)
+        return self._materialized("typed", lambda: typed_rows_of(self.history(), s))
 
     def calendar(self, as_of: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
         return D.dim_sprint_date(self.table("sprint_period"), as_of, s)

@@ -63,7 +63,7 @@ def gold_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     Every table is checked before any is written, so a NULL key leaves the gold
     layer untouched.
     """
-    built = {name: make() for name, make in _builders(Sources(spark, source_dir)).items()}
+    built = {name: make() for name, make in _builders(Sources(spark, source_dir, stage=True)).items()}
     for name, df in built.items():
         check_not_null(df, G.NOT_NULL[name], name)
     report = []
@@ -97,3 +97,13 @@ FROM developer_roster WHERE JIRA_ID IS NOT NULL AND JIRA_ID <> ''"""
 
 GOLD_DIM_SPRINT_DATE_SQL = Q.with_ctes(Q.calendar()) + """
 SELECT PI_ID, PI_NUM, ITR_ID, STR_DT, END_DT, CAL_DT, ACT_FLG FROM calendar"""
+
+GOLD_STAR_PUBLISH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows, CAST(0 AS BIGINT) AS null_keys"
+    for name, sql in [
+        ("gold_fct_dev_effort", GOLD_FCT_DEV_EFFORT_SQL),
+        ("gold_dim_ticket", GOLD_DIM_TICKET_SQL),
+        ("gold_dim_developer", GOLD_DIM_DEVELOPER_SQL),
+        ("gold_dim_sprint_date", GOLD_DIM_SPRINT_DATE_SQL),
+    ]
+)

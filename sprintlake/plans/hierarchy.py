@@ -17,16 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.sources.tables import fresh_path
+from sprintlake.sources.tables import materialize
 
 _counter = itertools.count()
 
 
 def _persist(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh location under the checkpoint folder and read it back (cuts lineage)."""
-    path = fresh_path(df.sparkSession, "hierarchy", f"{name}-{next(_counter)}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(df, f"hierarchy-{name}-{next(_counter)}")
 
 
 def parent_links(tickets: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

@@ -71,6 +71,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return warehouse_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the checkpoint folder and return it as read back.
+
+    Use for an intermediate result that several branches of one job read: they
+    scan the written files instead of each recomputing it, and a lost executor
+    recomputes from the written files, not from the sources.
+    """
+    path = fresh_path(df.sparkSession, "stage", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

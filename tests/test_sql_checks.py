@@ -20,6 +20,7 @@ CASES = [
     (gold.gold_dim_ticket, gold.GOLD_DIM_TICKET_SQL),
     (gold.gold_dim_developer, gold.GOLD_DIM_DEVELOPER_SQL),
     (gold.gold_dim_sprint_date, gold.GOLD_DIM_SPRINT_DATE_SQL),
+    (gold.gold_star_publish, gold.GOLD_STAR_PUBLISH_SQL),
     (reports.dim_product, reports.DIM_PRODUCT_SQL),
     (reports.dim_capacity, reports.DIM_CAPACITY_SQL),
     (reports.effort_by_developer, reports.EFFORT_BY_DEVELOPER_SQL),
@@ -69,7 +70,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, folder, job, sql):
-    if folder == "odd" and job is gold.gold_dim_sprint_date:
+    if folder == "odd" and job in (gold.gold_dim_sprint_date, gold.gold_star_publish):
         pytest.skip("the odd periods give NULL sprint ids; see test_gold_calendar_rejects_null_keys")
     if folder == "odd" and job is history.history_upsert_merge:
         pytest.skip("the odd export is ambiguous; see test_upsert_rejects_ambiguous_source")
