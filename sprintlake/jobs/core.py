@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,14 @@ from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
 from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, require_rows, warehouse_path
 
 
+LOG = logging.getLogger("sprintlake")
+
+
+def source_key(source_dir: str) -> str:
+    """A short stable name for a source folder, to keep tables of different sources apart."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 class Sources:
     """Readers of the source tables in one folder, and the layers one job derives from them.
 
@@ -71,13 +81,22 @@ class Sources:
 def ticket_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Version history of every export, keyed by (issue_key, updated) as raw text.
 
-    Rejects an empty export table, then merges all exports into the history in
-    one pass (the latest export of each pair wins) and writes the bronze table.
+    Rejects an empty export (a weekly slot without rows), creates the history
+    table when absent and merges every export not yet applied; pending exports
+    merge in one pass (the latest export of each pair wins), which equals
+    upserting them one by one in date order. Row counts after each commit are
+    logged. Rerunning over the same exports changes nothing.
     """
-    src = Sources(spark, source_dir)
-    exports = src.exports()
-    require_rows(exports, "ticket_export")
-    return replace_table(history_from_exports(exports), warehouse_path(spark, "bronze", "ticket_history"))
+    from sprintlake.plans.history import load_history
+    from sprintlake.plans.quality import require_every_export
+    from sprintlake.sources.tables import VersionedTable
+
+    exports = Sources(spark, source_dir).exports()
+    require_every_export(exports)
+    root = warehouse_path(spark, "bronze", "ticket_history", source_key(source_dir))
+    for report in load_history(spark, exports, root, exports_per_commit=None):
+        LOG.info("history merged %d exports, %d rows", len(report["exports"]), report["history_rows"])
+    return VersionedTable(spark, root).read()
 
 
 def ticket_sprint_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,13 +20,18 @@ def ticket_row_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("TCK_ID").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def dim_ticket(rows: DataFrame) -> DataFrame:
-    """Distinct ticket attribute combinations with the delay flag (more than one typed row).
+def dim_ticket(rows: DataFrame, count: str = "rows") -> DataFrame:
+    """Distinct ticket attribute combinations with the delay flag.
 
-    Rows are first reduced to distinct combinations with their counts (map-side
-    combined), and only those combinations are summed per ticket.
+    `count="rows"` flags a ticket with more than one typed row (two versions in
+    one sprint count twice); `count="sprints"` needs more than one distinct
+    sprint. Rows are first reduced to distinct combinations with their counts
+    (map-side combined), and only those combinations are summed per ticket.
     """
     combos = rows.groupBy(*TICKET_ATTRS).agg(F.count(F.lit(1)).alias("n"))
+    if count == "sprints":
+        sprints = rows.groupBy("TCK_ID").agg(F.countDistinct("PI_ID").alias("_k"))
+        return combos.join(sprints, "TCK_ID").select(*TICKET_ATTRS, (F.col("_k") > 1).alias("DLAY_FLG"))
     per_ticket = F.sum("n").over(Window.partitionBy("TCK_ID"))
     return combos.select(*TICKET_ATTRS, (per_ticket > 1).alias("DLAY_FLG"))
 

@@ -23,6 +23,22 @@ from sprintlake.plans.typed import ticket_sprint_rows
 from sprintlake.sources.tables import VersionedTable
 
 
+def incremental_merge(table: VersionedTable, df: DataFrame, keys, new_rows=None) -> DataFrame:
+    """Build the table in full on the first run; later, merge only the rows `new_rows` selects.
+
+    `new_rows(target, df)` returns the rows to load (for example those at or
+    after a mark taken from the target); they replace target rows of the same
+    key and the rest are inserted. Returns the table as committed.
+    """
+    if not table.exists():
+        table.replace(df, kind="create")
+        return table.read()
+    target = table.read()
+    selected = new_rows(target, df) if new_rows else df
+    table.replace(merge_upsert(target, selected, keys, null_safe=True, check=False), kind="merge")
+    return table.read()
+
+
 def developer_merge(target: DataFrame, source: DataFrame, mark_column: str = "CLV_SRT_DT") -> DataFrame:
     """Merge developer rows at or after the target's start-date mark, by DEV_ID.
 
