@@ -13,7 +13,7 @@ from sprintlake.config import DEFAULTS, Settings
 from sprintlake.jobs import sql as Q
 from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
-from sprintlake.plans.history import history_from_exports
+from sprintlake.plans.history import TYPED_SOURCE_COLUMNS, history_from_exports
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
 from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, require_rows, warehouse_path
 
@@ -57,10 +57,16 @@ class Sources:
     def history(self) -> DataFrame:
         return self._materialized("history", lambda: history_from_exports(self.exports()))
 
+    def typed_history(self) -> DataFrame:
+        """The history restricted to the columns the typed rows read."""
+        if self.stage and "history" in self._layers:
+            return self._layers["history"]
+        return history_from_exports(self.exports(), ["issue_key", "updated", *TYPED_SOURCE_COLUMNS])
+
     def typed(self, s: Settings = DEFAULTS) -> DataFrame:
         if s is not DEFAULTS:
-            return typed_rows_of(self.history(), s)
-        return self._materialized("typed", lambda: typed_rows_of(self.history(), s))
+            return typed_rows_of(self.typed_history(), s)
+        return self._materialized("typed", lambda: typed_rows_of(self.typed_history(), s))
 
     def calendar(self, as_of: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
         return D.dim_sprint_date(self.table("sprint_period"), as_of, s)

@@ -25,6 +25,15 @@ from sprintlake.sources.tables import EmptyExtractError, VersionedTable
 
 PAIR = ["issue_key", "updated"]
 
+# Tie-break order among rows of one pair inside the latest export: the columns
+# the typed layer reads come first, so a history restricted to them picks the
+# same values as the full one and the scan can skip the other columns.
+TYPED_SOURCE_COLUMNS = [
+    "status", "summary", "sprint", "story_points", "parent_key", "assignee_account_id", "assignee",
+    "issue_type", "issue_start_date", "issue_end_date",
+]
+OTHER_COLUMNS = ["created", "issue_id", "priority", "labels"]
+
 
 def stamp_extracted_at(df: DataFrame, at=None) -> DataFrame:
     """Add the load stamp: a fixed instant, or the row's export date at midnight."""
@@ -37,24 +46,30 @@ def prepare_exports(exports: DataFrame) -> DataFrame:
     return stamp_extracted_at(clean_headers(exports))
 
 
-def history_from_exports(exports: DataFrame) -> DataFrame:
+def _tie_order(columns) -> list[str]:
+    known = ["export_date", *TYPED_SOURCE_COLUMNS, *OTHER_COLUMNS]
+    return [c for c in known if c in columns] + [c for c in columns if c not in known and c not in PAIR]
+
+
+def history_from_exports(exports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The history after upserting every export in date order, computed in one pass.
 
     For each NULL-safe pair, the row of the latest export wins; exact repeats
     collapse; when one export holds differing rows for a pair, the greatest row
-    wins, so the result is deterministic.
+    in the tie-break order wins, so the result is deterministic. `columns`
+    restricts the output (and the scan) to a prefix of that order.
     """
     rows = prepare_exports(exports)
-    return latest_by(rows, PAIR, ["export_date"], keep=[c for c in rows.columns if c not in PAIR]).select(
-        *rows.columns
-    )
+    if columns is not None:
+        rows = rows.select("export_date", *PAIR, *[c for c in columns if c not in PAIR and c != "export_date"],
+                           "Extracted_At")
+    return latest_rows_per_pair(rows)
 
 
 def latest_rows_per_pair(batch: DataFrame) -> DataFrame:
     """Collapse several exports into what upserting them in order leaves per pair."""
-    return latest_by(batch, PAIR, ["export_date"], keep=[c for c in batch.columns if c not in PAIR]).select(
-        *batch.columns
-    )
+    order = _tie_order(batch.columns)
+    return latest_by(batch, PAIR, order, keep=[c for c in batch.columns if c not in PAIR]).select(*batch.columns)
 
 
 def export_dates(exports: DataFrame) -> list:
