@@ -98,9 +98,9 @@ def ticket_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     from sprintlake.sources.tables import VersionedTable
 
     exports = Sources(spark, source_dir).exports()
-    require_every_export(exports)
+    dates = require_every_export(exports)
     root = warehouse_path(spark, "bronze", "ticket_history", source_key(source_dir))
-    for report in load_history(spark, exports, root, exports_per_commit=None):
+    for report in load_history(spark, exports, root, exports_per_commit=None, check_each_export=False, dates=dates):
         LOG.info("history merged %d exports, %d rows", len(report["exports"]), report["history_rows"])
     return VersionedTable(spark, root).read()
 

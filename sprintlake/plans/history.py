@@ -83,6 +83,7 @@ def load_history(
     root: str,
     exports_per_commit: int | None = 1,
     check_each_export: bool = True,
+    dates: list | None = None,
 ) -> list[dict]:
     """Apply every export not yet committed to the history stored at `root`, in date order.
 
@@ -95,7 +96,7 @@ def load_history(
     table = VersionedTable(spark, root)
     done = table.committed_exports()
     prepared = prepare_exports(exports)
-    pending = [d for d in export_dates(exports) if d not in done]
+    pending = [d for d in (dates if dates is not None else export_dates(exports)) if d not in done]
     step = len(pending) if not exports_per_commit else exports_per_commit
     reports = []
     for i in range(0, len(pending), max(step, 1)):

@@ -32,13 +32,26 @@ def missing_weekly_exports(exports: DataFrame) -> DataFrame:
     return slots.join(present, "export_date", "left_anti")
 
 
-def require_every_export(exports: DataFrame) -> None:
-    """Fail when the table is empty or a weekly export between the first and last has no rows."""
-    missing = missing_weekly_exports(exports).limit(5).collect()
-    if missing:
-        raise EmptyExtractError(f"exports without rows: {[r[0] for r in missing]}")
-    if exports.limit(1).count() == 0:
+def require_every_export(exports: DataFrame, dates: list | None = None) -> list:
+    """Fail when no export has rows or a weekly export between the first and last has none.
+
+    Returns the export dates, ascending (one small value per weekly export).
+    """
+    import datetime as dt
+
+    if dates is None:
+        dates = sorted(r[0] for r in exports.select("export_date").distinct().collect())
+    if not dates:
         raise EmptyExtractError("no export has rows")
+    present = set(dates)
+    week, missing = dates[0], []
+    while week <= dates[-1]:
+        if week not in present:
+            missing.append(week)
+        week += dt.timedelta(days=7)
+    if missing:
+        raise EmptyExtractError(f"exports without rows: {missing[:5]}")
+    return dates
 
 
 def export_row_audit(exports: DataFrame) -> DataFrame:

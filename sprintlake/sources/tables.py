@@ -170,7 +170,7 @@ COMMIT_SCHEMA = T.StructType(
 class VersionedTable:
     """A Parquet table replaced atomically through appended commit records.
 
-    Layout: `<root>/data/<version>/part-*.parquet` and `<root>/_commits/*.json`.
+    Layout: `<root>/data/<version>/part-*.parquet` and `<root>/_commits/*.parquet`.
     A version becomes visible only when its commit record lands, after its data
     is fully written. Commit records also remember which exports or stream
     batches a version contains, which lets a stopped load resume.
@@ -189,8 +189,8 @@ class VersionedTable:
         """
         if self._commits is None:
             try:
-                df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-                self._commits = sorted(df.collect(), key=lambda r: r["seq"])
+                df = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+                self._commits = sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
             except AnalysisException:
                 self._commits = []
         return self._commits
@@ -237,11 +237,11 @@ class VersionedTable:
         if rows is None:
             rows = self.spark.read.parquet(f"{self.root}/data/{version}").count()
         seq = len(self.commits())
-        rec = self.spark.createDataFrame(
-            [(version, seq, dt.datetime.now(), rows, kind, sorted(exports), batch_id)], COMMIT_SCHEMA
-        )
-        rec.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        self._commits = self.commits() + rec.collect()
+        record = dict(version=version, seq=seq, committed_at=dt.datetime.now(), rows=rows, kind=kind,
+                      exports=sorted(exports), batch_id=batch_id)
+        rec = self.spark.createDataFrame([tuple(record[f.name] for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA)
+        rec.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._commits = self.commits() + [record]
         return rows
 
     def replace(self, df: DataFrame, kind: str = "replace", exports=(), batch_id: int | None = None,
