@@ -239,8 +239,13 @@ class VersionedTable:
         seq = len(self.commits())
         record = dict(version=version, seq=seq, committed_at=dt.datetime.now(), rows=rows, kind=kind,
                       exports=sorted(exports), batch_id=batch_id)
-        rec = self.spark.createDataFrame([tuple(record[f.name] for f in COMMIT_SCHEMA.fields)], COMMIT_SCHEMA)
-        rec.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        # Built from literals on the JVM side: no Python row conversion for one small record.
+        rec = self.spark.range(1).select(
+            *[F.lit(record[f.name]).cast(f.dataType).alias(f.name) if f.name != "exports" else
+              F.array(*[F.lit(x) for x in record["exports"]]).cast(f.dataType).alias(f.name)
+              for f in COMMIT_SCHEMA.fields]
+        )
+        rec.write.mode("append").parquet(f"{self.root}/_commits")
         self._commits = self.commits() + [record]
         return rows
 
