@@ -50,8 +50,14 @@ def is_decimal_text(c) -> Column:
     return F.trim(_col(c)).rlike(DECIMAL_PATTERN)
 
 
+def ntz(value) -> Column:
+    """A zone-free timestamp literal. Built from text: a Python datetime literal is
+    zone-aware and would shift with the session time zone when cast."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def sentinel_timestamp(s: Settings = DEFAULTS) -> Column:
-    return F.lit(s.sentinel_ts).cast("timestamp_ntz")
+    return ntz(s.sentinel_ts)
 
 
 def sentinel_date(s: Settings = DEFAULTS) -> Column:

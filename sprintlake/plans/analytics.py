@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.functions.parse import parse_points, parse_timestamp
+from sprintlake.functions.parse import ntz, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
 from sprintlake.operators.latest import latest_by
 
@@ -43,7 +43,7 @@ def version_intervals(versions: DataFrame) -> DataFrame:
 
 def state_as_of(versions: DataFrame, as_of_ts: dt.datetime) -> DataFrame:
     """Every ticket's last version at or before `as_of_ts` (a partial-aggregating pick)."""
-    past = versions.where(F.col("UPD_DT") <= F.lit(as_of_ts).cast("timestamp_ntz"))
+    past = versions.where(F.col("UPD_DT") <= ntz(as_of_ts))
     return latest_by(past, ["issue_key"], VERSION_ORDER)
 
 
@@ -82,7 +82,7 @@ def stale_open_tickets(versions: DataFrame, as_of_ts: dt.datetime, days: int = 3
                        closed=("Done", "Cancelled", "Backlog")) -> DataFrame:
     """Open tickets whose last version before `as_of_ts` is older than `days` days."""
     st = state_as_of(versions, as_of_ts)
-    limit = F.lit(as_of_ts).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    limit = ntz(as_of_ts) - F.make_dt_interval(F.lit(days))
     is_closed = F.coalesce(F.col("status").isin(*closed), F.lit(False))
     return st.where(~is_closed & (F.col("UPD_DT") < limit)).select(
         "issue_key", "status", "assignee_account_id", "UPD_DT",
@@ -187,7 +187,7 @@ def export_diff(exports: DataFrame) -> DataFrame:
 
 
 def micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", ntz(dt.datetime(1970, 1, 1)), ts)
 
 
 def late_version_report(exports: DataFrame) -> DataFrame:

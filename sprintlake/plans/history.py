@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.functions.parse import ntz
 from sprintlake.functions.text import clean_headers
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.merge import append_new_columns, check_unambiguous, merge_upsert
@@ -37,7 +38,7 @@ OTHER_COLUMNS = ["created", "issue_id", "priority", "labels"]
 
 def stamp_extracted_at(df: DataFrame, at=None) -> DataFrame:
     """Add the load stamp: a fixed instant, or the row's export date at midnight."""
-    stamp = F.lit(at).cast("timestamp_ntz") if at is not None else F.col("export_date").cast("timestamp_ntz")
+    stamp = ntz(at) if at is not None else F.col("export_date").cast("timestamp_ntz")
     return df.withColumn("Extracted_At", stamp)
 
 

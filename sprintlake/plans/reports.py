@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.functions.parse import is_weekday, week_start
+from sprintlake.functions.parse import is_weekday, ntz, week_start
 from sprintlake.operators.joins import checked_broadcast
 from sprintlake.operators.latest import latest_by
 from sprintlake.plans.gold import GOLD_ORDER
@@ -54,7 +54,7 @@ def ticket_product_pairs(ticket_product: DataFrame) -> DataFrame:
 
 def weekly_product_status(rows: DataFrame, ticket_product: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Tickets per product, week and status from each ticket's latest row in each week."""
-    dated = rows.where(F.col("UPD_DT") > F.lit(s.sentinel_ts).cast("timestamp_ntz")).withColumn(
+    dated = rows.where(F.col("UPD_DT") > ntz(s.sentinel_ts)).withColumn(
         "week", week_start("UPD_DT")
     )
     latest = latest_by(dated, ["TCK_ID", "week"], GOLD_ORDER, keep=["TCK_STS"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.functions.parse import parse_date, parse_points, sentinel_date, timestamp_or_sentinel
+from sprintlake.functions.parse import ntz, parse_date, parse_points, sentinel_date, timestamp_or_sentinel
 
 TYPED_COLUMNS = [
     "TCK_ID", "PRN_ID", "DEV_ID", "PI_ID", "ASN_NM", "TCK_NM", "TCK_TP", "TCK_STS",
@@ -62,6 +62,6 @@ def history_versions(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     return (
         history.where(F.col("issue_key").isNotNull())
         .withColumn("UPD_DT", timestamp_or_sentinel(F.col("updated"), s))
-        .where(F.col("UPD_DT") != F.lit(s.sentinel_ts).cast("timestamp_ntz"))
+        .where(F.col("UPD_DT") != ntz(s.sentinel_ts))
         .withColumn("STR_PNT", F.coalesce(parse_points(F.col("story_points")), F.lit(0.0)))
     )
