@@ -327,3 +327,39 @@ def story_point_estimator(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of tickets whose latest titles are highly similar but not identical."""
     return A.near_duplicate_titles(G.gold_dim_ticket(Sources(spark, source_dir).typed()))
+
+
+def sprint_scope_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets planned, added mid-sprint and dropped before the close, per calendar sprint."""
+    src = Sources(spark, source_dir)
+    return A.sprint_scope_change(history_versions(src.history()), src.calendar())
+
+
+_LAST = "UPD_DT DESC, status DESC NULLS LAST, summary DESC NULLS LAST, updated DESC NULLS LAST"
+
+SPRINT_SCOPE_CHANGE_SQL = Q.with_ctes(Q.VERSIONS, Q.calendar()) + f""",
+b AS (
+  SELECT PI_ID, 'DDE ' || PI_ID AS p, CAST(min(STR_DT) AS TIMESTAMP) AS start,
+         CAST(max(END_DT) + 1 AS TIMESTAMP) + INTERVAL '13 hours 30 minutes 1 second' AS close
+  FROM calendar WHERE PI_ID IS NOT NULL GROUP BY PI_ID),
+lv AS (
+  SELECT b.PI_ID, b.start, b.close, v.issue_key, v.UPD_DT, v.status, v.summary, v.updated
+  FROM versions v JOIN b ON list_contains(string_split(COALESCE(v.sprint, ''), ';'), b.p)
+  WHERE v.UPD_DT <= b.close),
+listed AS (
+  SELECT * FROM (SELECT *, min(UPD_DT) OVER (PARTITION BY PI_ID, issue_key) AS first_listed,
+                        row_number() OVER (PARTITION BY PI_ID, issue_key ORDER BY {_LAST}) AS rn FROM lv)
+  WHERE rn = 1),
+last_any AS (
+  SELECT * FROM (
+    SELECT l.PI_ID, v.issue_key, v.UPD_DT, v.status, v.summary, v.updated,
+           row_number() OVER (PARTITION BY l.PI_ID, v.issue_key ORDER BY v.{_LAST.replace(", ", ", v.")}) AS rn
+    FROM listed l JOIN versions v ON v.issue_key = l.issue_key AND v.UPD_DT <= l.close)
+  WHERE rn = 1)
+SELECT l.PI_ID,
+       count(*) FILTER (WHERE l.first_listed < l.start + INTERVAL 1 DAY) AS planned,
+       count(*) FILTER (WHERE NOT (l.first_listed < l.start + INTERVAL 1 DAY)) AS added,
+       count(*) FILTER (WHERE a.UPD_DT IS DISTINCT FROM l.UPD_DT OR a.status IS DISTINCT FROM l.status
+                        OR a.summary IS DISTINCT FROM l.summary OR a.updated IS DISTINCT FROM l.updated) AS dropped
+FROM listed l JOIN last_any a ON a.PI_ID = l.PI_ID AND a.issue_key = l.issue_key
+GROUP BY l.PI_ID"""

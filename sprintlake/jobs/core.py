@@ -216,3 +216,26 @@ literal_wide AS (
   WHERE d.TCK_STS NOT IN ('Backlog', 'Cancelled') AND a.PI_RP_ID <> 'Undefined' AND a.PRN_FLG IS FALSE
     AND b.SPK_NM IS NOT NULL)
 SELECT *, count(*) AS fanout FROM literal_wide GROUP BY ALL"""
+
+
+def unattributed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows listing a calendar sprint whose update was not credited to it, per sprint and reason."""
+    src = Sources(spark, source_dir)
+    return E.unattributed_updates(src.typed(), src.calendar())
+
+
+UNATTRIBUTED_UPDATES_SQL = Q.with_ctes(Q.TYPED, Q.calendar()) + """,
+b AS (
+  SELECT 'DDE ' || PI_ID AS label, PI_ID,
+         CAST(min(STR_DT) AS TIMESTAMP) + INTERVAL '13 hours 30 minutes 1 second' AS cut,
+         CAST(min(STR_DT) + 1 AS TIMESTAMP) AS lo,
+         CAST(max(END_DT) + 1 AS TIMESTAMP) + INTERVAL '13 hours 30 minutes 1 second' AS hi
+  FROM calendar WHERE PI_ID IS NOT NULL GROUP BY PI_ID),
+m AS (
+  SELECT b.PI_ID, t.TCK_ID,
+         CASE WHEN t.UPD_DT = TIMESTAMP '1900-01-01 00:00:00' THEN 'no_update_time'
+              WHEN t.UPD_DT <= b.cut THEN 'before_sprint'
+              WHEN t.UPD_DT < b.lo THEN 'first_day_gap'
+              WHEN t.UPD_DT > b.hi THEN 'after_sprint' END AS reason
+  FROM typed t JOIN b ON t.PI_ID = b.label)
+SELECT PI_ID, reason, count(*) AS rows, count(DISTINCT TCK_ID) AS tickets FROM m WHERE reason IS NOT NULL GROUP BY 1, 2"""

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import ntz, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
+from sprintlake.operators.joins import checked_broadcast
 from sprintlake.operators.latest import latest_by
+from sprintlake.plans.dimensions import sprint_bounds
 
 VERSION_ORDER = ["UPD_DT", "status", "summary", "updated"]
 
@@ -350,3 +352,49 @@ def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8,
     return scored.where(F.col("similarity") >= min_similarity).select(
         "key_a", "key_b", "title_a", "title_b", "tickets_a", "tickets_b", "similarity"
     )
+
+
+def sprint_scope_change(versions: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Per calendar sprint: tickets planned at its start, added after it started, and dropped before it closed.
+
+    A ticket is listed in a sprint by a version whose sprint text has the piece
+    prefix + PI_ID. planned: first listed before the end of the sprint's first
+    day; added: first listed later but by the close ((end + 1 day) at the
+    cutoff); dropped: listed before the close but its last version at the close
+    no longer lists it. Each ticket reduces to a few timestamps per sprint with
+    partial-aggregating groupBys; no per-day expansion.
+    """
+    bounds = sprint_bounds(calendar).select(
+        "PI_ID",
+        F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_p"),
+        F.col("s").cast("timestamp_ntz").alias("_start"),
+        (F.date_add("e", 1).cast("timestamp_ntz") + F.make_dt_interval(
+            F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second))).alias("_close"),
+    )
+    b = checked_broadcast(bounds, s.broadcast_row_limit)
+    v = versions.select(
+        "issue_key", "UPD_DT", "status", "summary", "updated",
+        F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"),
+    )
+    listed = v.join(b, "_p").where(F.col("UPD_DT") <= F.col("_close")).groupBy("PI_ID", "issue_key").agg(
+        F.min("UPD_DT").alias("first_listed"),
+        F.max(F.struct("UPD_DT", "status", "summary", "updated")).alias("_last_listing"),
+    )
+    # The ticket's last version at each sprint's close, whatever it lists.
+    closes = b.select("PI_ID", "_close")
+    per_ticket_close = (
+        versions.select("issue_key", "UPD_DT", "status", "summary", "updated")
+        .join(listed.select("PI_ID", "issue_key"), "issue_key")
+        .join(closes, "PI_ID")
+        .where(F.col("UPD_DT") <= F.col("_close"))
+        .groupBy("PI_ID", "issue_key")
+        .agg(F.max(F.struct("UPD_DT", "status", "summary", "updated")).alias("_last"))
+    )
+    t = listed.join(per_ticket_close, ["PI_ID", "issue_key"]).join(b.select("PI_ID", "_start"), "PI_ID")
+    planned = F.col("first_listed") < F.col("_start") + F.expr("INTERVAL 1 DAY")
+    dropped = ~F.col("_last").eqNullSafe(F.col("_last_listing"))
+    return t.groupBy("PI_ID").agg(
+        F.count(F.when(planned, 1)).alias("planned"),
+        F.count(F.when(~planned, 1)).alias("added"),
+        F.count(F.when(dropped, 1)).alias("dropped"),
+    )

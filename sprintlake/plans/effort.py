@@ -187,3 +187,33 @@ def obt_dev_performance_as_written(fact_as_written: DataFrame, developers: DataF
         (F.col("fanout") * F.col("_dn") * F.col("_tn")).alias("_f"),
     )
     return out.groupBy(*WIDE_COLUMNS).agg(F.sum("_f").alias("fanout"))
+
+
+def unattributed_updates(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Why rows listing a calendar sprint were not credited to it, per sprint and reason.
+
+    Reasons: 'no_update_time' (unparsable update, the sentinel), 'before_sprint'
+    (at or before the cutoff on the first day), 'first_day_gap' (after the cutoff
+    on the first day, before midnight), 'after_sprint' (after the cutoff on the
+    day after the last day).
+    """
+    b = sprint_bounds(calendar).select(
+        F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_label"),
+        "PI_ID",
+        date_at_time(F.col("s"), s.cutoff_hour, s.cutoff_minute, s.cutoff_second).alias("_cut"),
+        F.date_add("s", 1).cast("timestamp_ntz").alias("_lo"),
+        date_at_time(F.date_add("e", 1), s.cutoff_hour, s.cutoff_minute, s.cutoff_second).alias("_hi"),
+    )
+    r = rows.select("TCK_ID", F.col("PI_ID").alias("_label"), "UPD_DT")
+    joined = r.join(checked_broadcast(b, s.broadcast_row_limit), "_label")
+    upd = F.col("UPD_DT")
+    reason = (
+        F.when(upd == F.lit(s.sentinel_ts.isoformat(sep=" ")).cast("timestamp_ntz"), "no_update_time")
+        .when(upd <= F.col("_cut"), "before_sprint")
+        .when(upd < F.col("_lo"), "first_day_gap")
+        .when(upd > F.col("_hi"), "after_sprint")
+    )
+    missed = joined.select("PI_ID", "TCK_ID", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return missed.groupBy("PI_ID", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("TCK_ID").alias("tickets")
+    )

@@ -56,6 +56,8 @@ CASES = [
     (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
     (core.fct_dev_effort_as_written, core.FCT_DEV_EFFORT_AS_WRITTEN_SQL),
     (core.obt_dev_performance_as_written, core.OBT_DEV_PERFORMANCE_AS_WRITTEN_SQL),
+    (core.unattributed_updates, core.UNATTRIBUTED_UPDATES_SQL),
+    (analytics.sprint_scope_change, analytics.SPRINT_SCOPE_CHANGE_SQL),
     (analytics.ticket_root_ancestor, analytics.TICKET_ROOT_ANCESTOR_SQL),
     (analytics.root_epic_rollup, analytics.ROOT_EPIC_ROLLUP_SQL),
     (incremental.developer_incremental_merge, incremental.DEVELOPER_INCREMENTAL_MERGE_SQL),
