@@ -18,28 +18,26 @@ from sprintlake.functions.parse import ntz, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
 from sprintlake.operators.joins import checked_broadcast
 from sprintlake.operators.latest import latest_by
+from sprintlake.operators.sequence import ordered_neighbors
 from sprintlake.plans.dimensions import sprint_bounds
 
 VERSION_ORDER = ["UPD_DT", "status", "summary", "updated"]
 
 
-def _version_window() -> Window:
-    return Window.partitionBy("issue_key").orderBy(
-        F.col("UPD_DT").asc(), F.col("status").asc_nulls_first(), F.col("summary").asc_nulls_first(),
-        F.col("updated").asc_nulls_first(),
-    )
+def _neighbors(versions: DataFrame, payload) -> DataFrame:
+    """Previous and next versions of each ticket, split by update day so a hot ticket spreads out."""
+    return ordered_neighbors(versions, "issue_key", VERSION_ORDER, F.to_date("UPD_DT"), payload)
 
 
 def version_intervals(versions: DataFrame) -> DataFrame:
     """Each version's validity interval [own update, next version's update), numbered per ticket."""
-    w = _version_window()
-    nxt = F.lead("UPD_DT").over(w)
-    return versions.select(
+    n = _neighbors(versions, ["UPD_DT"])
+    return n.select(
         "issue_key", "updated", "status",
         F.col("UPD_DT").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.row_number().over(w).cast("int").alias("version_no"),
-        nxt.isNull().alias("is_current"),
+        F.col("next_UPD_DT").alias("valid_to"),
+        F.col("_seq").cast("int").alias("version_no"),
+        F.col("next_UPD_DT").isNull().alias("is_current"),
     )
 
 
@@ -57,8 +55,9 @@ def ticket_state_as_of(versions: DataFrame, as_of_ts: dt.datetime) -> DataFrame:
 def status_transitions(versions: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Counts of status changes between consecutive versions (equal neighbours collapse)."""
     v = versions.withColumn("status", F.coalesce("status", F.lit(s.undefined)))
-    prev = F.lag("status").over(_version_window())
-    steps = v.select("issue_key", prev.alias("from_status"), F.col("status").alias("to_status")).where(
+    steps = _neighbors(v, ["status"]).select(
+        "issue_key", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
+    ).where(
         F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status"))
     )
     return steps.groupBy("from_status", "to_status").agg(
@@ -74,9 +73,9 @@ def points_change_log(history: DataFrame) -> DataFrame:
         .where(F.col("UPD_DT").isNotNull())
         .withColumn("points", F.coalesce(parse_points(F.col("story_points")), F.lit(0.0)))
     )
-    old = F.lag("points").over(_version_window())
-    return v.select(
-        "issue_key", F.col("UPD_DT").alias("changed_at"), old.alias("old_points"), F.col("points").alias("new_points")
+    return _neighbors(v, ["points"]).select(
+        "issue_key", F.col("UPD_DT").alias("changed_at"), F.col("prev_points").alias("old_points"),
+        F.col("points").alias("new_points"),
     ).where(F.col("old_points").isNotNull() & (F.col("old_points") != F.col("new_points")))
 
 
@@ -118,11 +117,10 @@ def sprint_burndown(versions: DataFrame, calendar: DataFrame, s: Settings = DEFA
     update) - 1]; each version expands only over those days inside the sprints it
     lists, so no ticket-by-day as-of join is needed.
     """
-    w = _version_window()
-    v = versions.select(
+    v = _neighbors(versions, ["UPD_DT"]).select(
         "issue_key", "status", "STR_PNT", "sprint",
         F.to_date("UPD_DT").alias("first_day"),
-        F.date_sub(F.to_date(F.lead("UPD_DT").over(w)), 1).alias("last_day"),
+        F.date_sub(F.to_date("next_UPD_DT"), 1).alias("last_day"),
     )
     listed = v.select("*", F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"))
     sprints = calendar.select("PI_ID", "STR_DT", "END_DT").distinct()
