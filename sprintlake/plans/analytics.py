@@ -125,7 +125,7 @@ def sprint_burndown(versions: DataFrame, calendar: DataFrame, s: Settings = DEFA
     listed = v.select("*", F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"))
     sprints = calendar.select("PI_ID", "STR_DT", "END_DT").distinct()
     labelled = sprints.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_p"), "PI_ID", "STR_DT", "END_DT")
-    joined = listed.join(F.broadcast(labelled.where(F.col("_p").isNotNull())), "_p")
+    joined = listed.join(checked_broadcast(labelled.where(F.col("_p").isNotNull()), s.broadcast_row_limit), "_p")
     spans = joined.select(
         "PI_ID", "STR_DT", "END_DT", "status", "STR_PNT",
         F.greatest("first_day", "STR_DT").alias("a"),
@@ -170,7 +170,7 @@ def export_diff(exports: DataFrame) -> DataFrame:
     dates = exports.select("export_date").distinct()
     # One row per export: ordering this small table in one window is cheap.
     nxt = dates.select("export_date", F.lead("export_date").over(Window.orderBy("export_date")).alias("next_export"))
-    prev = fp.join(F.broadcast(nxt), "export_date").where(F.col("next_export").isNotNull()).select(
+    prev = fp.join(checked_broadcast(nxt), "export_date").where(F.col("next_export").isNotNull()).select(
         F.col("next_export").alias("export_date"), "issue_key",
         F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("n").alias("pn"),
     )

@@ -34,18 +34,25 @@ def credit_windows(calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def checked_credit_windows(calendar: DataFrame, s: Settings = DEFAULTS, close_gap: bool = False) -> DataFrame:
+    """Credit windows, size-checked and marked for broadcast; build once and reuse across batches."""
+    w = credit_windows(calendar, s)
+    if close_gap:
+        w = w.withColumn("_lo", F.col("_lo") - F.expr("INTERVAL 1 DAY") + F.make_dt_interval(
+            F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second)))
+    return checked_broadcast(w, s.broadcast_row_limit)
+
+
 def with_reporting_sprint(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
-                          close_gap: bool = False) -> DataFrame:
+                          close_gap: bool = False, windows: DataFrame | None = None) -> DataFrame:
     """Add PI_RP_ID: the row's own sprint when its update is credited to it, else 'Undefined'.
 
     `close_gap` also credits updates after the cutoff on a sprint's first day,
-    which otherwise count toward no sprint.
+    which otherwise count toward no sprint. `windows` takes prebuilt
+    `checked_credit_windows` (same `close_gap`) to skip rebuilding them.
     """
-    w = credit_windows(calendar, s)
-    if close_gap:
-        w = w.withColumn("_lo", F.col("_lo") - F.expr("INTERVAL 1 DAY") + F.make_dt_interval(
-            F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second)))
-    joined = rows.join(checked_broadcast(w, s.broadcast_row_limit), rows["PI_ID"] == w["_label"], "left")
+    w = windows if windows is not None else checked_credit_windows(calendar, s, close_gap)
+    joined = rows.join(w, rows["PI_ID"] == w["_label"], "left")
     if close_gap:
         hit = (F.col("UPD_DT") > F.col("_lo")) & (F.col("UPD_DT") <= F.col("_hi"))
     else:

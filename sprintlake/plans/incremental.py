@@ -107,13 +107,14 @@ class LayerStore:
         return self.table.committed_exports()
 
 
-def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
+             windows: DataFrame | None = None) -> DataFrame:
     """Fact rows of `tickets` (column TCK_ID) computed from the full typed rows."""
     own = typed.join(tickets, "TCK_ID", "left_semi")
     parents = typed.join(tickets.select(F.col("TCK_ID").alias("PRN_ID")), "PRN_ID", "left_semi").where(
         F.col("PRN_ID") != s.undefined
     ).select(F.col("PRN_ID").alias("_parent")).distinct()
-    attributed = E.with_reporting_sprint(own, calendar, s)
+    attributed = E.with_reporting_sprint(own, calendar, s, windows=windows)
     flagged = attributed.join(parents, attributed["TCK_ID"] == parents["_parent"], "left")
     return flagged.select(
         "DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT",
@@ -123,7 +124,7 @@ def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Setti
 
 
 def apply_export(store: LayerStore, version: str, batch: DataFrame, calendar: DataFrame,
-                 s: Settings = DEFAULTS) -> None:
+                 s: Settings = DEFAULTS, windows: DataFrame | None = None) -> None:
     """Stage the history, typed rows and fact after one (prepared) export, touching only affected tickets.
 
     Each layer is written before the next is derived from it, so no stage is
@@ -144,7 +145,7 @@ def apply_export(store: LayerStore, version: str, batch: DataFrame, calendar: Da
         F.col("TCK_ID") != s.undefined
     ).distinct()
     kept_fact = fact.join(affected, "TCK_ID", "left_anti").select(*fact.columns)
-    store.stage(version, "fact", kept_fact.unionByName(fact_for(new_typed, affected, calendar, s)))
+    store.stage(version, "fact", kept_fact.unionByName(fact_for(new_typed, affected, calendar, s, windows)))
 
 
 def full_layers(exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> dict:
@@ -172,8 +173,9 @@ def incremental_refresh(spark: SparkSession, exports: DataFrame, calendar: DataF
         store.stage(version, "fact", E.fct_dev_effort(typed, calendar, s))
         store.commit(version, export_dates(first))
         done = store.applied_exports()
+    windows = E.checked_credit_windows(calendar, s)
     for d in [d for d in export_dates(exports) if d not in done]:
         version = store.table.new_version()
-        apply_export(store, version, prepared.where(F.col("export_date") == F.lit(d)), calendar, s)
+        apply_export(store, version, prepared.where(F.col("export_date") == F.lit(d)), calendar, s, windows)
         store.commit(version, [d])
     return store
