@@ -69,7 +69,11 @@ class Sources:
         return self._materialized("typed", lambda: typed_rows_of(self.typed_history(), s))
 
     def calendar(self, as_of: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
-        return D.dim_sprint_date(self.table("sprint_period"), as_of, s)
+        """The daily calendar; one object per job and settings, so its size is checked once."""
+        key = ("calendar", as_of, id(s))
+        if key not in self._layers:
+            self._layers[key] = D.dim_sprint_date(self.table("sprint_period"), as_of, s)
+        return self._layers[key]
 
     def developers(self, s: Settings = DEFAULTS) -> DataFrame:
         return D.dim_developer(self.table("developer_roster"), s)

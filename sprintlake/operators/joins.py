@@ -24,6 +24,27 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limi
     return F.broadcast(df) if n <= max_rows else df
 
 
+_counted: dict[int, tuple] = {}
+
+
+def bounded_broadcast(df: DataFrame, source: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
+    """Broadcast `df`, a projection, filter, distinct or grouping of `source`, when `source` is small.
+
+    Such a `df` never has more rows than `source`, so one count of `source`
+    bounds every table derived from it; the count is kept for the life of the
+    `source` object, so a job counts its calendar once however many lookups it
+    derives from it.
+    """
+    key = id(source)
+    hit = _counted.get(key)
+    if hit is None or hit[0] is not source:
+        if len(_counted) >= 64:
+            _counted.clear()
+        hit = (source, source.count())
+        _counted[key] = hit
+    return F.broadcast(df) if hit[1] <= max_rows else df
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys) -> Column:
     cond = None
     for k in keys:

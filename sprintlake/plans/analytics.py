@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import ntz, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
-from sprintlake.operators.joins import checked_broadcast
+from sprintlake.operators.joins import bounded_broadcast, checked_broadcast
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.sequence import ordered_neighbors
 from sprintlake.plans.dimensions import sprint_bounds
@@ -125,7 +125,7 @@ def sprint_burndown(versions: DataFrame, calendar: DataFrame, s: Settings = DEFA
     listed = v.select("*", F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"))
     sprints = calendar.select("PI_ID", "STR_DT", "END_DT").distinct()
     labelled = sprints.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_p"), "PI_ID", "STR_DT", "END_DT")
-    joined = listed.join(checked_broadcast(labelled.where(F.col("_p").isNotNull()), s.broadcast_row_limit), "_p")
+    joined = listed.join(bounded_broadcast(labelled.where(F.col("_p").isNotNull()), calendar, s.broadcast_row_limit), "_p")
     spans = joined.select(
         "PI_ID", "STR_DT", "END_DT", "status", "STR_PNT",
         F.greatest("first_day", "STR_DT").alias("a"),
@@ -369,7 +369,7 @@ def sprint_scope_change(versions: DataFrame, calendar: DataFrame, s: Settings =
         (F.date_add("e", 1).cast("timestamp_ntz") + F.make_dt_interval(
             F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second))).alias("_close"),
     )
-    b = checked_broadcast(bounds, s.broadcast_row_limit)
+    b = bounded_broadcast(bounds, calendar, s.broadcast_row_limit)
     v = versions.select(
         "issue_key", "UPD_DT", "status", "summary", "updated",
         F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import is_weekday, previous_increment
-from sprintlake.operators.joins import checked_broadcast, expand_days
+from sprintlake.operators.joins import bounded_broadcast, expand_days
 from sprintlake.operators.latest import latest_by
 
 TICKET_ATTRS = ["TCK_ID", "PRN_ID", "TCK_NM", "TCK_STS", "STR_DT", "END_DT"]
@@ -154,7 +154,7 @@ def dim_capacity(roster: DataFrame, calendar: DataFrame, leave: DataFrame, s: Se
         F.least(F.coalesce(F.col("PJC_END_DT"), hi), hi).alias("b"),
     )
     covered = expand_days(clipped, "a", "b", "WORK_DT").select("DEV_ID", "WORK_DT").distinct()
-    on_days = covered.join(checked_broadcast(days, s.broadcast_row_limit), "WORK_DT")
+    on_days = covered.join(bounded_broadcast(days, calendar, s.broadcast_row_limit), "WORK_DT")
     names = lines.groupBy("DEV_ID").agg(F.min("ENG_NM").alias("DEV_NM"))
     off = (
         leave.where(F.col("DEV_ID").isNotNull() & F.col("LEAVE_DT").isNotNull())

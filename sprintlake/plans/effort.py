@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import date_at_time, status_bucket
-from sprintlake.operators.joins import checked_broadcast
+from sprintlake.operators.joins import bounded_broadcast
 from sprintlake.plans.dimensions import sprint_bounds
 
 FACT_COLUMNS = ["DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT", "CMP_DT", "STR_PNT", "PRN_FLG"]
@@ -40,7 +40,7 @@ def checked_credit_windows(calendar: DataFrame, s: Settings = DEFAULTS, close_ga
     if close_gap:
         w = w.withColumn("_lo", F.col("_lo") - F.expr("INTERVAL 1 DAY") + F.make_dt_interval(
             F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second)))
-    return checked_broadcast(w, s.broadcast_row_limit)
+    return bounded_broadcast(w, calendar, s.broadcast_row_limit)
 
 
 def with_reporting_sprint(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
@@ -123,7 +123,7 @@ def obt_dev_performance(fact: DataFrame, developers: DataFrame, calendar: DataFr
         ~F.col("_sts").isin(*s.excluded_statuses)
     )
     d = developers.distinct().select("DEV_ID", F.col("ENG_NM").alias("DEV_NM"), "SPK_NM", "ROLE")
-    c = checked_broadcast(sprint_lookup(calendar, s), s.broadcast_row_limit)
+    c = bounded_broadcast(sprint_lookup(calendar, s), calendar, s.broadcast_row_limit)
     wide = f.join(t, "TCK_ID").join(d, "DEV_ID").join(c, f["PI_RP_ID"] == c["_rp"])
     return wide.select(
         "TCK_ID", "PRN_ID", "PI_RP_ID", "UPD_DT", "CMP_DT", "STR_PNT", "PRN_FLG",
@@ -179,9 +179,10 @@ def obt_dev_performance_as_written(fact_as_written: DataFrame, developers: DataF
     tickets = ticket_dim.where(~F.col("TCK_STS").isin(*s.excluded_statuses)).groupBy(
         "TCK_ID", F.col("TCK_STS").alias("_sts")
     ).agg(F.count(F.lit(1)).alias("_tn"))
-    lookup = checked_broadcast(
+    lookup = bounded_broadcast(
         calendar.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_rp"), "PI_NUM", "ITR_ID",
                         "ACT_FLG").distinct(),
+        calendar,
         s.broadcast_row_limit,
     )
     wide = f.join(tickets, "TCK_ID").join(devs, "DEV_ID").join(lookup, f["PI_RP_ID"] == lookup["_rp"], "left")
@@ -212,7 +213,7 @@ def unattributed_updates(rows: DataFrame, calendar: DataFrame, s: Settings = DEF
         date_at_time(F.date_add("e", 1), s.cutoff_hour, s.cutoff_minute, s.cutoff_second).alias("_hi"),
     )
     r = rows.select("TCK_ID", F.col("PI_ID").alias("_label"), "UPD_DT")
-    joined = r.join(checked_broadcast(b, s.broadcast_row_limit), "_label")
+    joined = r.join(bounded_broadcast(b, calendar, s.broadcast_row_limit), "_label")
     upd = F.col("UPD_DT")
     reason = (
         F.when(upd == F.lit(s.sentinel_ts.isoformat(sep=" ")).cast("timestamp_ntz"), "no_update_time")
