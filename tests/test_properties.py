@@ -82,3 +82,15 @@ def test_typed_rows_add_no_shuffle_beyond_the_history(spark):
     typed_plan = _plan(src.typed())
     history_plan = _plan(src.typed_history())
     assert typed_plan.count("Exchange") == history_plan.count("Exchange")
+
+
+def test_typed_rows_scan_only_the_columns_they_use(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        Sources(spark, data_dir("sf0.001")).typed().explain("formatted")
+    schema = [line for line in buf.getvalue().splitlines() if "ReadSchema" in line]
+    assert schema and all("labels" not in line and "created" not in line for line in schema)
+    assert any("IsNotNull(issue_key)" in line for line in buf.getvalue().splitlines() if "PushedFilters" in line)
