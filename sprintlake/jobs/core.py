@@ -7,7 +7,6 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.jobs import sql as Q
@@ -15,7 +14,7 @@ from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
 from sprintlake.plans.history import TYPED_SOURCE_COLUMNS, history_from_exports
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
-from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, require_rows, warehouse_path
+from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, warehouse_path
 
 
 LOG = logging.getLogger("sprintlake")

@@ -10,16 +10,10 @@ from pyspark.sql import functions as F
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import is_weekday, previous_increment
 from sprintlake.operators.joins import bounded_broadcast, expand_days
-from sprintlake.operators.latest import latest_by
 
 TICKET_ATTRS = ["TCK_ID", "PRN_ID", "TCK_NM", "TCK_STS", "STR_DT", "END_DT"]
 
 
-def ticket_row_counts(rows: DataFrame) -> DataFrame:
-    """Typed rows per ticket (rows, not distinct sprints); a partial-aggregating groupBy."""
-    return rows.groupBy("TCK_ID").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def dim_ticket(rows: DataFrame, count: str = "rows") -> DataFrame:
     """Distinct ticket attribute combinations with the delay flag.
 

@@ -24,14 +24,6 @@ def header_report(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([(i + 1, r, c) for i, (r, c) in enumerate(zip(raw, clean))], schema)
 
 
-def missing_weekly_exports(exports: DataFrame) -> DataFrame:
-    """Weekly export slots between the first and last export that hold no rows."""
-    bounds = exports.agg(F.min("export_date").alias("lo"), F.max("export_date").alias("hi"))
-    slots = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("export_date"))
-    present = exports.select("export_date").distinct()
-    return slots.join(present, "export_date", "left_anti")
-
-
 def require_every_export(exports: DataFrame, dates: list | None = None) -> list:
     """Fail when no export has rows or a weekly export between the first and last has none.
 

@@ -2,11 +2,9 @@
 idempotent reloads and plan shape."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sprintlake.jobs import core
 from sprintlake.jobs.core import Sources
-from sprintlake.plans.effort import fct_dev_effort
 from sprintlake.plans.history import load_history
 from sprintlake.sources.tables import VersionedTable, fresh_path
 from tests.conftest import data_dir
