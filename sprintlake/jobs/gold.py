@@ -11,12 +11,13 @@ from sprintlake.plans import gold as G
 from sprintlake.sources.tables import check_not_null, publish_view, replace_table, warehouse_path
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> tuple[DataFrame, int]:
-    """Check NOT NULL columns, write the table, publish a view; return it as read back and its null count."""
-    nulls = check_not_null(df, G.NOT_NULL[name], name)
+def _publish(spark: SparkSession, name: str, df: DataFrame, checked: bool = False) -> DataFrame:
+    """Check NOT NULL columns (unless already checked), write the table, publish a view; return it as read back."""
+    if not checked:
+        check_not_null(df, G.NOT_NULL[name], name)
     written = replace_table(df, warehouse_path(spark, "gold", name))
     publish_view(written, name)
-    return written, nulls
+    return written
 
 
 def _builders(src: Sources) -> dict:
@@ -30,22 +31,22 @@ def _builders(src: Sources) -> dict:
 
 def gold_fct_dev_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of each ticket in each listed sprint, checked and written as the gold fact."""
-    return _publish(spark, "gold_fct_dev_effort", _builders(Sources(spark, source_dir))["gold_fct_dev_effort"]())[0]
+    return _publish(spark, "gold_fct_dev_effort", _builders(Sources(spark, source_dir))["gold_fct_dev_effort"]())
 
 
 def gold_dim_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per ticket from its latest version, checked and written as the gold ticket table."""
-    return _publish(spark, "gold_dim_ticket", _builders(Sources(spark, source_dir))["gold_dim_ticket"]())[0]
+    return _publish(spark, "gold_dim_ticket", _builders(Sources(spark, source_dir))["gold_dim_ticket"]())
 
 
 def gold_dim_developer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Developers with project end date and current flag, checked and written."""
-    return _publish(spark, "gold_dim_developer", _builders(Sources(spark, source_dir))["gold_dim_developer"]())[0]
+    return _publish(spark, "gold_dim_developer", _builders(Sources(spark, source_dir))["gold_dim_developer"]())
 
 
 def gold_dim_sprint_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sprint calendar, checked and written as the gold calendar."""
-    return _publish(spark, "gold_dim_sprint_date", _builders(Sources(spark, source_dir))["gold_dim_sprint_date"]())[0]
+    return _publish(spark, "gold_dim_sprint_date", _builders(Sources(spark, source_dir))["gold_dim_sprint_date"]())
 
 
 REPORT_SCHEMA = T.StructType(
@@ -64,13 +65,10 @@ def gold_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     layer untouched.
     """
     built = {name: make() for name, make in _builders(Sources(spark, source_dir, stage=True)).items()}
+    rows = {name: check_not_null(df, G.NOT_NULL[name], name) for name, df in built.items()}
     for name, df in built.items():
-        check_not_null(df, G.NOT_NULL[name], name)
-    report = []
-    for name, df in built.items():
-        written, nulls = _publish(spark, name, df)
-        report.append((name, written.count(), nulls))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+        _publish(spark, name, df, checked=True)
+    return spark.createDataFrame([(name, rows[name], 0) for name in built], REPORT_SCHEMA)
 
 
 GOLD_ORDER_SQL = "UPD_DT DESC, TCK_STS DESC, STR_PNT DESC, DEV_ID DESC"

@@ -99,16 +99,26 @@ def require_rows(df: DataFrame, what: str, min_rows: int = 1) -> int:
     return n
 
 
-def check_not_null(df: DataFrame, columns: Iterable[str], table: str) -> int:
-    """Count rows with a NULL in any NOT NULL column; raise before anything is written."""
+def null_key_counts(df: DataFrame, columns: Iterable[str]) -> tuple[int, int]:
+    """(rows, rows with a NULL in any of `columns`) in one pass."""
     columns = list(columns)
     cond = None
     for c in columns:
         cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    bad = df.where(cond).count()
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(cond, 1)).alias("bad")).collect()[0]
+    return r["n"], r["bad"]
+
+
+def check_not_null(df: DataFrame, columns: Iterable[str], table: str) -> int:
+    """Count rows with a NULL in any NOT NULL column; raise before anything is written.
+
+    Returns the table's row count (taken in the same pass).
+    """
+    columns = list(columns)
+    rows, bad = null_key_counts(df, columns)
     if bad:
         raise NullKeyError(f"{table}: {bad} rows hold NULL in {columns}")
-    return bad
+    return rows
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
