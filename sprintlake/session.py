@@ -18,6 +18,7 @@ def build_session(app_name: str = "sprintlake", checkpoint_dir: str | None = Non
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
+        .config("spark.sql.files.maxPartitionBytes", str(128 << 20))
         .config("spark.ui.enabled", "false")
     )
     if master:
