@@ -92,3 +92,14 @@ def test_typed_rows_scan_only_the_columns_they_use(spark):
     schema = [line for line in buf.getvalue().splitlines() if "ReadSchema" in line]
     assert schema and all("labels" not in line and "created" not in line for line in schema)
     assert any("IsNotNull(issue_key)" in line for line in buf.getvalue().splitlines() if "PushedFilters" in line)
+
+
+def test_latest_picks_combine_before_the_shuffle(spark):
+    from sprintlake.plans.dimensions import dim_ticket_latest
+    from sprintlake.plans.history import history_from_exports
+
+    src = Sources(spark, data_dir("sf0.001"))
+    for df in (history_from_exports(src.exports()), dim_ticket_latest(src.typed())):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_max" in plan
+        assert plan.index("Exchange") < plan.rindex("partial_max")
