@@ -149,19 +149,25 @@ def compact_write(df: DataFrame, path: str, target_file_bytes: int = 128 << 20)
     """Write with adaptive rebalancing so files land near `target_file_bytes`.
 
     The `rebalance` hint adds an adaptive shuffle whose partitions AQE sizes to
-    the advisory size and splits when skewed; each task then writes one file.
+    the advisory size (size first, not parallelism first) and splits when
+    skewed; each task then writes one file.
     """
     spark = df.sparkSession
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(target_file_bytes))
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         df.hint("rebalance").write.mode("overwrite").parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 COMMIT_SCHEMA = T.StructType(

@@ -103,3 +103,11 @@ def test_latest_picks_combine_before_the_shuffle(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_max" in plan
         assert plan.index("Exchange") < plan.rindex("partial_max")
+
+
+def test_compaction_writes_few_large_files(spark):
+    from sprintlake.jobs.history import history_compaction
+
+    compacted = history_compaction(spark, data_dir("sf0.01"))
+    files = compacted.inputFiles()
+    assert len(files) == 1, files
