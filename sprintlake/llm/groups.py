@@ -1,0 +1,71 @@
+"""Compare the members of groups of any size in tasks of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def in_block_pairs(members: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
+    """Deal each group's members into `blocks` blocks, and each pair of blocks into one `cell`.
+
+    Every two members of a group meet in at least one cell. A group of one block is one cell. Rows
+    with the same cell come one after another within a partition.
+    """
+    own, other = F.col("__own"), F.col("__other")
+    cells = (
+        members.withColumn("__blocks", F.greatest(blocks.cast("int"), F.lit(1)))
+        .withColumn("__own", F.expr(f"CAST(pmod(xxhash64(`{member}`), __blocks) AS INT)"))
+        .withColumn("__other", F.explode(F.expr("sequence(0, __blocks - 1)")))
+        .where((F.col("__blocks") == 1) | (own != other))
+        .withColumn("cell", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+    )
+    return cells.drop("__blocks", "__own", "__other").repartition("cell").sortWithinPartitions("cell")
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches sorted by `key` so that no group is cut: (rows, first row of each group plus the end)."""
+    open_rows: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if open_rows and open_rows[0].column(key)[-1].as_py() != keys[0]:
+            yield _grouped(open_rows, key)
+            open_rows = []
+        if cut:
+            yield _grouped([*open_rows, batch.slice(0, cut)], key)
+            open_rows = []
+        open_rows.append(batch.slice(cut))
+    if open_rows:
+        yield _grouped(open_rows, key)
+
+
+def _grouped(parts: list[pa.RecordBatch], key: str) -> tuple[pa.Table, np.ndarray]:
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    keys = rows.column(key).to_numpy()
+    return rows, np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
+def spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, np.ndarray]]:
+    """Links that join all members as far as `linked` joins them, at most one for each member.
+
+    `linked(i, rest)` tells which of `rest` are linked with i. Members that were reached once are not
+    compared again, so a group of copies costs about one comparison for each member.
+    """
+    rest, found = np.arange(count), []
+    while len(rest):
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            at = int(reached.pop())
+            hit = linked(at, rest)
+            if hit.any():
+                found.append((at, rest[hit]))
+                reached.extend(rest[hit])
+                rest = rest[~hit]
+    return found
