@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlake.llm.columns import pack, unpack
+from sprintlake.sources.tables import materialize
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -36,17 +37,19 @@ def _text_id() -> Column:
 def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Per document that loses lines: its id, a hash of its text, and a bitmap of the lost lines.
 
+    The hashes are written once, since ranges are drawn from a sample of them before they are sorted.
     `dropped` maps a word's number to 64 bits, of which bit k stands for line 64 * number + k.
     """
     lines = docs.where("doc_id IS NOT NULL").select(
         "doc_id", _text_id().alias("text_id"), F.posexplode(_lines(F.col("text"))).alias("position", "line")
     )
     key = line_key(F.col("line"))
-    marks = (
+    marks = materialize(
         lines.where(F.length("line") >= min_chars)
         .select("doc_id", "text_id", "position", key.alias("key"))
         .where(F.length("key") >= min_chars)
-        .select(F.xxhash64("key").alias("high"), F.hash("key").alias("low"), "doc_id", "text_id", "position")
+        .select(F.xxhash64("key").alias("high"), F.hash("key").alias("low"), "doc_id", "text_id", "position"),
+        "line-marks",
     )
     ranged = marks.repartitionByRange("high", "low", "doc_id").sortWithinPartitions(
         "high", "low", "doc_id", "position"
