@@ -19,8 +19,10 @@ _BASE = 0x9E3779B97F4A7C15
 _SPACES = b"\t\n\x0b\x0c\r "
 _FOLD = np.arange(1, 257, dtype=np.uint64)
 _FOLD[ord("A") : ord("Z") + 1] += 32
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(_SPACES)] = False
+NON_SPACE = np.ones(256, dtype=bool)
+NON_SPACE[list(_SPACES)] = False
+# Letters, digits and all bytes of characters beyond ASCII.
+ALPHANUMERIC = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -50,16 +52,22 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in text order, and for each row the index of its first word (plus the total)."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NON_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in text order, and for each row the index of its first word (plus the total).
+
+    `in_word` tells for each byte value whether it belongs to a word.
+    """
     hashes, starts = [], []
     edges = np.unique(offsets)
     at = 0
     while at < len(data):
         stop = min(at + _BLOCK, len(data))
         if stop < len(data):
-            stop = _cut(data, edges, at, stop)
-        h, s = _block_hashes(data[at:stop], edges[np.searchsorted(edges, at) : np.searchsorted(edges, stop)] - at)
+            stop = _cut(data, edges, at, stop, in_word)
+        inside = edges[np.searchsorted(edges, at) : np.searchsorted(edges, stop)] - at
+        h, s = _block_hashes(data[at:stop], inside, in_word)
         hashes.append(h)
         starts.append(s + at)
         at = stop
@@ -68,27 +76,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def _cut(data: np.ndarray, edges: np.ndarray, at: int, stop: int) -> int:
+def _cut(data: np.ndarray, edges: np.ndarray, at: int, stop: int, in_word: np.ndarray) -> int:
     """A place near `stop` where no word is split: behind a blank or where a row ends."""
-    blanks = np.flatnonzero(~_IS_WORD[data[max(at, stop - 4096) : stop]])
+    blanks = np.flatnonzero(~in_word[data[max(at, stop - 4096) : stop]])
     if len(blanks):
         return max(at, stop - 4096) + int(blanks[-1]) + 1
     row_end = int(edges[np.searchsorted(edges, stop)])
     while stop < row_end:
-        blanks = np.flatnonzero(~_IS_WORD[data[stop : min(stop + _BLOCK, row_end)]])
+        blanks = np.flatnonzero(~in_word[data[stop : min(stop + _BLOCK, row_end)]])
         if len(blanks):
             return stop + int(blanks[0]) + 1
         stop = min(stop + _BLOCK, row_end)
     return row_end
 
 
-def _block_hashes(block: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block_hashes(block: np.ndarray, edges: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     global _tables
     n = len(block)
     if n >= len(_tables[0]):
         _tables = (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1))
     is_word = np.zeros(n + 2, dtype=bool)
-    is_word[1:-1] = _IS_WORD[block]
+    is_word[1:-1] = in_word[block]
     first = is_word[1:] & ~is_word[:-1]
     last = is_word[:-1] & ~is_word[1:]
     inside = edges[(edges > 0) & (edges < n)]
