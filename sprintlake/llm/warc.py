@@ -30,7 +30,7 @@ from sprintlake.sources.tables import fresh_path, materialize
 MIN_REVISIT_BYTES = 0
 READ_BYTES = 8 << 20
 READ_GAP = 64 << 10
-SPLIT_BYTES = 64 << 20
+SPLIT_BYTES = 8 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -167,11 +167,15 @@ def _read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that rows of an index point to, as written; revisits have no payload."""
+    """The records that rows of an index point to, as written; revisits have no payload.
+
+    The work is dealt out by the bytes to read, since the index itself is small.
+    """
     part = F.floor(F.col("offset") / SPLIT_BYTES)
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES + 1
     return (
         index.select("file", "offset", "length")
-        .repartition("file", part)
+        .repartition(2 * tasks, "file", part)
         .sortWithinPartitions("file", "offset")
         .mapInArrow(_read_ranges, RECORD_TYPE)
     )
