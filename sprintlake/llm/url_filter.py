@@ -158,7 +158,8 @@ def filter_urls(pages: DataFrame, model: PipelineModel, rules: tuple[tuple[str,
 
 def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict for the URL of every page."""
-    labelled = spark.createDataFrame(list(LABELLED_URLS), "url string, label int").coalesce(1)
+    known = [F.struct(F.lit(url).alias("url"), F.lit(label).alias("label")) for url, label in LABELLED_URLS]
+    labelled = spark.range(1).coalesce(1).select(F.inline(F.array(*known)))
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     return filter_urls(pages, train_url_model(labelled)).select(
         "page_id", "host", "path", "rule", "verdict", "block_probability"
