@@ -38,6 +38,7 @@ def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = M
     """Per document that loses lines: its id, a hash of its text, and a bitmap of the lost lines.
 
     The hashes are written once, since ranges are drawn from a sample of them before they are sorted.
+    So are the repeated lines: joined from a table, a very frequent line can be split between tasks.
     `dropped` maps a word's number to 64 bits, of which bit k stands for line 64 * number + k.
     """
     lines = docs.where("doc_id IS NOT NULL").select(
@@ -55,12 +56,13 @@ def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = M
         "high", "low", "doc_id", "position"
     )
     in_document = Window.partitionBy("high", "low", "doc_id").orderBy("position")
-    repeated = (
+    repeated = materialize(
         ranged.withColumn("first", (F.row_number().over(in_document) == 1).cast("long"))
         .groupBy("high", "low")
         .agg(F.sum("first").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
-        .drop("n_docs")
+        .drop("n_docs"),
+        "repeated-lines",
     )
     lost = marks.join(repeated, ["high", "low"]).where("doc_id < keeper")
     bit = F.expr("shiftleft(1L, position % 64)")
