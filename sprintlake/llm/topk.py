@@ -32,6 +32,9 @@ DEPTHS = (0.5, 0.8)
 def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row the columns of the k largest scores, ties to the left, and those scores."""
     columns = scores.shape[1]
+    if float(np.abs(scores).max(initial=0)) * columns >= 1 << 62:
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return top, np.take_along_axis(scores, top, axis=1)
     ranked = scores.astype(np.int64) * columns - np.arange(columns)
     top = np.argpartition(ranked, columns - k, axis=1)[:, columns - k :] if k < columns else np.argsort(ranked, axis=1)
     return top, np.take_along_axis(scores, top, axis=1)
