@@ -41,7 +41,7 @@ class ItemSketches:
                 self.ids.append(item_id)
                 self.sets.append(np.unique(shingle_hashes(hashes, words)))
                 sketches.append(self._sketch(self.sets[-1]))
-        self.sketch_sizes = np.array([len(s) for s in sketches])
+        self.sketch_sizes = np.array([len(s) for s in sketches], dtype=np.int64)
         # The estimate may lie five standard deviations below the containment asked for.
         spread = 5 * np.sqrt(containment * (1 - containment) / np.maximum(self.sketch_sizes, 1))
         whole = self.sketch_sizes == np.array([len(s) for s in self.sets])
