@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.llm.sampling import hashed_sample
 from sprintlake.llm.shingles import text_buffers
 
 WINDOW = 64
@@ -183,14 +184,13 @@ def fit_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ByteNetwork
     At most `sample_docs` texts are used, drawn by a hash of their doc_id, each with a few windows from
     places that the hash picks anywhere in the text.
     """
-    known = docs.where("lang IS NOT NULL AND length(text) > 0")
+    known = hashed_sample(docs.where("lang IS NOT NULL"), sample_docs).where("length(text) > 0")
     room = F.greatest(F.length("text") - WINDOW, F.lit(1))
     windows = F.array(*(
         F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(k)), room) + 1).cast("int"), WINDOW)
         for k in range(WINDOWS_PER_DOC)
     ))
-    drawn = known.select(F.xxhash64("doc_id").alias("draw"), "lang", windows.alias("windows"))
-    rows = drawn.orderBy("draw", "lang").limit(sample_docs).toArrow().to_pylist()
+    rows = known.select("lang", windows.alias("windows")).toArrow().to_pylist()
     if not rows:
         return None
     languages = sorted({row["lang"] for row in rows})

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintlake.llm.sampling import hashed_sample
 from sprintlake.llm.shingles import ALPHANUMERIC, mix, text_buffers, word_hashes
 
 FEATURE_BITS = 18
 SAMPLE_ROWS = 20_000
-EPOCHS = 6
+EPOCHS, LEAST_STEPS = 6, 1000
 LEAST_PROBABILITY = 0.6
 GRADES = ("toxic", "poor", "good")
 
@@ -80,15 +81,19 @@ class OrdinalModel:
         return total
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, levels: int, epochs: int = EPOCHS,
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, levels: int, least_steps: int = LEAST_STEPS,
                 rate: float = 0.3, sparsity: float = 4.0, batch: int = 64, seed: int = 7) -> OrdinalModel:
-    """Fit by follow-the-regularised-leader steps, which keep the weights of uninformative words at zero."""
+    """Fit by follow-the-regularised-leader steps, which keep the weights of uninformative words at zero.
+
+    The rows are gone through EPOCHS times, and more often if they are too few for `least_steps` steps.
+    """
     shares = np.bincount(grades, minlength=levels).cumsum()[:-1] / max(1, len(grades))
     shares = np.clip(shares, 0.01, 0.99)
     thresholds = np.maximum.accumulate(np.log(shares / (1 - shares)) + 1e-3 * np.arange(levels - 1))
     sums, squares = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
     weights = np.zeros(1 << FEATURE_BITS)
     order = np.random.default_rng(seed)
+    epochs = max(EPOCHS, min(40, -(-least_steps * batch // max(1, len(features)))))
     for _ in range(epochs):
         rows = order.permutation(len(features))
         for at in range(0, len(rows), batch):
@@ -129,7 +134,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, levels: int = len(GRADES)
     are left out. Without any rated text every score is 0 and all grades are equally likely.
     """
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int"))
-    sample = rated.orderBy(F.xxhash64("doc_id"), "grade").limit(sample_rows)
+    sample = hashed_sample(rated, sample_rows)
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("grade", "text")
         .mapInArrow(_feature_rows, "grade int, features array<int>").toArrow()
