@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 
-# Accepted text shapes: ISO date, and ISO date-time with a space or 'T'.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-STRICT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# Accepted text shapes: ISO date, and ISO date-time with a space or 'T'. `\z` is the very end of
+# the text; `$` would also match before a final newline.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+STRICT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -81,13 +82,16 @@ def status_bucket(status, keep=("Done", "TO DO"), other: str = "In Progress") ->
     return F.when(st.isNull(), F.lit(None).cast("string")).when(st.isin(*keep), st).otherwise(F.lit(other))
 
 
-def previous_increment(pi_number, width: int = 2) -> Column:
-    """'PI05' -> 'PI04': the number after the first two characters minus one, zero padded.
+def padded(number: Column, width: int = 2) -> Column:
+    """A number as text with leading zeros up to `width`; longer numbers keep all digits."""
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
 
-    `lpad` truncates to the width, so 'PI101' gives 'PI10'; 'PI01' gives 'PI00'.
-    """
-    n = F.substring(_col(pi_number), 3, 1 << 20).try_cast("bigint") - F.lit(1)
-    return F.concat(F.lit("PI"), F.lpad(n.cast("string"), width, "0"))
+
+def previous_increment(pi_number, width: int = 2) -> Column:
+    """'PI05' -> 'PI04': the number after the first two characters minus one, zero padded."""
+    n = F.substr(_col(pi_number), F.lit(3)).try_cast("bigint") - F.lit(1)
+    return F.concat(F.lit("PI"), padded(n, width))
 
 
 def is_weekday(d) -> Column:

@@ -10,7 +10,10 @@ from sprintlake.jobs import sql as Q
 from sprintlake.jobs.core import Sources
 from sprintlake.plans import analytics as A
 from sprintlake.plans import gold as G
+from sprintlake.plans.dimensions import dim_ticket_latest
+from sprintlake.plans.models import delay_risk, story_points_estimate, ticket_features
 from sprintlake.plans.typed import history_versions
+from sprintlake.sources.tables import fresh_path, materialize
 
 STATE_AS_OF = dt.datetime(2024, 9, 2, 13, 30, 1)
 STALE_AS_OF = dt.datetime(2025, 6, 16, 0, 0, 0)
@@ -304,24 +307,23 @@ FROM ancestors a JOIN gold_ticket g ON a.TCK_ID = g.TCK_ID LEFT JOIN ticket_poin
 WHERE a.depth >= 1 GROUP BY a.root_id"""
 
 
+def _stored_features(src: Sources) -> DataFrame:
+    return materialize(ticket_features(src.history(), src.table("developer_roster")), "ticket_features")
+
+
 def delay_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that a ticket created from 2025 on is delayed across sprints; the model is saved."""
-    from sprintlake.plans.dimensions import dim_ticket_latest
-    from sprintlake.plans.models import delay_risk
-    from sprintlake.sources.tables import fresh_path
-
-    src = Sources(spark, source_dir)
-    labels = dim_ticket_latest(src.typed()).select("TCK_ID", "DLAY_FLG")
-    return delay_risk(history_versions(src.history()), src.table("developer_roster"), labels,
-                      fresh_path(spark, "models", "delay_risk"))
+    src = Sources(spark, source_dir, stage=True)
+    features = _stored_features(src)
+    labels = materialize(dim_ticket_latest(src.typed()).select("TCK_ID", "DLAY_FLG"), "delay_labels")
+    return delay_risk(features, labels, fresh_path(spark, "models", "delay_risk"))
 
 
 def story_point_estimator(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Suggested story points for tickets created from 2025 on; the model is saved."""
-    from sprintlake.plans.models import story_points_estimate
-    from sprintlake.sources.tables import fresh_path
-
-    return story_points_estimate(_versions(spark, source_dir), fresh_path(spark, "models", "story_points"))
+    """Suggested story points of tickets created from 2025 on that were estimated at first; the model is saved."""
+    features = _stored_features(Sources(spark, source_dir, stage=True))
+    estimates = story_points_estimate(features, fresh_path(spark, "models", "story_points"))
+    return estimates.join(features.where("points > 0").select("TCK_ID"), "TCK_ID", "left_semi")
 
 
 def near_duplicate_tickets(spark: SparkSession, source_dir: str) -> DataFrame:

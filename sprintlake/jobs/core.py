@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from sprintlake.config import DEFAULTS, Settings
 from sprintlake.jobs import sql as Q
 from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
-from sprintlake.plans.history import TYPED_SOURCE_COLUMNS, history_from_exports
+from sprintlake.plans.history import TYPED_SOURCE_COLUMNS, history_from_exports, load_history
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
 from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, warehouse_path
 
@@ -87,36 +88,35 @@ class Sources:
         return E.obt_dev_performance(fact, self.developers(s), cal, D.dim_ticket_latest(typed), s)
 
 
-def ticket_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored(spark: SparkSession, source_dir: str, *name: str) -> str:
+    """Where the tables built from a source folder are kept, for every application that names it."""
+    return warehouse_path(spark, source_key(source_dir), *name)
+
+
+def ticket_history_load(spark: SparkSession, source_dir: str, expected: Sequence[dt.date] | None = None) -> DataFrame:
     """Version history of every export, keyed by (issue_key, updated) as raw text.
 
-    Rejects an empty export (a weekly slot without rows), creates the history
-    table when absent and merges every export not yet applied; pending exports
-    merge in one pass (the latest export of each pair wins), which equals
-    upserting them one by one in date order. Row counts after each commit are
-    logged. Rerunning over the same exports changes nothing.
+    The history is a lasting table: the first load creates it, and a later one,
+    also of another application, merges the exports it lacks in one pass.
+    Running again over the same exports changes nothing. `expected` names export
+    dates that must have rows; an empty one stops the load before it writes.
     """
-    from sprintlake.plans.history import load_history
-    from sprintlake.plans.quality import require_every_export
-    from sprintlake.sources.tables import VersionedTable
-
     exports = Sources(spark, source_dir).exports()
-    dates = require_every_export(exports)
-    root = warehouse_path(spark, "bronze", "ticket_history", source_key(source_dir))
-    for report in load_history(spark, exports, root, exports_per_commit=None, check_each_export=False, dates=dates):
-        LOG.info("history merged %d exports, %d rows", len(report["exports"]), report["history_rows"])
-    return VersionedTable(spark, root).read()
+    store = load_history(spark, exports, stored(spark, source_dir, "bronze", "ticket_history"), None, expected)
+    history = store.read("history")
+    LOG.info("history holds %d rows", history.count())
+    return history
 
 
 def ticket_sprint_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed ticket rows, one per version and listed sprint; replaces the typed table."""
-    return replace_table(Sources(spark, source_dir).typed(), warehouse_path(spark, "bronze", "ticket_sprint_rows"))
+    return replace_table(Sources(spark, source_dir).typed(), stored(spark, source_dir, "bronze", "ticket_sprint_rows"))
 
 
 def dim_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct ticket attribute combinations with the delay flag; replaces the ticket dimension."""
     out = D.dim_ticket(Sources(spark, source_dir).typed())
-    return replace_table(out, warehouse_path(spark, "silver", "dim_ticket"))
+    return replace_table(out, stored(spark, source_dir, "silver", "dim_ticket"))
 
 
 def dim_ticket_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,12 +126,12 @@ def dim_ticket_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_developer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Renamed and filled roster lines; replaces the developer dimension."""
-    return replace_table(Sources(spark, source_dir).developers(), warehouse_path(spark, "silver", "dim_developer"))
+    return replace_table(Sources(spark, source_dir).developers(), stored(spark, source_dir, "silver", "dim_developer"))
 
 
 def dim_sprint_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sprint calendar as of the reporting date; replaces the calendar table."""
-    return replace_table(Sources(spark, source_dir).calendar(), warehouse_path(spark, "silver", "dim_sprint_date"))
+    return replace_table(Sources(spark, source_dir).calendar(), stored(spark, source_dir, "silver", "dim_sprint_date"))
 
 
 def reporting_sprint(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def reporting_sprint(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_dev_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     """The developer effort fact; written as a table and served newest update first."""
     src = Sources(spark, source_dir)
-    written = replace_table(src.fact(), warehouse_path(spark, "silver", "fct_dev_effort"))
+    written = replace_table(src.fact(), stored(spark, source_dir, "silver", "fct_dev_effort"))
     return E.sort_by_recency(written)
 
 
@@ -183,44 +183,6 @@ def obt_dev_performance_as_written(spark: SparkSession, source_dir: str) -> Data
     return E.obt_dev_performance_as_written(fact, src.developers(), cal, D.dim_ticket(typed))
 
 
-# The original joins, run literally, then counted per distinct row.
-_LITERAL_FACT = """
-prnt AS (SELECT PRN_ID FROM typed WHERE PRN_ID <> 'Undefined'),
-upd_itr AS (
-  SELECT t.TCK_ID, t.PI_ID,
-         CASE WHEN b.label IS NOT NULL AND t.UPD_DT BETWEEN b.lo AND b.hi THEN t.PI_ID ELSE 'Undefined' END AS PI_RP_ID
-  FROM typed t LEFT JOIN bounds b ON t.PI_ID = b.label),
-literal_fact AS (
-  SELECT ef.DEV_ID, ef.TCK_ID, ef.PRN_ID, ef.PI_ID, up.PI_RP_ID, ef.UPD_DT,
-         CASE WHEN ef.TCK_STS = 'Done' THEN ef.UPD_DT END AS CMP_DT, ef.STR_PNT,
-         pr.PRN_ID IS NOT NULL AS PRN_FLG
-  FROM typed ef
-  LEFT JOIN prnt pr ON ef.TCK_ID = pr.PRN_ID
-  LEFT JOIN upd_itr up ON ef.TCK_ID = up.TCK_ID AND ef.PI_ID = up.PI_ID)"""
-
-FCT_DEV_EFFORT_AS_WRITTEN_SQL = Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT, _LITERAL_FACT) + """
-SELECT *, count(*) AS fanout FROM literal_fact GROUP BY ALL"""
-
-OBT_DEV_PERFORMANCE_AS_WRITTEN_SQL = Q.with_ctes(Q.TYPED, Q.calendar(), Q.CREDIT, _LITERAL_FACT, Q.DEVELOPERS) + """,
-dim_tck AS (
-  SELECT DISTINCT TCK_ID, PRN_ID, TCK_NM, TCK_STS, STR_DT, END_DT,
-         count(*) OVER (PARTITION BY TCK_ID) > 1 AS DLAY_FLG FROM typed),
-c AS (SELECT PI_ID, PI_NUM, ITR_ID, ACT_FLG FROM calendar GROUP BY ALL),
-literal_wide AS (
-  SELECT a.TCK_ID, a.PRN_ID, a.PI_RP_ID, a.UPD_DT, a.CMP_DT, a.STR_PNT, a.PRN_FLG,
-         b.ENG_NM AS DEV_NM, b.SPK_NM, b.ROLE,
-         COALESCE(c.PI_NUM, 'Undefined') AS PI_NUM, COALESCE(c.ITR_ID, 'Undefined') AS ITR_ID,
-         COALESCE(c.ACT_FLG, false) AS ACT_FLG,
-         CASE WHEN d.TCK_STS NOT IN ('Done', 'TO DO') THEN 'In Progress' ELSE d.TCK_STS END AS TCK_STS
-  FROM literal_fact a
-  LEFT JOIN developers b ON a.DEV_ID = b.DEV_ID
-  LEFT JOIN c ON a.PI_RP_ID = 'DDE ' || c.PI_ID
-  LEFT JOIN dim_tck d ON a.TCK_ID = d.TCK_ID
-  WHERE d.TCK_STS NOT IN ('Backlog', 'Cancelled') AND a.PI_RP_ID <> 'Undefined' AND a.PRN_FLG IS FALSE
-    AND b.SPK_NM IS NOT NULL)
-SELECT *, count(*) AS fanout FROM literal_wide GROUP BY ALL"""
-
-
 def unattributed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows listing a calendar sprint whose update was not credited to it, per sprint and reason."""
     src = Sources(spark, source_dir)

@@ -2,51 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprintlake.jobs import sql as Q
-from sprintlake.jobs.core import Sources
+from sprintlake.jobs.core import Sources, stored
 from sprintlake.plans import gold as G
-from sprintlake.sources.tables import check_not_null, publish_view, replace_table, warehouse_path
+from sprintlake.plans.dimensions import valid_roster
+from sprintlake.sources.tables import check_not_null, publish_view, replace_table
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame, checked: bool = False) -> DataFrame:
-    """Check NOT NULL columns (unless already checked), write the table, publish a view; return it as read back."""
-    if not checked:
-        check_not_null(df, G.NOT_NULL[name], name)
-    written = replace_table(df, warehouse_path(spark, "gold", name))
-    publish_view(written, name)
-    return written
+TABLES = ("gold_fct_dev_effort", "gold_dim_ticket", "gold_dim_developer", "gold_dim_sprint_date")
+
 
+def _publish(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Check the key columns of the inputs, then compute and write each table once and publish its view.
 
-def _builders(src: Sources) -> dict:
-    return {
+    Picking a latest row or renaming a column cannot make a key NULL, so the keys of the typed rows, the
+    valid roster lines and the calendar settle the check before anything is written.
+    """
+    src = Sources(spark, source_dir, stage=True)
+    calendar = src.calendar()
+    inputs = {
+        "gold_fct_dev_effort": lambda: src.typed().select("DEV_ID", "TCK_ID", "PI_ID"),
+        "gold_dim_ticket": lambda: src.typed().select("TCK_ID"),
+        "gold_dim_developer": lambda: valid_roster(src.table("developer_roster")).select(F.col("JIRA_ID").alias("DEV_ID")),
+        "gold_dim_sprint_date": lambda: calendar.select("PI_ID"),
+    }
+    for name in names:
+        check_not_null(inputs[name](), G.NOT_NULL[name], name)
+    build = {
         "gold_fct_dev_effort": lambda: G.gold_fct_dev_effort(src.typed()),
         "gold_dim_ticket": lambda: G.gold_dim_ticket(src.typed()),
         "gold_dim_developer": lambda: G.gold_dim_developer(src.table("developer_roster")),
-        "gold_dim_sprint_date": lambda: G.gold_dim_sprint_date(src.calendar()),
+        "gold_dim_sprint_date": lambda: G.gold_dim_sprint_date(calendar),
     }
+    written = {name: replace_table(build[name](), stored(spark, source_dir, "gold", name)) for name in names}
+    for name, table in written.items():
+        publish_view(table, name)
+    return written
 
 
 def gold_fct_dev_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of each ticket in each listed sprint, checked and written as the gold fact."""
-    return _publish(spark, "gold_fct_dev_effort", _builders(Sources(spark, source_dir))["gold_fct_dev_effort"]())
+    return _publish(spark, source_dir, ["gold_fct_dev_effort"])["gold_fct_dev_effort"]
 
 
 def gold_dim_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per ticket from its latest version, checked and written as the gold ticket table."""
-    return _publish(spark, "gold_dim_ticket", _builders(Sources(spark, source_dir))["gold_dim_ticket"]())
+    return _publish(spark, source_dir, ["gold_dim_ticket"])["gold_dim_ticket"]
 
 
 def gold_dim_developer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Developers with project end date and current flag, checked and written."""
-    return _publish(spark, "gold_dim_developer", _builders(Sources(spark, source_dir))["gold_dim_developer"]())
+    return _publish(spark, source_dir, ["gold_dim_developer"])["gold_dim_developer"]
 
 
 def gold_dim_sprint_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sprint calendar, checked and written as the gold calendar."""
-    return _publish(spark, "gold_dim_sprint_date", _builders(Sources(spark, source_dir))["gold_dim_sprint_date"]())
+    return _publish(spark, source_dir, ["gold_dim_sprint_date"])["gold_dim_sprint_date"]
 
 
 REPORT_SCHEMA = T.StructType(
@@ -64,11 +81,8 @@ def gold_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     Every table is checked before any is written, so a NULL key leaves the gold
     layer untouched.
     """
-    built = {name: make() for name, make in _builders(Sources(spark, source_dir, stage=True)).items()}
-    rows = {name: check_not_null(df, G.NOT_NULL[name], name) for name, df in built.items()}
-    for name, df in built.items():
-        _publish(spark, name, df, checked=True)
-    return spark.createDataFrame([(name, rows[name], 0) for name in built], REPORT_SCHEMA)
+    written = _publish(spark, source_dir, TABLES)
+    return spark.createDataFrame([(name, table.count(), 0) for name, table in written.items()], REPORT_SCHEMA)
 
 
 GOLD_ORDER_SQL = "UPD_DT DESC, TCK_STS DESC, STR_PNT DESC, DEV_ID DESC"

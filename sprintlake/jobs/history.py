@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sprintlake.jobs import sql as Q
-from sprintlake.jobs.core import Sources
+from sprintlake.jobs.core import Sources, stored, ticket_history_load
 from sprintlake.plans import quality as QC
-from sprintlake.plans.history import (
-    history_from_exports,
-    load_history,
-    prepare_exports,
-    upsert_export,
-)
+from sprintlake.plans.history import history_from_exports, prepare_exports, upsert_export
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
-from sprintlake.sources.tables import VersionedTable, drop_table, fresh_path, replace_table, warehouse_path
+from sprintlake.sources.tables import VersionedTable, drop_table, fresh_path, materialize, replace_table
 
 MERGE_TARGET_UNTIL = dt.date(2024, 6, 24)
 MERGE_SOURCE_EXPORT = dt.date(2024, 7, 1)
@@ -30,31 +25,36 @@ def export_header_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return QC.header_report(spark, Sources(spark, source_dir).exports())
 
 
-def export_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows arrived per export and how the history grew; fails when a weekly export is empty."""
+def export_row_audit(spark: SparkSession, source_dir: str, expected: Sequence[dt.date] | None = None) -> DataFrame:
+    """Rows arrived per export and how the history grew; fails when an `expected` export has no rows."""
     exports = Sources(spark, source_dir).exports()
-    QC.require_every_export(exports)
+    QC.require_exports(exports, expected)
     return QC.export_row_audit(exports)
 
 
 def export_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows that cannot be typed, one per failed rule; writes them and the clean rows to their own tables."""
     exports = Sources(spark, source_dir).exports()
-    reasons = replace_table(QC.quarantine_reasons(exports), warehouse_path(spark, "bronze", "export_quarantine"))
-    replace_table(QC.clean_export_rows(exports), warehouse_path(spark, "bronze", "export_clean"))
+    reasons = replace_table(QC.quarantine_reasons(exports), stored(spark, source_dir, "bronze", "export_quarantine"))
+    replace_table(QC.clean_export_rows(exports), stored(spark, source_dir, "bronze", "export_clean"))
     return reasons
 
 
 def typed_table_smoke_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the typed rows and their tickets from the written typed table, then drop that table."""
-    typed = typed_rows_of(Sources(spark, source_dir).history())
-    typed.write.mode("overwrite").saveAsTable(SMOKE_TABLE)
-    counts = spark.table(SMOKE_TABLE).agg(
-        F.count(F.lit(1)).alias("typed_rows"), F.countDistinct("TCK_ID").alias("distinct_tickets")
-    ).collect()[0]
-    drop_table(spark, SMOKE_TABLE)
-    schema = T.StructType([T.StructField("typed_rows", T.LongType()), T.StructField("distinct_tickets", T.LongType())])
-    return spark.createDataFrame([(counts["typed_rows"], counts["distinct_tickets"])], schema)
+    """Count the typed rows and their tickets as a table, then drop that table, counted or not."""
+    storage = fresh_path(spark, "bronze", SMOKE_TABLE)
+    try:
+        typed_rows_of(Sources(spark, source_dir).history()).write.option("path", storage).mode("overwrite").saveAsTable(
+            SMOKE_TABLE
+        )
+        return materialize(
+            spark.table(SMOKE_TABLE).agg(
+                F.count(F.lit(1)).alias("typed_rows"), F.countDistinct("TCK_ID").alias("distinct_tickets")
+            ),
+            "typed_counts",
+        )
+    finally:
+        drop_table(spark, SMOKE_TABLE)
 
 
 def history_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,10 +69,9 @@ def history_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the history, then rewrite it toward 128 MB files and swap it in atomically."""
-    root = fresh_path(spark, "bronze", "ticket_history_versions")
-    load_history(spark, Sources(spark, source_dir).exports(), root, exports_per_commit=None)
-    table = VersionedTable(spark, root)
-    table.replace(table.read(), kind="compact", compact_bytes=128 << 20)
+    history = ticket_history_load(spark, source_dir)
+    table = VersionedTable(spark, stored(spark, source_dir, "bronze", "ticket_history_compact"))
+    table.replace(history, kind="compact", compact_bytes=128 << 20)
     return table.read()
 
 

@@ -79,7 +79,8 @@ cal_days AS (
   FROM {source} p, unnest(range(0, CAST(p.End_Date - p.Start_Date AS BIGINT) + 1)) AS t(i)
   WHERE p.ITERATION_NUMBER IS NOT NULL AND p.Start_Date <= p.End_Date),
 cal_prev AS (
-  SELECT *, 'PI' || lpad(CAST(TRY_CAST(substr(PI_NUMBER, 3) AS BIGINT) - 1 AS VARCHAR), 2, '0') AS prev FROM cal_days),
+  SELECT *, 'PI' || lpad(n, CAST(greatest(length(n), 2) AS INTEGER), '0') AS prev
+  FROM (SELECT *, CAST(TRY_CAST(substr(PI_NUMBER, 3) AS BIGINT) - 1 AS VARCHAR) AS n FROM cal_days)),
 cal_rel AS (
   SELECT CASE WHEN ITERATION_NUMBER = 'Extended' THEN PI_NUMBER || ' Iteration 5'
               WHEN ITERATION_NUMBER = 'Planning Week' THEN prev || ' Iteration 5'

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.functions.parse import ntz, parse_points, parse_timestamp
+from sprintlake.functions.parse import ntz, padded, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
 from sprintlake.operators.joins import bounded_broadcast, checked_broadcast
 from sprintlake.operators.latest import latest_by
@@ -92,8 +92,13 @@ def stale_open_tickets(versions: DataFrame, as_of_ts: dt.datetime, days: int = 3
 
 
 def hours_between(a: Column, b: Column) -> Column:
-    """(b - a) in hours as a double, zone-free."""
-    return F.timestamp_diff("MICROSECOND", a, b).cast("double") / F.lit(3.6e9)
+    """(b - a) in hours as a double, by the wall clock: no time zone adds or takes an hour."""
+
+    def seconds(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
+
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("bigint")
+    return (days * 86400 + (seconds(b) - seconds(a))).cast("double") / F.lit(3600.0)
 
 
 def cycle_time_by_ticket(versions: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
@@ -154,8 +159,11 @@ def export_state_fingerprints(exports: DataFrame) -> DataFrame:
 
     XOR of two independent 64/32-bit row hashes over distinct rows plus the row
     count: order-free, combinable map-side, and never materialises a ticket's rows.
+    Hashes skip NULLs, so each column's NULL flag is hashed too; a value that moves
+    to a neighbouring empty column changes the fingerprint.
     """
-    cols = [c for c in exports.columns if c != "export_date"]
+    values = [c for c in exports.columns if c != "export_date"]
+    cols = [*values, *(F.col(c).isNull() for c in values)]
     rows = exports.where(F.col("issue_key").isNotNull()).distinct()
     return rows.groupBy("export_date", "issue_key").agg(
         F.bit_xor(F.xxhash64(*cols)).alias("h1"),
@@ -186,10 +194,6 @@ def export_diff(exports: DataFrame) -> DataFrame:
     return both.groupBy("export_date", kind.alias("kind")).agg(F.count(F.lit(1)).alias("tickets"))
 
 
-def micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", ntz(dt.datetime(1970, 1, 1)), ts)
-
-
 def late_version_report(exports: DataFrame) -> DataFrame:
     """Versions first exported after a newer version of the same ticket, per export.
 
@@ -289,7 +293,7 @@ def approx_active_developers_by_week(exports: DataFrame, rsd: float = 0.01) -> D
 def program_increment(ts: Column, origin: dt.date = dt.date(2023, 1, 2), days: int = 84) -> Column:
     """'PI' + two-digit number of the `days`-long block from `origin` holding `ts`."""
     n = F.floor(F.datediff(F.to_date(ts), F.lit(origin)) / F.lit(days)).cast("bigint") + 1
-    return F.concat(F.lit("PI"), F.lpad(n.cast("string"), 2, "0"))
+    return F.concat(F.lit("PI"), padded(n))
 
 
 def approx_lead_time_quantiles(versions: DataFrame, accuracy: int = 10000, s: Settings = DEFAULTS) -> DataFrame:

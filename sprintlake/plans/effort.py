@@ -77,8 +77,11 @@ def fct_dev_effort(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS)
     children name it; adaptive execution broadcasts it when it turns out small
     and otherwise shuffles both sides on the ticket id.
     """
-    attributed = with_reporting_sprint(rows, calendar, s)
-    parents = parent_ids(rows, s)
+    return flagged_fact(with_reporting_sprint(rows, calendar, s), parent_ids(rows, s), s)
+
+
+def flagged_fact(attributed: DataFrame, parents: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Fact rows from attributed typed rows and the distinct parents (column _parent) among their tickets."""
     flagged = attributed.join(parents, attributed["TCK_ID"] == parents["_parent"], "left")
     return flagged.select(
         "DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT",

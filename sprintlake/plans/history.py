@@ -13,6 +13,7 @@ records each commit, so a stopped load resumes where it stopped.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ from sprintlake.functions.parse import ntz
 from sprintlake.functions.text import clean_headers
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.merge import append_new_columns, check_unambiguous, merge_upsert
-from sprintlake.sources.tables import EmptyExtractError, VersionedTable
+from sprintlake.sources.layers import LayerStore, same_keys
+from sprintlake.sources.tables import EmptyExtractError
+
+LOG = logging.getLogger("sprintlake")
 
 PAIR = ["issue_key", "updated"]
 
@@ -78,46 +82,51 @@ def export_dates(exports: DataFrame) -> list:
     return sorted(r[0] for r in exports.select("export_date").distinct().collect())
 
 
-def load_history(
-    spark: SparkSession,
-    exports: DataFrame,
-    root: str,
-    exports_per_commit: int | None = 1,
-    check_each_export: bool = True,
-    dates: list | None = None,
-) -> list[dict]:
+def history_store(spark: SparkSession, root: str) -> LayerStore:
+    """The stored history at `root`; changes replace whole (issue_key, updated) pairs."""
+    return LayerStore(spark, root, {"history": PAIR})
+
+
+def newest_pairs(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What a batch of exports changes in a stored history: its latest row per pair.
+
+    Pairs that a later, already stored export holds too stay as they are.
+    """
+    rows = latest_rows_per_pair(batch)
+    if stored is None:
+        return rows
+    later = stored.select(*PAIR, F.col("export_date").alias("_stored"))
+    return rows.join(later, same_keys(rows, later, PAIR) & (later["_stored"] > rows["export_date"]), "left_anti")
+
+
+def load_history(spark: SparkSession, exports: DataFrame, root: str, exports_per_commit: int | None = 1,
+                 expected: Sequence | None = None) -> LayerStore:
     """Apply every export not yet committed to the history stored at `root`, in date order.
 
-    Each commit merges `exports_per_commit` exports (None: all pending ones) and
-    becomes visible atomically; committed exports are skipped, so rerunning
-    after a stop applies exactly the rest, and rerunning a finished load changes
-    nothing. The first commit creates the table. Returns one report row per
-    commit with the history's row count after the merge.
+    `exports` may hold just the new ones. Each commit takes `exports_per_commit` exports (None: all pending
+    ones) and writes only the pairs they hold. It becomes visible as a whole, so a load that was stopped
+    applies exactly the rest when it is run again, and a finished load changes nothing. The first commit
+    creates the table. `expected` names export dates that must have rows; a missing one stops the load
+    before anything is written.
     """
-    table = VersionedTable(spark, root)
-    done = table.committed_exports()
+    store = history_store(spark, root)
+    done = store.table.committed_exports()
+    found = export_dates(exports)
+    empty = sorted(set(expected or []) - set(found) - done)
+    if empty or not (found or done):
+        raise EmptyExtractError(f"exports without rows: {empty or 'all'}")
     prepared = prepare_exports(exports)
-    pending = [d for d in (dates if dates is not None else export_dates(exports)) if d not in done]
-    step = len(pending) if not exports_per_commit else exports_per_commit
-    reports = []
-    for i in range(0, len(pending), max(step, 1)):
+    pending = [d for d in found if d not in done]
+    step = exports_per_commit or max(1, len(pending))
+    for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        batch = prepared.where(F.col("export_date").isin(group))
-        if check_each_export:
-            counts = {r[0]: r[1] for r in batch.groupBy("export_date").count().collect()}
-            empty = [d for d in group if counts.get(d, 0) == 0]
-            if empty:
-                raise EmptyExtractError(f"exports {empty} have no rows")
-        # Within one export, differing rows of one complete pair are ambiguous
-        # only for a generic merge; the history keeps the greatest of them.
-        source = latest_rows_per_pair(batch)
-        if table.exists():
-            merged = merge_upsert(table.read(), source, PAIR, null_safe=True, check=False)
-        else:
-            merged = source
-        rows = table.replace(merged, kind="merge", exports=group)
-        reports.append({"exports": group, "history_rows": rows})
-    return reports
+        overtaken = store.read("history") if done and group[0] < max(done) else None
+        version = store.table.new_version()
+        store.stage(version, "history", newest_pairs(prepared.where(F.col("export_date").isin(group)), overtaken))
+        store.commit(version, group)
+        done.update(group)
+        LOG.info("history took %d exports up to %s", len(group), group[-1])
+    return store
 
 
 def upsert_export(history: DataFrame, export: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -3,9 +3,8 @@
 A refresh applies one export at a time to the history, the typed rows and the
 effort fact, touching only tickets in the export and their old and new
 parents; the three layers of one export are committed together, so a stopped
-refresh resumes at the next export. Without a table format that rewrites files
-in place, each commit writes fresh copies of the layers; the DataFrames built
-here are exactly what a MERGE-capable format would take instead.
+refresh resumes at the next export. Each commit writes the new rows of what it
+touches (`sources/layers.py`), so its cost follows the export, not the tables.
 """
 
 from __future__ import annotations
@@ -16,27 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
-from sprintlake.operators.merge import at_or_after_mark, filtered_max, merge_upsert, replace_groups
+from sprintlake.operators.merge import at_or_after_mark, filtered_max, replace_groups
 from sprintlake.plans import effort as E
-from sprintlake.plans.history import PAIR, export_dates, history_from_exports, latest_rows_per_pair, prepare_exports
+from sprintlake.plans.history import (
+    PAIR, export_dates, history_from_exports, latest_rows_per_pair, newest_pairs, prepare_exports,
+)
 from sprintlake.plans.typed import ticket_sprint_rows
-from sprintlake.sources.tables import VersionedTable
-
-
-def incremental_merge(table: VersionedTable, df: DataFrame, keys, new_rows=None) -> DataFrame:
-    """Build the table in full on the first run; later, merge only the rows `new_rows` selects.
-
-    `new_rows(target, df)` returns the rows to load (for example those at or
-    after a mark taken from the target); they replace target rows of the same
-    key and the rest are inserted. Returns the table as committed.
-    """
-    if not table.exists():
-        table.replace(df, kind="create")
-        return table.read()
-    target = table.read()
-    selected = new_rows(target, df) if new_rows else df
-    table.replace(merge_upsert(target, selected, keys, null_safe=True, check=False), kind="merge")
-    return table.read()
+from sprintlake.sources.layers import LayerStore, same_keys
+from sprintlake.sources.tables import materialize
 
 
 def developer_merge(target: DataFrame, source: DataFrame, mark_column: str = "CLV_SRT_DT") -> DataFrame:
@@ -80,102 +66,123 @@ def calendar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-LAYERS = ("history", "typed", "fact")
-
+KEYS = {"history": PAIR, "typed": ["TCK_ID"], "fact": ["TCK_ID"]}
 
-class LayerStore:
-    """History, typed rows and fact committed together per applied export."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
-        self.spark = spark
+def effort_store(spark: SparkSession, root: str) -> LayerStore:
+    """History, typed rows and effort fact at `root`, committed together per applied export."""
+    return LayerStore(spark, root, KEYS)
 
-    def read(self, layer: str, version: str | None = None) -> DataFrame:
-        version = version or self.table.current_version()
-        return self.spark.read.parquet(f"{self.table.root}/data/{version}/{layer}")
 
-    def stage(self, version: str, layer: str, df: DataFrame) -> DataFrame:
-        """Write one layer of a not yet committed version and return it as read back."""
-        path = f"{self.table.root}/data/{version}/{layer}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+def build_layers(store: LayerStore, exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
+                 batch_id: int | None = None) -> None:
+    """Store all three layers in full from `exports`, each written before the next reads it."""
+    version = store.table.new_version()
+    table = store.table
 
-    def commit(self, version: str, exports) -> None:
-        self.table.commit(version, kind="refresh", exports=exports, rows=-1)
+    def written(layer: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(table.path(version, layer))
+        return store.spark.read.parquet(table.path(version, layer))
 
-    def applied_exports(self) -> set:
-        return self.table.committed_exports()
+    typed = written("typed", ticket_sprint_rows(written("history", history_from_exports(exports)), s))
+    written("fact", E.fct_dev_effort(typed, calendar, s))
+    table.commit(version, "full", export_dates(exports), batch_id, rows=-1)
 
 
 def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
              windows: DataFrame | None = None) -> DataFrame:
     """Fact rows of `tickets` (column TCK_ID) computed from the full typed rows."""
     own = typed.join(tickets, "TCK_ID", "left_semi")
-    parents = typed.join(tickets.select(F.col("TCK_ID").alias("PRN_ID")), "PRN_ID", "left_semi").where(
-        F.col("PRN_ID") != s.undefined
-    ).select(F.col("PRN_ID").alias("_parent")).distinct()
-    attributed = E.with_reporting_sprint(own, calendar, s, windows=windows)
-    flagged = attributed.join(parents, attributed["TCK_ID"] == parents["_parent"], "left")
-    return flagged.select(
-        "DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT",
-        F.when(F.col("TCK_STS") == s.done_status, F.col("UPD_DT")).alias("CMP_DT"),
-        "STR_PNT", F.col("_parent").isNotNull().alias("PRN_FLG"),
-    )
+    parents = typed.select("PRN_ID").join(tickets.select(F.col("TCK_ID").alias("PRN_ID")), "PRN_ID", "left_semi")
+    return E.flagged_fact(E.with_reporting_sprint(own, calendar, s, windows=windows), E.parent_ids(parents, s), s)
 
 
-def apply_export(store: LayerStore, version: str, batch: DataFrame, calendar: DataFrame,
-                 s: Settings = DEFAULTS, windows: DataFrame | None = None) -> None:
-    """Stage the history, typed rows and fact after one (prepared) export, touching only affected tickets.
+def refresh_tickets(store: LayerStore, version: str, touched: DataFrame, calendar: DataFrame,
+                    s: Settings = DEFAULTS, windows: DataFrame | None = None) -> None:
+    """Stage typed rows and fact of the `touched` tickets after their history changed.
 
-    Each layer is written before the next is derived from it, so no stage is
-    recomputed and every stage starts from a short lineage.
+    The fact also changes for their old and new parents, whose parent flag depends on them.
     """
-    history, typed, fact = store.read("history"), store.read("typed"), store.read("fact")
-    new_history = store.stage(
-        version, "history", merge_upsert(history, latest_rows_per_pair(batch), PAIR, null_safe=True, check=False)
+    own = store.read("history", version).join(
+        touched.select(F.col("TCK_ID").alias("issue_key")), "issue_key", "left_semi"
     )
+    before = store.read("typed").join(touched, "TCK_ID", "left_semi")
+    rows = ticket_sprint_rows(own, s)
+    store.stage(version, "typed", rows, gone=touched.join(own.select(F.col("issue_key").alias("TCK_ID")), "TCK_ID", "left_anti"))
+    typed = store.read("typed", version)
+    parents = before.select("PRN_ID").union(typed.join(touched, "TCK_ID", "left_semi").select("PRN_ID"))
+    affected = touched.union(parents.where(F.col("PRN_ID") != s.undefined)).distinct()
+    gone = affected.join(typed, "TCK_ID", "left_anti")
+    store.stage(version, "fact", fact_for(typed, affected, calendar, s, windows), gone=gone)
+
+
+def apply_exports(store: LayerStore, batch: DataFrame, dates: list, calendar: DataFrame, s: Settings = DEFAULTS,
+                  windows: DataFrame | None = None, batch_id: int | None = None) -> None:
+    """Commit prepared exports to all three layers, writing only what they change."""
+    done = store.table.committed_exports()
+    overtaken = store.read("history") if done and min(dates) < max(done) else None
+    version = store.table.new_version()
+    store.stage(version, "history", newest_pairs(batch, overtaken))
     touched = batch.where(F.col("issue_key").isNotNull()).select(F.col("issue_key").alias("TCK_ID")).distinct()
-    touched_history = new_history.join(touched.select(F.col("TCK_ID").alias("issue_key")), "issue_key", "left_semi")
-    touched_typed = ticket_sprint_rows(touched_history, s)
-    kept_typed = typed.join(touched, "TCK_ID", "left_anti").select(*typed.columns)
-    new_typed = store.stage(version, "typed", kept_typed.unionByName(touched_typed))
-    old_parents = typed.join(touched, "TCK_ID", "left_semi").select(F.col("PRN_ID").alias("TCK_ID"))
-    new_parents = new_typed.join(touched, "TCK_ID", "left_semi").select(F.col("PRN_ID").alias("TCK_ID"))
-    affected = touched.unionByName(old_parents).unionByName(new_parents).where(
-        F.col("TCK_ID") != s.undefined
-    ).distinct()
-    kept_fact = fact.join(affected, "TCK_ID", "left_anti").select(*fact.columns)
-    store.stage(version, "fact", kept_fact.unionByName(fact_for(new_typed, affected, calendar, s, windows)))
-
-
-def full_layers(exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> dict:
-    history = history_from_exports(exports)
-    typed = ticket_sprint_rows(history, s)
-    return {"history": history, "typed": typed, "fact": E.fct_dev_effort(typed, calendar, s)}
-
-
-def incremental_refresh(spark: SparkSession, exports: DataFrame, calendar: DataFrame, root: str,
-                        initial_until: dt.date, s: Settings = DEFAULTS) -> LayerStore:
-    """Build the layers from exports up to `initial_until`, then apply each later export in order.
-
-    Exports already applied (a restart) are skipped; each export's three layers
-    commit together.
-    """
-    store = LayerStore(spark, root)
-    done = store.applied_exports()
+    refresh_tickets(store, version, touched, calendar, s, windows)
+    store.commit(version, dates, batch_id)
+
+
+def apply_pending(store: LayerStore, exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> list:
+    """Apply every export that the store lacks, one commit each, in date order; returns their dates."""
+    done = store.table.committed_exports()
     prepared = prepare_exports(exports)
-    if not done:
-        first = exports.where(F.col("export_date") <= F.lit(initial_until))
-        version = store.table.new_version()
-        layers = full_layers(first, calendar, s)
-        history = store.stage(version, "history", layers["history"])
-        typed = store.stage(version, "typed", ticket_sprint_rows(history, s))
-        store.stage(version, "fact", E.fct_dev_effort(typed, calendar, s))
-        store.commit(version, export_dates(first))
-        done = store.applied_exports()
-    windows = E.checked_credit_windows(calendar, s)
-    for d in [d for d in export_dates(exports) if d not in done]:
+    pending = [d for d in export_dates(exports) if d not in done]
+    windows = E.checked_credit_windows(calendar, s) if pending else None
+    for d in pending:
+        apply_exports(store, prepared.where(F.col("export_date") == F.lit(d)), [d], calendar, s, windows)
+    return pending
+
+
+def withdraw_export(store: LayerStore, exports: DataFrame, withdrawn: dt.date, calendar: DataFrame,
+                    s: Settings = DEFAULTS) -> DataFrame:
+    """Take one export out of all layers and report the history pairs that changed.
+
+    `exports` holds the other loaded exports. A pair that only the withdrawn export held is removed; one
+    that an earlier export holds too gets that export's row back; later exports' pairs stay.
+    """
+    spark = store.spark
+    done = store.table.committed_exports()
+    if withdrawn not in done:
+        return spark.createDataFrame([], "issue_key string, updated string, effect string, restored_from date")
+    hit = store.read("history").where(F.col("export_date") == F.lit(withdrawn)).select(*PAIR)
+    earlier = prepare_exports(exports.where(F.col("export_date") < F.lit(withdrawn)))
+    restored = latest_rows_per_pair(earlier.join(hit, same_keys(earlier, hit, PAIR), "left_semi"))
+    version = store.table.new_version()
+    store.stage(version, "history", restored, gone=hit.join(restored, same_keys(hit, restored, PAIR), "left_anti"))
+    changes = spark.read.parquet(store.table.path(version, "history"))
+    touched = changes.where("issue_key IS NOT NULL").select(F.col("issue_key").alias("TCK_ID")).distinct()
+    refresh_tickets(store, version, touched, calendar, s)
+    store.commit(version, done - {withdrawn}, kind="withdraw")
+    return changes.select(
+        *PAIR, F.when(F.col("_gone"), "removed").otherwise("restored").alias("effect"),
+        F.when(~F.col("_gone"), F.col("export_date")).alias("restored_from"),
+    )
+
+
+def credit_changes(typed: DataFrame, old: DataFrame, new: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Typed rows whose update counts differently under two calendars, with both reporting sprints."""
+    both = E.with_reporting_sprint(typed, old, s).withColumnRenamed("PI_RP_ID", "OLD_PI_RP_ID")
+    both = E.with_reporting_sprint(both, new, s).withColumnRenamed("PI_RP_ID", "NEW_PI_RP_ID")
+    return both.where("OLD_PI_RP_ID <> NEW_PI_RP_ID").select(
+        "DEV_ID", "TCK_ID", "PI_ID", "UPD_DT", "STR_PNT", "OLD_PI_RP_ID", "NEW_PI_RP_ID"
+    )
+
+
+def refresh_calendar(store: LayerStore, old: DataFrame, new: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Bring the stored fact to a new calendar; returns the rows that now count toward another sprint."""
+    changed = materialize(credit_changes(store.read("typed"), old, new, s), "credit_changes")
+    tickets = changed.select("TCK_ID").distinct()
+    if tickets.limit(1).count():
         version = store.table.new_version()
-        apply_export(store, version, prepared.where(F.col("export_date") == F.lit(d)), calendar, s, windows)
-        store.commit(version, [d])
-    return store
+        untouched = {layer: store.read(layer).limit(0) for layer in ("history", "typed")}
+        for layer, rows in untouched.items():
+            store.stage(version, layer, rows)
+        store.stage(version, "fact", fact_for(store.read("typed"), tickets, new, s))
+        store.commit(version)
+    return changed

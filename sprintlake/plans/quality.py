@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +13,7 @@ from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import is_decimal_text, parse_timestamp
 from sprintlake.functions.text import cleaned_names
 from sprintlake.plans.dimensions import valid_roster
+from sprintlake.plans.history import export_dates
 from sprintlake.sources.tables import EmptyExtractError
 
 
@@ -24,26 +28,12 @@ def header_report(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([(i + 1, r, c) for i, (r, c) in enumerate(zip(raw, clean))], schema)
 
 
-def require_every_export(exports: DataFrame, dates: list | None = None) -> list:
-    """Fail when no export has rows or a weekly export between the first and last has none.
-
-    Returns the export dates, ascending (one small value per weekly export).
-    """
-    import datetime as dt
-
-    if dates is None:
-        dates = sorted(r[0] for r in exports.select("export_date").distinct().collect())
-    if not dates:
-        raise EmptyExtractError("no export has rows")
-    present = set(dates)
-    week, missing = dates[0], []
-    while week <= dates[-1]:
-        if week not in present:
-            missing.append(week)
-        week += dt.timedelta(days=7)
-    if missing:
-        raise EmptyExtractError(f"exports without rows: {missing[:5]}")
-    return dates
+def require_exports(exports: DataFrame, expected: Sequence[dt.date] | None = None) -> None:
+    """Fail when no export has rows, or one of the `expected` dates has none."""
+    found = set(export_dates(exports))
+    empty = sorted(set(expected or []) - found)
+    if empty or not found:
+        raise EmptyExtractError(f"exports without rows: {empty or 'all'}")
 
 
 def export_row_audit(exports: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def capacity_vs_effort(capacity: DataFrame, calendar: DataFrame, fact: DataFrame
     one = latest_by(fact, ["TCK_ID", "PI_RP_ID"], ["UPD_DT", "STR_PNT"])
     done = (
         one.where(F.col("CMP_DT").isNotNull() & F.col("PI_RP_ID").startswith(s.sprint_prefix))
-        .groupBy("DEV_ID", F.substring("PI_RP_ID", len(s.sprint_prefix) + 1, 1 << 20).alias("PI_ID"))
+        .groupBy("DEV_ID", F.substr("PI_RP_ID", F.lit(len(s.sprint_prefix) + 1)).alias("PI_ID"))
         .agg(F.sum("STR_PNT").alias("done_points"))
     )
     return days.where(F.col("work_days") > 0).join(done, ["DEV_ID", "PI_ID"], "left").select(

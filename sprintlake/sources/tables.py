@@ -61,14 +61,13 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def warehouse_path(spark: SparkSession, *parts: str) -> str:
-    """Location of a layered table for this application: `<checkpoint dir>/sprintlake/<app id>/...`."""
-    app = spark.sparkContext.applicationId
-    return "/".join([storage_root(spark), "sprintlake", app, *parts])
+    """Lasting location of a stored table: `<checkpoint dir>/sprintlake/...`, the same for every application."""
+    return "/".join([storage_root(spark), "sprintlake", *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, never-used location under the warehouse, for a table built from scratch by one run."""
-    return warehouse_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+    """A new, never-used location for an intermediate result or a table built from scratch by one run."""
+    return warehouse_path(spark, "runs", *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -83,14 +82,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def require_rows(df: DataFrame, what: str, min_rows: int = 1) -> int:
     """Count once; raise EmptyExtractError below `min_rows`."""
     n = df.count()
@@ -122,15 +113,15 @@ def check_not_null(df: DataFrame, columns: Iterable[str], table: str) -> int:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a table in full and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Rebuild a stored table in full and return it as read back.
 
-
-def create_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Create and fill a table from a query, leaving an existing table alone."""
-    df.write.mode("ignore").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    The rows go to a fresh version, and the table switches to it once all are
+    written. Until then, and after a failed write, readers see the version
+    before; frames read earlier stay readable.
+    """
+    table = VersionedTable(df.sparkSession, path)
+    table.replace(df)
+    return table.read()
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -196,6 +187,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list | None = None
+        self._own: set[str] = set()
 
     def commits(self) -> list:
         """All commit records, oldest first (one small row per committed write).
@@ -206,9 +198,12 @@ class VersionedTable:
         if self._commits is None:
             try:
                 df = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-                self._commits = sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._commits = []
+            else:
+                self._commits = sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
         return self._commits
 
     def exists(self) -> bool:
@@ -219,23 +214,34 @@ class VersionedTable:
         return c[-1]["version"] if c else None
 
     def committed_exports(self) -> set:
-        out = set()
+        out: set = set()
         for r in self.commits():
-            out.update(r["exports"] or [])
+            out = set(r["exports"]) if r["kind"] == "withdraw" else out | set(r["exports"] or [])
         return out
 
     def committed_batches(self) -> set:
         return {r["batch_id"] for r in self.commits() if r["batch_id"] is not None}
 
+    def path(self, version: str, *parts: str) -> str:
+        return "/".join([self.root, "data", version, *parts])
+
+    def discard(self, versions: Iterable[str]) -> None:
+        """Delete superseded versions, as far as this object wrote them and never handed them out."""
+        for version in set(versions) & self._own:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(version))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._own.remove(version)
+
     def read(self) -> DataFrame:
         v = self.current_version()
         if v is None:
             raise RuntimeError(f"table at {self.root} has no committed version")
         return self.spark.read.parquet(f"{self.root}/data/{v}")
 
-    @staticmethod
-    def new_version() -> str:
-        return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def new_version(self) -> str:
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        self._own.add(version)
+        return version
 
     def write_version(self, df: DataFrame, compact_bytes: int | None = None) -> str:
         """Write data to a fresh version directory (not yet visible)."""
@@ -249,7 +255,11 @@ class VersionedTable:
 
     def commit(self, version: str, kind: str, exports=(), batch_id: int | None = None,
                rows: int | None = None) -> int:
-        """Make `version` current by appending its commit record; returns its row count."""
+        """Make `version` current by appending its commit record; returns its row count.
+
+        `exports` lists all exports the table holds after a commit of kind `withdraw`,
+        and the ones that were added otherwise.
+        """
         if rows is None:
             rows = self.spark.read.parquet(f"{self.root}/data/{version}").count()
         seq = len(self.commits())

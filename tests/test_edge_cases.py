@@ -71,8 +71,8 @@ def test_status_bucket_and_points(spark):
 
 
 def test_previous_increment(spark):
-    df = spark.createDataFrame([("PI05",), ("PI01",), ("PI00",), ("PI101",)], "p string")
-    assert [r[0] for r in df.select(previous_increment(F.col("p"))).collect()] == ["PI04", "PI00", "PI-1", "PI10"]
+    df = spark.createDataFrame([("PI05",), ("PI01",), ("PI00",), ("PI101",), ("PI1000",)], "p string")
+    assert [r[0] for r in df.select(previous_increment(F.col("p"))).collect()] == ["PI04", "PI00", "PI-1", "PI100", "PI999"]
 
 
 def test_bad_periods_give_no_days(spark):

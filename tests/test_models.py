@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from sprintlake.jobs import analytics
 from sprintlake.jobs.core import Sources
 from sprintlake.plans.dimensions import dim_ticket_latest
-from sprintlake.plans.models import SPLIT_AT, point_targets
-from sprintlake.plans.typed import history_versions
+from sprintlake.plans.models import SPLIT_AT, ticket_features
 from tests.conftest import data_dir
 
 
@@ -30,7 +29,9 @@ def test_delay_risk_auc(spark, folder):
 def test_story_points_beat_median(spark, folder):
     path = data_dir(folder)
     est = analytics.story_point_estimator(spark, path)
-    targets = point_targets(history_versions(Sources(spark, path).history()))
+    src = Sources(spark, path)
+    targets = ticket_features(src.history(), src.table("developer_roster")).where("points > 0").select(
+        F.col("TCK_ID").alias("issue_key"), "created_ts", F.col("points").alias("target"))
     split = F.lit(SPLIT_AT).cast("timestamp_ntz")
     train = [r[0] for r in targets.where(F.col("created_ts") < split).select("target").collect()]
     test = {r["issue_key"]: r["target"] for r in targets.where(F.col("created_ts") >= split).collect()}
@@ -41,3 +42,21 @@ def test_story_points_beat_median(spark, folder):
     mae = sum(abs(got[k] - v) for k, v in test.items()) / len(test)
     base = sum(abs(med - v) for v in test.values()) / len(test)
     assert mae <= 0.95 * base, (mae, base)
+
+
+def test_every_ticket_with_a_creation_time_has_features(spark):
+    """Made-up tickets: one without any readable update time, one without points, one without creation time."""
+    rows = [
+        ("K-1", "n/a", "2025-02-01 08:00:00", "5", "Bug"), ("K-1", None, "2025-02-03 08:00:00", "8", "Task"),
+        ("K-2", "2025-02-02 10:00:00", "2025-02-02 09:00:00", None, "Bug"),
+        ("K-2", "later", "2025-02-02 09:00:00", "3", "Task"), ("K-3", "2025-02-02 10:00:00", "?", "1", "Bug"),
+        ("K-4", "2025-02-02 10:00:00", "2025-02-02 09:00:00", "400", "Bug"),
+    ]
+    history = spark.createDataFrame(
+        [(*r, "Done", "title", "High", None, None) for r in rows],
+        "issue_key string, updated string, created string, story_points string, issue_type string, status string, "
+        "summary string, priority string, parent_key string, assignee_account_id string",
+    )
+    roster = spark.createDataFrame([], "JIRA_ID string, SPOKE_NAME string")
+    got = {r["TCK_ID"]: (r["points"], r["points_level"]) for r in ticket_features(history, roster).collect()}
+    assert got == {"K-1": (8.0, "8"), "K-2": (None, "Undefined"), "K-4": (400.0, "21")}

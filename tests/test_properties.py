@@ -6,7 +6,7 @@ import pytest
 from sprintlake.jobs import core
 from sprintlake.jobs.core import Sources
 from sprintlake.plans.history import load_history
-from sprintlake.sources.tables import VersionedTable, fresh_path
+from sprintlake.sources.tables import fresh_path
 from tests.conftest import data_dir
 
 
@@ -52,14 +52,12 @@ def test_results_do_not_depend_on_partition_count(spark):
 def test_reloading_the_same_exports_changes_nothing(spark):
     exports = Sources(spark, data_dir("sf0.001")).exports()
     root = fresh_path(spark, "test", "history")
-    load_history(spark, exports, root, exports_per_commit=None)
-    first = VersionedTable(spark, root)
-    version = first.current_version()
-    rows = _multiset(first.read())
-    assert load_history(spark, exports, root, exports_per_commit=None) == []
-    again = VersionedTable(spark, root)
-    assert again.current_version() == version
-    assert _multiset(again.read()) == rows
+    first = load_history(spark, exports, root, exports_per_commit=None)
+    version = first.table.current_version()
+    rows = _multiset(first.read("history"))
+    again = load_history(spark, exports, root, exports_per_commit=None)
+    assert again.table.current_version() == version
+    assert _multiset(again.read("history")) == rows
 
 
 def _plan(df):

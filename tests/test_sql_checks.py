@@ -54,8 +54,6 @@ CASES = [
     (analytics.epic_progress, analytics.EPIC_PROGRESS_SQL),
     (analytics.ticket_parent_flags, analytics.TICKET_PARENT_FLAGS_SQL),
     (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
-    (core.fct_dev_effort_as_written, core.FCT_DEV_EFFORT_AS_WRITTEN_SQL),
-    (core.obt_dev_performance_as_written, core.OBT_DEV_PERFORMANCE_AS_WRITTEN_SQL),
     (core.unattributed_updates, core.UNATTRIBUTED_UPDATES_SQL),
     (analytics.sprint_scope_change, analytics.SPRINT_SCOPE_CHANGE_SQL),
     (analytics.ticket_root_ancestor, analytics.TICKET_ROOT_ANCESTOR_SQL),
