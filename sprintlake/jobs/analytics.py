@@ -327,7 +327,7 @@ def story_point_estimator(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_duplicate_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of tickets whose latest titles are highly similar but not identical."""
+    """Clusters of tickets whose latest titles are highly similar but not identical."""
     return A.near_duplicate_titles(G.gold_dim_ticket(Sources(spark, source_dir).typed()))
 
 

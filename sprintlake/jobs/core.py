@@ -13,7 +13,7 @@ from sprintlake.config import DEFAULTS, Settings
 from sprintlake.jobs import sql as Q
 from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
-from sprintlake.plans.history import TYPED_SOURCE_COLUMNS, history_from_exports, load_history
+from sprintlake.plans.history import EFFORT_SOURCE_COLUMNS, TYPED_SOURCE_COLUMNS, history_from_exports, load_history
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
 from sprintlake.sources.tables import materialize, publish_view, read_source, replace_table, warehouse_path
 
@@ -63,6 +63,12 @@ class Sources:
             return self._layers["history"]
         return history_from_exports(self.exports(), ["issue_key", "updated", *TYPED_SOURCE_COLUMNS])
 
+    def effort_rows(self, s: Settings = DEFAULTS) -> DataFrame:
+        """Typed rows with just the columns that the effort fact reads."""
+        if self.stage:
+            return self.typed(s)
+        return typed_rows_of(history_from_exports(self.exports(), EFFORT_SOURCE_COLUMNS), s)
+
     def typed(self, s: Settings = DEFAULTS) -> DataFrame:
         if s is not DEFAULTS:
             return typed_rows_of(self.typed_history(), s)
@@ -79,7 +85,7 @@ class Sources:
         return D.dim_developer(self.table("developer_roster"), s)
 
     def fact(self, s: Settings = DEFAULTS) -> DataFrame:
-        return E.fct_dev_effort(self.typed(s), self.calendar(s=s), s)
+        return E.fct_dev_effort(self.effort_rows(s), self.calendar(s=s), s)
 
     def wide(self, s: Settings = DEFAULTS) -> DataFrame:
         typed = self.typed(s)
@@ -137,7 +143,7 @@ def dim_sprint_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def reporting_sprint(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each typed row, the sprint its update is credited to, or 'Undefined'."""
     src = Sources(spark, source_dir)
-    return E.reporting_sprint(src.typed(), src.calendar())
+    return E.reporting_sprint(src.effort_rows(), src.calendar())
 
 
 def fct_dev_effort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +192,7 @@ def obt_dev_performance_as_written(spark: SparkSession, source_dir: str) -> Data
 def unattributed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows listing a calendar sprint whose update was not credited to it, per sprint and reason."""
     src = Sources(spark, source_dir)
-    return E.unattributed_updates(src.typed(), src.calendar())
+    return E.unattributed_updates(src.effort_rows(), src.calendar())
 
 
 UNATTRIBUTED_UPDATES_SQL = Q.with_ctes(Q.TYPED, Q.calendar()) + """,

@@ -123,10 +123,10 @@ WITH target AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT e.*, CAST(e.export_date AS TIMESTAMP) AS Extracted_At,
            row_number() OVER (PARTITION BY issue_key, updated ORDER BY export_date DESC, status DESC NULLS LAST,
-             summary DESC NULLS LAST, sprint DESC NULLS LAST, story_points DESC NULLS LAST,
+             sprint DESC NULLS LAST, story_points DESC NULLS LAST,
              parent_key DESC NULLS LAST, assignee_account_id DESC NULLS LAST, assignee DESC NULLS LAST,
              issue_type DESC NULLS LAST, issue_start_date DESC NULLS LAST, issue_end_date DESC NULLS LAST,
-             created DESC NULLS LAST, issue_id DESC NULLS LAST, priority DESC NULLS LAST,
+             summary DESC NULLS LAST, created DESC NULLS LAST, issue_id DESC NULLS LAST, priority DESC NULLS LAST,
              labels DESC NULLS LAST) AS rn
     FROM ticket_export e WHERE export_date <= DATE '2024-06-24') WHERE rn = 1),
 source AS (

@@ -29,7 +29,7 @@ def effort_by_developer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_by_iteration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets and points by status bucket within each listed sprint."""
-    return R.status_by_iteration(G.gold_fct_dev_effort(Sources(spark, source_dir).typed()))
+    return R.status_by_iteration(G.gold_fct_dev_effort(Sources(spark, source_dir).effort_rows()))
 
 
 def weekly_product_status(spark: SparkSession, source_dir: str) -> DataFrame:

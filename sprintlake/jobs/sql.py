@@ -12,11 +12,10 @@ hist AS (
     SELECT e.*, CAST(e.export_date AS TIMESTAMP) AS Extracted_At,
            row_number() OVER (
              PARTITION BY e.issue_key, e.updated
-             ORDER BY e.export_date DESC, e.status DESC NULLS LAST, e.summary DESC NULLS LAST,
-                      e.sprint DESC NULLS LAST, e.story_points DESC NULLS LAST, e.parent_key DESC NULLS LAST,
+             ORDER BY e.export_date DESC, e.status DESC NULLS LAST, e.sprint DESC NULLS LAST, e.story_points DESC NULLS LAST, e.parent_key DESC NULLS LAST,
                       e.assignee_account_id DESC NULLS LAST, e.assignee DESC NULLS LAST,
                       e.issue_type DESC NULLS LAST, e.issue_start_date DESC NULLS LAST,
-                      e.issue_end_date DESC NULLS LAST, e.created DESC NULLS LAST, e.issue_id DESC NULLS LAST,
+                      e.issue_end_date DESC NULLS LAST, e.summary DESC NULLS LAST, e.created DESC NULLS LAST, e.issue_id DESC NULLS LAST,
                       e.priority DESC NULLS LAST, e.labels DESC NULLS LAST) AS rn
     FROM ticket_export e) WHERE rn = 1)"""
 

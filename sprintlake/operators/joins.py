@@ -1,57 +1,10 @@
-"""Join helpers: checked broadcasts and interval expansion without nested loops."""
+"""Interval joins without nested loops."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintlake.config import DEFAULTS
-
-
-class BroadcastTooLarge(RuntimeError):
-    pass
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
-    """Broadcast `df` only after counting it below `max_rows`; otherwise leave it to a shuffle join.
-
-    Use it for sides whose size is bounded by the domain (a sprint calendar, a
-    product catalog), never for sides that grow with the ticket data; for those,
-    adaptive execution measures the shuffled side at run time and converts the
-    join only when it is actually small.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-_counted: dict[int, tuple] = {}
-
-
-def bounded_broadcast(df: DataFrame, source: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
-    """Broadcast `df`, a projection, filter, distinct or grouping of `source`, when `source` is small.
-
-    Such a `df` never has more rows than `source`, so one count of `source`
-    bounds every table derived from it; the count is kept for the life of the
-    `source` object, so a job counts its calendar once however many lookups it
-    derives from it.
-    """
-    key = id(source)
-    hit = _counted.get(key)
-    if hit is None or hit[0] is not source:
-        if len(_counted) >= 64:
-            _counted.clear()
-        hit = (source, source.count())
-        _counted[key] = hit
-    return F.broadcast(df) if hit[1] <= max_rows else df
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
 
 def expand_days(df: DataFrame, lo: str, hi: str, name: str) -> DataFrame:
     """One row per day of the closed interval [lo, hi]; rows with a NULL or reversed bound give none.

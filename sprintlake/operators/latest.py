@@ -1,10 +1,10 @@
 """Pick one row per key by an ordering, as an aggregate rather than a window.
 
-`max(struct(order..., rest...))` is a hash aggregate with map-side partial
-aggregation: each task reduces its own rows of a key before the shuffle, so a
+`max(struct(order..., rest...))` aggregates on the map side first: each task reduces its own rows of a key before the shuffle, so a
 key that holds a third of all rows costs one partial row per task instead of
-one giant window partition in a single task. Putting every remaining column
-after the ordering makes the pick total, hence deterministic.
+one giant window partition in a single task. Putting the other kept columns after
+the ordering makes the result deterministic; columns that nobody keeps are neither
+read nor shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg, keep: S
     keys = list(keys)
     order = list(order)
     keep = list(keep) if keep is not None else [c for c in df.columns if c not in keys]
-    tail = [c for c in df.columns if c not in keys and c not in order]
+    tail = [c for c in df.columns if c in keep and c not in keys and c not in order]
     fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
     fields += [F.col(c).alias(f"t{i}") for i, c in enumerate(tail)]
     picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_pick"))
@@ -29,7 +29,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg, keep: S
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per `keys`: the one with the greatest `order` tuple, then greatest remaining columns.
+    """One row per `keys`: the one with the greatest `order` tuple, then greatest other kept columns.
 
     Order columns compare with NULL lowest, as in an ascending sort with NULLs first.
     """
@@ -37,5 +37,5 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Se
 
 
 def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per `keys`: the one with the least `order` tuple, then least remaining columns."""
+    """One row per `keys`: the one with the least `order` tuple, then least other kept columns."""
     return _pick(df, keys, order, F.min, keep)

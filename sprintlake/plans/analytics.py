@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import ntz, padded, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
-from sprintlake.operators.joins import bounded_broadcast, checked_broadcast
+from sprintlake.operators.components import connected_components
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.sequence import ordered_neighbors
 from sprintlake.plans.dimensions import sprint_bounds
+from sprintlake.sources.tables import materialize
 
 VERSION_ORDER = ["UPD_DT", "status", "summary", "updated"]
 
@@ -130,7 +131,7 @@ def sprint_burndown(versions: DataFrame, calendar: DataFrame, s: Settings = DEFA
     listed = v.select("*", F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"))
     sprints = calendar.select("PI_ID", "STR_DT", "END_DT").distinct()
     labelled = sprints.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_p"), "PI_ID", "STR_DT", "END_DT")
-    joined = listed.join(bounded_broadcast(labelled.where(F.col("_p").isNotNull()), calendar, s.broadcast_row_limit), "_p")
+    joined = listed.join(F.broadcast(labelled.where(F.col("_p").isNotNull())), "_p")
     spans = joined.select(
         "PI_ID", "STR_DT", "END_DT", "status", "STR_PNT",
         F.greatest("first_day", "STR_DT").alias("a"),
@@ -178,7 +179,7 @@ def export_diff(exports: DataFrame) -> DataFrame:
     dates = exports.select("export_date").distinct()
     # One row per export: ordering this small table in one window is cheap.
     nxt = dates.select("export_date", F.lead("export_date").over(Window.orderBy("export_date")).alias("next_export"))
-    prev = fp.join(checked_broadcast(nxt), "export_date").where(F.col("next_export").isNotNull()).select(
+    prev = fp.join(nxt, "export_date").where(F.col("next_export").isNotNull()).select(
         F.col("next_export").alias("export_date"), "issue_key",
         F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("n").alias("pn"),
     )
@@ -311,49 +312,34 @@ def approx_lead_time_quantiles(versions: DataFrame, accuracy: int = 10000, s: Se
     )
 
 
-def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8, bands: int = 10, rows: int = 5,
+def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8, bands: int = 20, rows: int = 4,
                           s: Settings = DEFAULTS) -> DataFrame:
-    """Pairs of distinct latest titles whose word-set Jaccard similarity is at least `min_similarity`.
-
-    Tickets first collapse to distinct normalised titles (identical titles are
-    the duplicate-summary report's concern), so a title shared by many tickets is
-    one candidate, not many. Banded MinHash proposes candidates: `bands` band
-    keys, each hashing `rows` min-hashes of the title's word set, so only titles
-    agreeing on a whole band meet (a pair of similarity 0.8 meets with
-    probability about 0.98 by default, one of 0.4 with about 0.1); every
-    candidate is then checked with the exact Jaccard similarity. Min-hashes are
-    built-in expressions over the word array, evaluated in the JVM.
+    """One row per latest title that has near-duplicates: (cluster, key, title, tickets).
+
+    Titles are linked when the Jaccard similarity of their word sets is at least `min_similarity`, and
+    links make clusters, named by the smallest ticket key in them. Identical titles count as one title with
+    several tickets. Banded MinHash proposes links: titles that agree on a whole band of min-hashes are each
+    checked exactly against the band's first title, so a family of n titles costs n checks per band and
+    gives n rows, not all its pairs. Two titles at a similarity of 0.8 agree in none of the bands with a
+    probability of 0.00003.
     """
     titled = gold_tickets.where(F.col("TCK_NM") != s.undefined).select("TCK_ID", normalized_title("TCK_NM").alias("title"))
+    words = F.array_distinct(F.array_remove(F.split("title", r"[^\p{L}\p{N}]+"), ""))
     titles = titled.groupBy("title").agg(F.min("TCK_ID").alias("key"), F.count(F.lit(1)).alias("tickets"))
-    words = titles.withColumn(
-        "words", F.array_distinct(F.array_compact(F.split("title", r"[^\p{L}\p{N}]+")))
-    ).where(F.size(F.array_remove("words", "")) > 0).withColumn("words", F.array_remove("words", ""))
-    mins = [
-        F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.concat(w, F.lit(f"#{i}"))))).alias(f"h{i}")
-        for i in range(bands * rows)
+    signed = materialize(titles.withColumn("words", words).where(F.size("words") > 0), "titles")
+    hashed = [
+        F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(bands * rows)
     ]
-    signed = words.select("title", "key", "tickets", "words", *mins)
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
-        for b in range(bands)
-    ])
-    banded = signed.select("title", F.explode(band_keys).alias("bk")).select("title", "bk.band", "bk.bucket")
-    left = banded.select(F.col("title").alias("title_a"), "band", "bucket")
-    right = banded.select(F.col("title").alias("title_b"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("title_a") < F.col("title_b")).select(
-        "title_a", "title_b"
-    ).distinct()
-    info = signed.select("title", "key", "tickets", "words")
-    ia = info.select(*[F.col(c).alias(f"{c}_a") for c in info.columns])
-    ib = info.select(*[F.col(c).alias(f"{c}_b") for c in info.columns])
-    scored = candidates.join(ia, "title_a").join(ib, "title_b").withColumn(
-        "similarity",
-        F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b")),
-    )
-    return scored.where(F.col("similarity") >= min_similarity).select(
-        "key_a", "key_b", "title_a", "title_b", "tickets_a", "tickets_b", "similarity"
-    )
+    keys = F.array(*(F.xxhash64(F.lit(b), *hashed[b * rows : (b + 1) * rows]) for b in range(bands)))
+    banded = signed.select("key", F.explode(keys).alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("key").alias("first"))
+    proposed = banded.join(firsts, "band").where("key <> first").select("key", "first").distinct()
+    sides = signed.select("key", F.col("words").alias("a")), signed.select(F.col("key").alias("first"), F.col("words").alias("b"))
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    links = proposed.join(sides[0], "key").join(sides[1], "first").where(similarity >= min_similarity)
+    clusters = connected_components(links.select(F.col("key").alias("a"), F.col("first").alias("b")))
+    named = clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster"))
+    return signed.join(named, "key").select("cluster", "key", "title", "tickets")
 
 
 def sprint_scope_change(versions: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
@@ -373,7 +359,7 @@ def sprint_scope_change(versions: DataFrame, calendar: DataFrame, s: Settings =
         (F.date_add("e", 1).cast("timestamp_ntz") + F.make_dt_interval(
             F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second))).alias("_close"),
     )
-    b = bounded_broadcast(bounds, calendar, s.broadcast_row_limit)
+    b = F.broadcast(bounds)
     v = versions.select(
         "issue_key", "UPD_DT", "status", "summary", "updated",
         F.explode(F.array_distinct(F.split(F.coalesce("sprint", F.lit("")), ";", -1))).alias("_p"),

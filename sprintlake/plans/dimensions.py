@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import is_weekday, previous_increment
-from sprintlake.operators.joins import bounded_broadcast, expand_days
+from sprintlake.operators.joins import expand_days
 
 TICKET_ATTRS = ["TCK_ID", "PRN_ID", "TCK_NM", "TCK_STS", "STR_DT", "END_DT"]
 
@@ -19,15 +19,13 @@ def dim_ticket(rows: DataFrame, count: str = "rows") -> DataFrame:
 
     `count="rows"` flags a ticket with more than one typed row (two versions in
     one sprint count twice); `count="sprints"` needs more than one distinct
-    sprint. Rows are first reduced to distinct combinations with their counts
-    (map-side combined), and only those combinations are summed per ticket.
+    sprint. Both sides of the join are reduced on the map side first, and a
+    ticket with very many combinations can be split between tasks.
     """
-    combos = rows.groupBy(*TICKET_ATTRS).agg(F.count(F.lit(1)).alias("n"))
-    if count == "sprints":
-        sprints = rows.groupBy("TCK_ID").agg(F.countDistinct("PI_ID").alias("_k"))
-        return combos.join(sprints, "TCK_ID").select(*TICKET_ATTRS, (F.col("_k") > 1).alias("DLAY_FLG"))
-    per_ticket = F.sum("n").over(Window.partitionBy("TCK_ID"))
-    return combos.select(*TICKET_ATTRS, (per_ticket > 1).alias("DLAY_FLG"))
+    combos = rows.select(*TICKET_ATTRS).distinct()
+    counted = F.countDistinct("PI_ID") if count == "sprints" else F.count(F.lit(1))
+    delayed = rows.groupBy("TCK_ID").agg((counted > 1).alias("DLAY_FLG"))
+    return combos.join(delayed, "TCK_ID").select(*TICKET_ATTRS, "DLAY_FLG")
 
 
 def dim_ticket_latest(rows: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def dim_capacity(roster: DataFrame, calendar: DataFrame, leave: DataFrame, s: Se
         F.least(F.coalesce(F.col("PJC_END_DT"), hi), hi).alias("b"),
     )
     covered = expand_days(clipped, "a", "b", "WORK_DT").select("DEV_ID", "WORK_DT").distinct()
-    on_days = covered.join(bounded_broadcast(days, calendar, s.broadcast_row_limit), "WORK_DT")
+    on_days = covered.join(F.broadcast(days), "WORK_DT")
     names = lines.groupBy("DEV_ID").agg(F.min("ENG_NM").alias("DEV_NM"))
     off = (
         leave.where(F.col("DEV_ID").isNotNull() & F.col("LEAVE_DT").isNotNull())

@@ -3,8 +3,9 @@
 An update counts toward the sprint listed on its row when the row's label is
 the project prefix plus a calendar sprint and the update time lies in
 [(start + 1 day) 00:00:00, (end + 1 day) cutoff], both ends included. The
-sprint bounds are one row per sprint (bounded by the calendar, size-checked and
-broadcast), so attribution is a map-side join with no shuffle of ticket rows.
+sprint bounds are one row per sprint and broadcast: lookups derived from the
+calendar never hold more rows than it has days. So attribution is a map-side join
+with no shuffle of ticket rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import date_at_time, status_bucket
-from sprintlake.operators.joins import bounded_broadcast
 from sprintlake.plans.dimensions import sprint_bounds
 
 FACT_COLUMNS = ["DEV_ID", "TCK_ID", "PRN_ID", "PI_ID", "PI_RP_ID", "UPD_DT", "CMP_DT", "STR_PNT", "PRN_FLG"]
@@ -34,13 +34,13 @@ def credit_windows(calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def checked_credit_windows(calendar: DataFrame, s: Settings = DEFAULTS, close_gap: bool = False) -> DataFrame:
-    """Credit windows, size-checked and marked for broadcast; build once and reuse across batches."""
+def broadcast_credit_windows(calendar: DataFrame, s: Settings = DEFAULTS, close_gap: bool = False) -> DataFrame:
+    """Credit windows marked for broadcast; build once and reuse across batches."""
     w = credit_windows(calendar, s)
     if close_gap:
         w = w.withColumn("_lo", F.col("_lo") - F.expr("INTERVAL 1 DAY") + F.make_dt_interval(
             F.lit(0), F.lit(s.cutoff_hour), F.lit(s.cutoff_minute), F.lit(s.cutoff_second)))
-    return bounded_broadcast(w, calendar, s.broadcast_row_limit)
+    return F.broadcast(w)
 
 
 def with_reporting_sprint(rows: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
@@ -49,9 +49,9 @@ def with_reporting_sprint(rows: DataFrame, calendar: DataFrame, s: Settings = DE
 
     `close_gap` also credits updates after the cutoff on a sprint's first day,
     which otherwise count toward no sprint. `windows` takes prebuilt
-    `checked_credit_windows` (same `close_gap`) to skip rebuilding them.
+    `broadcast_credit_windows` (same `close_gap`) to skip rebuilding them.
     """
-    w = windows if windows is not None else checked_credit_windows(calendar, s, close_gap)
+    w = windows if windows is not None else broadcast_credit_windows(calendar, s, close_gap)
     joined = rows.join(w, rows["PI_ID"] == w["_label"], "left")
     if close_gap:
         hit = (F.col("UPD_DT") > F.col("_lo")) & (F.col("UPD_DT") <= F.col("_hi"))
@@ -126,7 +126,7 @@ def obt_dev_performance(fact: DataFrame, developers: DataFrame, calendar: DataFr
         ~F.col("_sts").isin(*s.excluded_statuses)
     )
     d = developers.distinct().select("DEV_ID", F.col("ENG_NM").alias("DEV_NM"), "SPK_NM", "ROLE")
-    c = bounded_broadcast(sprint_lookup(calendar, s), calendar, s.broadcast_row_limit)
+    c = F.broadcast(sprint_lookup(calendar, s))
     wide = f.join(t, "TCK_ID").join(d, "DEV_ID").join(c, f["PI_RP_ID"] == c["_rp"])
     return wide.select(
         "TCK_ID", "PRN_ID", "PI_RP_ID", "UPD_DT", "CMP_DT", "STR_PNT", "PRN_FLG",
@@ -182,11 +182,9 @@ def obt_dev_performance_as_written(fact_as_written: DataFrame, developers: DataF
     tickets = ticket_dim.where(~F.col("TCK_STS").isin(*s.excluded_statuses)).groupBy(
         "TCK_ID", F.col("TCK_STS").alias("_sts")
     ).agg(F.count(F.lit(1)).alias("_tn"))
-    lookup = bounded_broadcast(
+    lookup = F.broadcast(
         calendar.select(F.concat(F.lit(s.sprint_prefix), F.col("PI_ID")).alias("_rp"), "PI_NUM", "ITR_ID",
-                        "ACT_FLG").distinct(),
-        calendar,
-        s.broadcast_row_limit,
+                        "ACT_FLG").distinct()
     )
     wide = f.join(tickets, "TCK_ID").join(devs, "DEV_ID").join(lookup, f["PI_RP_ID"] == lookup["_rp"], "left")
     u = F.lit(s.undefined)
@@ -216,7 +214,7 @@ def unattributed_updates(rows: DataFrame, calendar: DataFrame, s: Settings = DEF
         date_at_time(F.date_add("e", 1), s.cutoff_hour, s.cutoff_minute, s.cutoff_second).alias("_hi"),
     )
     r = rows.select("TCK_ID", F.col("PI_ID").alias("_label"), "UPD_DT")
-    joined = r.join(bounded_broadcast(b, calendar, s.broadcast_row_limit), "_label")
+    joined = r.join(F.broadcast(b), "_label")
     upd = F.col("UPD_DT")
     reason = (
         F.when(upd == F.lit(s.sentinel_ts.isoformat(sep=" ")).cast("timestamp_ntz"), "no_update_time")

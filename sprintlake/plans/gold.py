@@ -24,7 +24,7 @@ NOT_NULL = {
 
 def gold_fct_dev_effort(rows: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Latest typed row of each (ticket, listed sprint), with its completion time."""
-    latest = latest_by(rows, ["TCK_ID", "PI_ID"], GOLD_ORDER)
+    latest = latest_by(rows, ["TCK_ID", "PI_ID"], GOLD_ORDER, keep=GOLD_ORDER)
     return latest.select(
         "DEV_ID", "TCK_ID", "TCK_STS", "PI_ID", "UPD_DT",
         F.when(F.col("TCK_STS") == s.done_status, F.col("UPD_DT")).alias("CMP_DT"),

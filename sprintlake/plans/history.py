@@ -30,12 +30,13 @@ LOG = logging.getLogger("sprintlake")
 
 PAIR = ["issue_key", "updated"]
 
-# Tie-break order among rows of one pair inside the latest export: the columns
-# the typed layer reads come first, so a history restricted to them picks the
-# same values as the full one and the scan can skip the other columns.
+# Tie-break order among rows of one pair inside the latest export. A history
+# restricted to a prefix of it picks the same values as the full one, so the fact
+# reads only its own columns, and the long titles come last but for the columns
+# that no layer types.
+EFFORT_SOURCE_COLUMNS = ["status", "sprint", "story_points", "parent_key", "assignee_account_id"]
 TYPED_SOURCE_COLUMNS = [
-    "status", "summary", "sprint", "story_points", "parent_key", "assignee_account_id", "assignee",
-    "issue_type", "issue_start_date", "issue_end_date",
+    *EFFORT_SOURCE_COLUMNS, "assignee", "issue_type", "issue_start_date", "issue_end_date", "summary",
 ]
 OTHER_COLUMNS = ["created", "issue_id", "priority", "labels"]
 

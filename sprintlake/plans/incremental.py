@@ -133,7 +133,7 @@ def apply_pending(store: LayerStore, exports: DataFrame, calendar: DataFrame, s:
     done = store.table.committed_exports()
     prepared = prepare_exports(exports)
     pending = [d for d in export_dates(exports) if d not in done]
-    windows = E.checked_credit_windows(calendar, s) if pending else None
+    windows = E.broadcast_credit_windows(calendar, s) if pending else None
     for d in pending:
         apply_exports(store, prepared.where(F.col("export_date") == F.lit(d)), [d], calendar, s, windows)
     return pending

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import is_weekday, ntz, week_start
-from sprintlake.operators.joins import bounded_broadcast
 from sprintlake.operators.latest import latest_by
 from sprintlake.plans.gold import GOLD_ORDER
 
@@ -98,14 +97,14 @@ def developer_leave_days(leave: DataFrame, calendar: DataFrame, s: Settings = DE
         .select("DEV_ID", F.col("LEAVE_DT").alias("CAL_DT"))
         .distinct()
     )
-    cal = bounded_broadcast(sprint_days(calendar), calendar, s.broadcast_row_limit)
+    cal = F.broadcast(sprint_days(calendar))
     return days.join(cal, "CAL_DT").groupBy("DEV_ID", "PI_ID").agg(F.count(F.lit(1)).alias("leave_days"))
 
 
 def capacity_vs_effort(capacity: DataFrame, calendar: DataFrame, fact: DataFrame,
                        s: Settings = DEFAULTS) -> DataFrame:
     """Working and leave days against completed points, per developer and calendar sprint."""
-    cal = bounded_broadcast(sprint_days(calendar), calendar, s.broadcast_row_limit)
+    cal = F.broadcast(sprint_days(calendar))
     days = capacity.join(cal, capacity["WORK_DT"] == cal["CAL_DT"]).groupBy("DEV_ID", "PI_ID").agg(
         F.count(F.lit(1)).alias("work_days"),
         F.count(F.when(F.col("ON_LEAVE_FLG"), 1)).alias("leave_days"),

@@ -21,22 +21,24 @@ TYPED_COLUMNS = [
 
 
 def typed_versions(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """One typed row per history row with a key, sprint list still unsplit (column SPRINTS)."""
-    u = F.lit(s.undefined)
-    c = F.col
-    return history.where(c("issue_key").isNotNull()).select(
-        c("issue_key").alias("TCK_ID"),
-        F.coalesce(c("parent_key"), u).alias("PRN_ID"),
-        F.coalesce(c("assignee_account_id"), u).alias("DEV_ID"),
-        F.coalesce(c("sprint"), u).alias("SPRINTS"),
-        F.coalesce(c("assignee"), u).alias("ASN_NM"),
-        F.coalesce(c("summary"), u).alias("TCK_NM"),
-        F.coalesce(c("issue_type"), u).alias("TCK_TP"),
-        F.coalesce(c("status"), u).alias("TCK_STS"),
-        F.coalesce(parse_points(c("story_points")), F.lit(0.0)).alias("STR_PNT"),
-        F.coalesce(parse_date(c("issue_start_date")), sentinel_date(s)).alias("STR_DT"),
-        timestamp_or_sentinel(c("issue_end_date"), s).alias("END_DT"),
-        timestamp_or_sentinel(c("updated"), s).alias("UPD_DT"),
+    """One typed row per history row with a key, sprint list still unsplit (column SPRINTS).
+
+    A history restricted to some columns gives the typed columns that stem from them.
+    """
+    texts = {
+        "parent_key": "PRN_ID", "assignee_account_id": "DEV_ID", "sprint": "SPRINTS", "assignee": "ASN_NM",
+        "summary": "TCK_NM", "issue_type": "TCK_TP", "status": "TCK_STS",
+    }
+    typed = {
+        "story_points": F.coalesce(parse_points("story_points"), F.lit(0.0)).alias("STR_PNT"),
+        "issue_start_date": F.coalesce(parse_date("issue_start_date"), sentinel_date(s)).alias("STR_DT"),
+        "issue_end_date": timestamp_or_sentinel("issue_end_date", s).alias("END_DT"),
+    }
+    return history.where(F.col("issue_key").isNotNull()).select(
+        F.col("issue_key").alias("TCK_ID"),
+        *(F.coalesce(c, F.lit(s.undefined)).alias(name) for c, name in texts.items() if c in history.columns),
+        *(column for c, column in typed.items() if c in history.columns),
+        timestamp_or_sentinel("updated", s).alias("UPD_DT"),
     )
 
 
@@ -46,11 +48,8 @@ def ticket_sprint_rows(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     Tokens are not trimmed; empty tokens (a trailing ';') and repeats are kept.
     """
     v = typed_versions(history, s)
-    return v.select(
-        "TCK_ID", "PRN_ID", "DEV_ID",
-        F.explode(F.split(F.col("SPRINTS"), ";", -1)).alias("PI_ID"),
-        "ASN_NM", "TCK_NM", "TCK_TP", "TCK_STS", "STR_PNT", "STR_DT", "END_DT", "UPD_DT",
-    )
+    listed = v.withColumn("PI_ID", F.explode(F.split(F.col("SPRINTS"), ";", -1)))
+    return listed.select(*(c for c in TYPED_COLUMNS if c in listed.columns))
 
 
 def history_versions(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

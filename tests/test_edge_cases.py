@@ -10,7 +10,7 @@ from sprintlake.functions.text import HeaderCollisionError, clean_header, cleane
 from sprintlake.operators.merge import AmbiguousMergeError, at_or_after_mark, filtered_max, merge_upsert
 from sprintlake.plans import dimensions as D
 from sprintlake.plans.incremental import calendar_reload_days
-from sprintlake.plans.quality import require_every_export
+from sprintlake.plans.quality import require_exports
 from sprintlake.plans.typed import ticket_sprint_rows
 from sprintlake.sources.tables import EmptyExtractError, require_rows
 
@@ -31,8 +31,11 @@ def test_empty_extract_is_rejected(spark):
     with pytest.raises(EmptyExtractError):
         require_rows(empty, "export")
     gap = spark.createDataFrame([(d(2025, 1, 6), "K"), (d(2025, 1, 20), "K")], "export_date date, issue_key string")
+    require_exports(gap)  # a skipped week may be a holiday
     with pytest.raises(EmptyExtractError):
-        require_every_export(gap)
+        require_exports(gap, expected=[d(2025, 1, 6), d(2025, 1, 13)])
+    with pytest.raises(EmptyExtractError):
+        require_exports(gap.limit(0))
 
 
 def _history(spark, rows):

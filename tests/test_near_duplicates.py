@@ -1,35 +1,35 @@
-"""Near-duplicate titles against exact pairwise Jaccard similarity on a small sample."""
-
-import re
+"""Clusters of near-duplicate titles. Titles are made up for the tests."""
 
+from sprintlake.operators.components import connected_components
 from sprintlake.plans.analytics import near_duplicate_titles
 
 
-def words(t):
-    return {w for w in re.split(r"[^\w]+|_", t) if w}
-
-
-def test_near_duplicates_match_exact_pairs(spark):
-    # Titles made up for the test: a few near-identical families plus unrelated ones.
-    titles = [
-        "Migrate user avatar on first run", "Migrate user avatar on first run (ref 12)",
-        "Migrate user avatar on first run (ref 13)", "migrate  USER avatar on first run",
-        "Cache date picker on Android", "Cache date picker on Android v2", "Expose login form",
-        "Expose login form \U0001F680", "Fix rate limiter for large accounts", "Fix rate limiter for large accounts!",
-        "Refactor error banner for admins", "Something entirely different here", "Undefined",
-    ]
-    rows = [(f"K-{i}", t) for i, t in enumerate(titles)] + [("K-99", "Cache date picker on Android")]
-    df = spark.createDataFrame(rows, "TCK_ID string, TCK_NM string")
-    got = {(r["title_a"], r["title_b"]): r["similarity"] for r in near_duplicate_titles(df, 0.8).collect()}
-    norm = sorted({" ".join(t.lower().split()) for t in titles if t != "Undefined"})
-    want = {}
-    for i, a in enumerate(norm):
-        for b in norm[i + 1:]:
-            ga, gb = words(a), words(b)
-            sim = len(ga & gb) / len(ga | gb)
-            if sim >= 0.8:
-                want[(a, b)] = sim
-    assert set(got) <= set(want)
-    assert len(got) >= 0.9 * len(want)
-    for k, v in got.items():
-        assert abs(v - want[k]) < 1e-9
+def clusters(spark, titles):
+    rows = [(f"K-{i:05}", t) for i, t in enumerate(titles)]
+    found = {}
+    for r in near_duplicate_titles(spark.createDataFrame(rows, "TCK_ID string, TCK_NM string")).collect():
+        found.setdefault(r["cluster"], {})[r["title"]] = r["tickets"]
+    return found
+
+
+def test_similar_titles_share_a_cluster(spark):
+    assert clusters(spark, [
+        "Migrate the user avatar on first run", "migrate  the USER avatar on first run", "Expose login form",
+        "Migrate the user avatar on first run again", "Expose login form \U0001F680", "Something entirely different",
+        "Migrate the old user avatar on first run again", "Undefined", "!!!", "Fix rate limiter for large accounts",
+    ]) == {"K-00000": {
+        "migrate the user avatar on first run": 2, "migrate the user avatar on first run again": 1,
+        "migrate the old user avatar on first run again": 1,
+    }, "K-00002": {"expose login form": 1, "expose login form \U0001F680": 1}}
+
+
+def test_a_large_family_gives_one_row_per_title(spark):
+    family = [f"Roll out the new invoice export for every customer of region {i}" for i in range(1500)]
+    found = clusters(spark, family)
+    assert len(found) == 1 and len(found["K-00000"]) == 1500
+
+
+def test_components_of_chains_and_stars(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(5, 5), (None, 3)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(20, 60)]}}

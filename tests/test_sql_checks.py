@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlake.jobs import analytics, core, gold, history, incremental, reports
+from sprintlake.jobs import analytics, core, flow, gold, history, incremental, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -54,6 +54,9 @@ CASES = [
     (analytics.epic_progress, analytics.EPIC_PROGRESS_SQL),
     (analytics.ticket_parent_flags, analytics.TICKET_PARENT_FLAGS_SQL),
     (analytics.duplicate_ticket_summaries, analytics.DUPLICATE_TICKET_SUMMARIES_SQL),
+    (flow.time_in_status, flow.TIME_IN_STATUS_SQL),
+    (flow.product_cumulative_flow, flow.PRODUCT_CUMULATIVE_FLOW_SQL),
+    (flow.developer_carry_over_load, flow.DEVELOPER_CARRY_OVER_LOAD_SQL),
     (core.unattributed_updates, core.UNATTRIBUTED_UPDATES_SQL),
     (analytics.sprint_scope_change, analytics.SPRINT_SCOPE_CHANGE_SQL),
     (analytics.ticket_root_ancestor, analytics.TICKET_ROOT_ANCESTOR_SQL),
