@@ -327,9 +327,11 @@ def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8,
     words = F.array_distinct(F.array_remove(F.split("title", r"[^\p{L}\p{N}]+"), ""))
     titles = titled.groupBy("title").agg(F.min("TCK_ID").alias("key"), F.count(F.lit(1)).alias("tickets"))
     signed = materialize(titles.withColumn("words", words).where(F.size("words") > 0), "titles")
-    hashed = [
-        F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(bands * rows)
-    ]
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("words", lambda word: F.xxhash64(F.lit(seed), word)))
+
+    hashed = [least_hash(i) for i in range(bands * rows)]
     keys = F.array(*(F.xxhash64(F.lit(b), *hashed[b * rows : (b + 1) * rows]) for b in range(bands)))
     banded = signed.select("key", F.explode(keys).alias("band"))
     firsts = banded.groupBy("band").agg(F.min("key").alias("first"))
