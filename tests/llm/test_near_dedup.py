@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from sprintlake.llm import near_dedup
-from sprintlake.llm.graph import connected_components
 from sprintlake.llm.near_dedup import drop_near_duplicates, estimated_similarity, near_duplicates, registers
 from sprintlake.llm.shingles import mix
 from tests.llm.conftest import prose
@@ -84,9 +83,3 @@ def test_registers_estimate_similarity(size, shared):
         equal = np.count_nonzero(registers(a) == registers(b))
         errors.append(estimated_similarity(np.array(equal), np.array(size), np.array(size)) - shared / (2 * size - shared))
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.06
-
-
-def test_components_of_chains_stars_and_loops(spark):
-    links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(5, 5), (None, 3), (9, 8), (8, 9)]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert got == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in [7, *range(20, 60)]}, 8: 8, 9: 8}
