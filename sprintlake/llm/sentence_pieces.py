@@ -22,16 +22,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.llm.shingles import mix
+from sprintlake.llm.shingles import mix, text_buffers
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # A character of the text that looks like SPACE is written by its bytes, to tell it from a blank.
 _LITERAL_SPACE = 0x10FFFF + 1
-_BLOCK_CHARS = 1 << 22
+_BLOCK_CHARS = 1 << 21
 _LONGEST_STRETCH = 32
 _FLAG_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
@@ -252,7 +253,7 @@ def decode_ids(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> t
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of rows with about _BLOCK_CHARS bytes each."""
-    sizes = np.cumsum([0 if n is None else n for n in pa.compute.binary_length(texts).to_pylist()])
+    sizes = np.cumsum([0 if n is None else n for n in pc.binary_length(texts).to_pylist()])
     at = 0
     while at < len(texts):
         done = sizes[at - 1] if at else 0
@@ -271,9 +272,26 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     return encode
 
 
+def _checked_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
+        done = []
+        for part in _slices(texts):
+            ids, counts = encode_texts(part.to_pylist(), vocabulary)
+            given, places = text_buffers(part)
+            data, ends = decode_ids(ids, counts, vocabulary)
+            exact = np.array_equal(ends, places) and np.array_equal(data, given)
+            same = [exact or data[a:b].tobytes() == given[c:d].tobytes()
+                    for a, b, c, d in zip(ends[:-1], ends[1:], places[:-1], places[1:], strict=True)]
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids))
+            done.append(pa.StructArray.from_arrays([lists, pa.array(same)], names=["ids", "exact"]))
+        return pa.concat_arrays(done) if done else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())]))
+
+    return encode
+
+
 def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     def decode(lists: pa.Array) -> pa.Array:
-        counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         data, ends = decode_ids(lists.flatten().to_numpy(), counts.astype(np.int64), vocabulary)
         return pa.StringArray.from_buffers(
             len(lists), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))
@@ -287,6 +305,14 @@ def piece_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(_encoder(vocabulary), "array<int>").asNondeterministic()(text)
 
 
+def checked_piece_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """(ids, exact): the ids of `piece_ids`, and whether decoding them gives back the text.
+
+    Both directions run on one batch in one pass, so the ids are not sent to Spark and back for the check.
+    """
+    return F.arrow_udf(_checked_encoder(vocabulary), "struct<ids:array<int>,exact:boolean>").asNondeterministic()(text)
+
+
 def piece_text(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that `piece_ids` encoded; empty for null and empty arrays."""
     return F.arrow_udf(_decoder(vocabulary), "string").asNondeterministic()(ids)
@@ -300,8 +326,6 @@ def tokenizer_file(folder: str | None = None) -> str:
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, n_pieces, ids, exact) for every document; `exact` tells that decoding gave back the text."""
     vocabulary = load_vocabulary(tokenizer_file())
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("ids", piece_ids("text", vocabulary))
-    return encoded.withColumn("decoded", piece_text("ids", vocabulary)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("exact")
-    )
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    coded = docs.select("doc_id", checked_piece_ids("text", vocabulary).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "exact")

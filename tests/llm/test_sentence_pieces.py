@@ -6,7 +6,7 @@ import pytest
 
 from sprintlake.llm import sentence_pieces
 from sprintlake.llm.sentence_pieces import (
-    Vocabulary, decode_ids, encode_texts, load_vocabulary, piece_ids, piece_text, stream_ids, tokenizer_file,
+    Vocabulary, checked_piece_ids, decode_ids, encode_texts, load_vocabulary, piece_ids, piece_text, stream_ids, tokenizer_file,
 )
 from tests.llm.conftest import prose
 
@@ -93,4 +93,6 @@ def test_columns(make_docs, odd_rows, vocabulary):
     coded = docs.withColumn("ids", piece_ids("text", vocabulary)).withColumn("again", piece_text("ids", vocabulary))
     rows = coded.select("text", "ids", "again").collect()
     assert all((r["text"] or "") == r["again"] for r in rows) and len(rows) == len(odd_rows)
-    assert docs.limit(0).select(piece_ids("text", vocabulary)).count() == 0
+    checked = docs.select(piece_ids("text", vocabulary).alias("ids"), checked_piece_ids("text", vocabulary).alias("c"))
+    assert all(r["c"]["exact"] and r["c"]["ids"] == r["ids"] for r in checked.collect())
+    assert docs.limit(0).select(piece_ids("text", vocabulary), checked_piece_ids("text", vocabulary)).count() == 0
