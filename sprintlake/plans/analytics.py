@@ -17,12 +17,14 @@ from sprintlake.config import DEFAULTS, Settings
 from sprintlake.functions.parse import ntz, padded, parse_points, parse_timestamp
 from sprintlake.functions.text import normalized_title
 from sprintlake.operators.components import connected_components
+from sprintlake.operators.groups import shared_buckets, similar_sets
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.sequence import ordered_neighbors
 from sprintlake.plans.dimensions import sprint_bounds
 from sprintlake.sources.tables import materialize
 
 VERSION_ORDER = ["UPD_DT", "status", "summary", "updated"]
+BLOCK_TITLES = 4096
 
 
 def _neighbors(versions: DataFrame, payload) -> DataFrame:
@@ -312,20 +314,19 @@ def approx_lead_time_quantiles(versions: DataFrame, accuracy: int = 10000, s: Se
     )
 
 
-def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8, bands: int = 20, rows: int = 4,
+def near_duplicate_titles(gold_tickets: DataFrame, percent: int = 80, bands: int = 20, rows: int = 4,
                           s: Settings = DEFAULTS) -> DataFrame:
     """One row per latest title that has near-duplicates: (cluster, key, title, tickets).
 
-    Titles are linked when the Jaccard similarity of their word sets is at least `min_similarity`, and
-    links make clusters, named by the smallest ticket key in them. Identical titles count as one title with
-    several tickets. Banded MinHash proposes links: titles that agree on a whole band of min-hashes are each
-    checked exactly against the band's first title, so a family of n titles costs n checks per band and
-    gives n rows, not all its pairs. Two titles at a similarity of 0.8 agree in none of the bands with a
-    probability of 0.00003.
+    Titles are linked when the Jaccard similarity of their word sets is at least `percent` / 100, and links
+    make clusters, named by the smallest ticket key in them. Identical titles count as one title with
+    several tickets. Titles that agree on a whole band of min-hashes are compared exactly; two titles at a
+    similarity of 0.8 agree in none of the bands with a probability of 0.00003. A family of n titles gives
+    n rows, not all its pairs.
     """
     titled = gold_tickets.where(F.col("TCK_NM") != s.undefined).select("TCK_ID", normalized_title("TCK_NM").alias("title"))
     words = F.array_distinct(F.array_remove(F.split("title", r"[^\p{L}\p{N}]+"), ""))
-    titles = titled.groupBy("title").agg(F.min("TCK_ID").alias("key"), F.count(F.lit(1)).alias("tickets"))
+    titles = titled.groupBy("title").agg(F.min("TCK_ID").alias("id"), F.count(F.lit(1)).alias("tickets"))
     signed = materialize(titles.withColumn("words", words).where(F.size("words") > 0), "titles")
 
     def least_hash(seed: int) -> Column:
@@ -333,15 +334,11 @@ def near_duplicate_titles(gold_tickets: DataFrame, min_similarity: float = 0.8,
 
     hashed = [least_hash(i) for i in range(bands * rows)]
     keys = F.array(*(F.xxhash64(F.lit(b), *hashed[b * rows : (b + 1) * rows]) for b in range(bands)))
-    banded = signed.select("key", F.explode(keys).alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("key").alias("first"))
-    proposed = banded.join(firsts, "band").where("key <> first").select("key", "first").distinct()
-    sides = signed.select("key", F.col("words").alias("a")), signed.select(F.col("key").alias("first"), F.col("words").alias("b"))
-    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    links = proposed.join(sides[0], "key").join(sides[1], "first").where(similarity >= min_similarity)
-    clusters = connected_components(links.select(F.col("key").alias("a"), F.col("first").alias("b")))
-    named = clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster"))
-    return signed.join(named, "key").select("cluster", "key", "title", "tickets")
+    marks = materialize(signed.select("id", F.explode(keys).alias("band")), "title_bands")
+    items = signed.select("id", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))).alias("items"))
+    sets = shared_buckets(marks, "band").join(items, "id").withColumn("blocks", F.ceil(F.col("members") / BLOCK_TITLES))
+    clusters = connected_components(similar_sets(sets, percent)).toDF("id", "cluster")
+    return signed.join(clusters, "id").select("cluster", F.col("id").alias("key"), "title", "tickets")
 
 
 def sprint_scope_change(versions: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Clusters of near-duplicate titles. Titles are made up for the tests."""
 
+import random
+
 from sprintlake.operators.components import connected_components
 from sprintlake.plans.analytics import near_duplicate_titles
 
@@ -29,6 +31,22 @@ def test_a_large_family_gives_one_row_per_title(spark):
     assert len(found) == 1 and len(found["K-00000"]) == 1500
 
 
+def test_clusters_equal_those_of_all_pairs(spark):
+    draw = random.Random(8)
+    titles = sorted({" ".join(draw.sample("abcdefghijklm", draw.randint(5, 9))) for _ in range(400)})
+    sets = [set(t.split()) for t in titles]
+    cluster = list(range(len(titles)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 10 * len(a & sets[j]) >= 8 * len(a | sets[j]) and cluster[i] != cluster[j]:
+                old, new = max(cluster[i], cluster[j]), min(cluster[i], cluster[j])
+                cluster = [new if c == old else c for c in cluster]
+    expected = {}
+    for i, c in enumerate(cluster):
+        expected.setdefault(f"K-{c:05}", {})[titles[i]] = 1
+    assert clusters(spark, titles) == {k: v for k, v in expected.items() if len(v) > 1}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
