@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.llm.groups import in_block_pairs, spanning_links, whole_groups
 from sprintlake.llm.shingles import SHINGLE_WORDS, mix, row_shingles
 from sprintlake.operators.components import connected_components
+from sprintlake.operators.groups import in_block_pairs, shared_buckets, similar_sets, spanning_links, whole_groups
 from sprintlake.sources.tables import materialize
 
 SIMILARITY_PERCENT = 75
@@ -134,66 +134,16 @@ def _shingle_sets(words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
             values = np.concatenate(sets).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("family"), part.column("blocks"),
+                [part.column("id"), part.column("group"), part.column("blocks"),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                names=["id", "family", "blocks", "shingles"],
+                names=["id", "group", "blocks", "items"],
             )
 
 
-def _linked_sets(sets: pa.ListArray, percent: int) -> list[tuple[int, np.ndarray]]:
-    """Spanning links of one cell by the exact similarity of whole sets."""
-    ends = sets.offsets.to_numpy()
-    _, values = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    ends = ends - ends[0]
-    sizes = np.diff(ends)
-    marked = np.zeros(int(values.max()) + 1, dtype=bool)
-    now_rows, now_values, now_starts = np.arange(len(sets)), values, ends[:-1]
-
-    def linked(i: int, rest: np.ndarray) -> np.ndarray:
-        nonlocal now_rows, now_values, now_starts
-        if 2 * len(rest) <= len(now_rows):
-            now_rows = rest
-            now_values = np.concatenate([values[ends[r] : ends[r + 1]] for r in rest])
-            now_starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
-        own = values[ends[i] : ends[i + 1]]
-        marked[own] = True
-        common = np.add.reduceat(marked[now_values], now_starts, dtype=np.int64)
-        marked[own] = False
-        common = common[np.searchsorted(now_rows, rest)]
-        return 100 * common >= percent * (sizes[i] + sizes[rest] - common)
-
-    return spanning_links(len(sets), linked)
-
-
-def _linked_in_families(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, starts in whole_groups(batches, "cell"):
-        ids = rows.column("id").to_numpy()
-        sets = rows.column("shingles").combine_chunks()
-        left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-        for start, end in zip(starts[:-1], starts[1:], strict=True):
-            for at, others in _linked_sets(sets.slice(start, end - start), percent):
-                left.append(np.full(len(others), ids[start + at]))
-                right.append(ids[start + others])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], schema=_LINKS
-        )
-
-
 def _loose_links(folded: DataFrame, percent: int) -> DataFrame:
     """Links between documents that agree in a band and look similar by their registers."""
     marks = folded.select("id", F.posexplode("bands").alias("band", "mark"))
-    buckets = (
-        marks.groupBy("band", "mark")
-        .agg(F.count("*").alias("members"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("sum"))
-        .where("members > 1")
-    )
-    # Close copies agree in many bands; of buckets with the same members one is enough.
-    distinct = (
-        buckets.groupBy("members", "least", "sum")
-        .agg(F.min(F.struct("band", "mark")).alias("bucket"))
-        .select("bucket.band", "bucket.mark", "members", F.xxhash64("bucket.band", "bucket.mark").alias("group"))
-    )
-    members = marks.join(distinct, ["band", "mark"]).select("id", "group", "members").join(folded, "id")
+    members = shared_buckets(marks, "band", "mark").join(folded, "id")
     cells = in_block_pairs(members, "group", "id", F.ceil(F.col("members") / BLOCK_DOCS))
     return cells.select("cell", "id", "size", "bands").mapInArrow(
         partial(_similar_in_bands, percent), "a long, b long"
@@ -234,13 +184,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: i
     listed = members.join(sizes, "family").select("id", "family", "blocks").distinct()
     compared = (
         texts.join(listed.hint("shuffle_hash"), texts["doc_id"] == listed["id"])
-        .select("id", "family", "blocks", "text")
-        .mapInArrow(partial(_shingle_sets, words), "id long, family long, blocks long, shingles array<long>")
-    )
-    links = in_block_pairs(compared, "family", "id", F.col("blocks")).select("cell", "id", "shingles").mapInArrow(
-        partial(_linked_in_families, percent), "a long, b long"
+        .select("id", F.col("family").alias("group"), "blocks", "text")
+        .mapInArrow(partial(_shingle_sets, words), "id long, group long, blocks long, items array<long>")
     )
-    components = connected_components(links).toDF("first", "component")
+    components = connected_components(similar_sets(compared, percent)).toDF("first", "component")
     placed = copies.join(components, "first", "left").select(
         "sum", "other", F.coalesce("component", "first").alias("component")
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintlake.llm.groups import whole_groups
+from sprintlake.operators.groups import whole_groups
 
 TOP = 20
 SCALE = 64
