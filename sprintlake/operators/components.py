@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintlake.sources.tables import materialize
 
+PARTS = 64
+
 
 def _star(links: DataFrame) -> DataFrame:
-    """Point every node at the smallest id among itself and its neighbours, one hop further."""
-    nearest = links.groupBy("a").agg(F.min("b").alias("least"))
-    return links.join(nearest, "a").select("a", "b", F.least("a", "least").alias("least"))
+    """Point every node at the smallest id among itself and its neighbours, one hop further.
+
+    A node's links are dealt into parts, so that a node in the middle of a large component is not one task's work.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    least = F.min("least").over(Window.partitionBy("a"))
+    nearest = dealt.groupBy("a", "part").agg(F.min("b").alias("least")).select("a", "part", least.alias("least"))
+    return dealt.join(nearest, ["a", "part"]).select("a", "b", F.least("a", "least").alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
