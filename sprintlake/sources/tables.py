@@ -36,7 +36,7 @@ def sheet_scan(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """Read sheet exports delivered as CSV files with a header row, every column as text.
 
     Quoted fields may hold doubled quotes and newlines; an empty unquoted field
-    is NULL. Files are split across tasks, so many weekly files load in parallel.
+    is NULL. One task reads a file whole, and many weekly files load in parallel.
     """
     reader = (
         spark.read.option("header", True)
