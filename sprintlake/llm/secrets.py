@@ -4,8 +4,9 @@ Three patterns find credentials that announce themselves: assignments, access ke
 strings. Random strings without such a mark are found by sliding a window over every candidate
 string and keeping the Shannon entropy of its characters up to date by incremental counts. Each
 character class has its own threshold, because a random hex string holds less entropy than a random
-mixed one. Allow-listed strings (UUIDs, plain numbers, placeholders, addresses of files) are not
-reported by the entropy rule.
+mixed one. A window is held to the threshold of its own characters, so that a hex value is found behind
+a name or in an address as well as alone. Allow-listed strings (UUIDs, plain numbers, placeholders,
+addresses of files) are not reported by the entropy rule.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ _ASSIGN_MIN, _ACCESS_MIN = 6, 20
 
 WINDOW = 20
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
-# Character classes in the order they are tried, with the least entropy in bits of a window
-# that counts as random.
+# Runs of each character class, with the least entropy in bits of a window that counts as random.
 _CLASSES = (
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.6),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0),
+    (re.compile(rf"[a-z0-9]{{{WINDOW},}}"), 3.6),
+    (re.compile(rf"[A-Z0-9]{{{WINDOW},}}"), 3.6),
+    (_CANDIDATE, 3.9),
 )
 _ALLOWED = re.compile(
     r"[0-9_+/=-]+"  # numbers, dates, ruled lines
@@ -69,6 +70,24 @@ def random_part(text: str, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def random_parts(string: str) -> list[tuple[int, int]]:
+    """Start and end of the random-looking stretches of a candidate string, apart from each other."""
+    if string.isalpha() or _ALLOWED.fullmatch(string):
+        return []
+    parts = []
+    for chars, least in _CLASSES:
+        for run in chars.finditer(string):
+            part = None if _ALLOWED.fullmatch(run[0]) else random_part(run[0], least)
+            if part and any(c.isdigit() for c in run[0][slice(*part)]):
+                parts.append((run.start() + part[0], run.start() + part[1]))
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(parts):
+        if apart and start <= apart[-1][1]:
+            start, end = apart[-1][0], max(end, apart.pop()[1])
+        apart.append((start, end))
+    return apart
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of one text in code points, by start, then in the order of KINDS."""
     if not text:
@@ -83,16 +102,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     known = sorted((start, end) for _, start, end in found)
     at = 0
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        if string.isalpha() or _ALLOWED.fullmatch(string):
-            continue
         while at < len(known) and known[at][1] <= m.start():
             at += 1
         if at < len(known) and known[at][0] < m.end():
             continue
-        part = random_part(string, next(least for chars, least in _CLASSES if chars.fullmatch(string)))
-        if part and any(c.isdigit() for c in string[slice(*part)]):
-            found.append(("entropy", m.start() + part[0], m.start() + part[1]))
+        found += [("entropy", m.start() + start, m.start() + end) for start, end in random_parts(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -1,5 +1,9 @@
 """Secrets in these tests are made up."""
 
+import random
+
+import pytest
+
 from sprintlake.llm.secrets import find_secrets, random_part, secret_spans
 
 
@@ -27,10 +31,24 @@ def test_random_strings_without_a_mark():
     assert kinds(f"see {secret} here") == [("entropy", secret)]
 
 
+@pytest.mark.parametrize("before", ["sig=", "id=", "v1/", "/", "Key_", "v1"])
+@pytest.mark.parametrize("digits", ["0123456789ABCDEF", "0123456789abcdef"])
+def test_hex_values_are_found_behind_a_prefix_as_well_as_alone(before, digits):
+    draw, found = random.Random(7), 0
+    for size in [20, 23, 32] * 50:
+        secret = "".join(draw.choices(digits, k=size))
+        joined = find_secrets(before + secret)
+        for _, start, end in find_secrets(secret):
+            found += 1
+            assert any(s <= start + len(before) and end + len(before) <= e for _, s, e in joined), secret
+    assert found > 130
+
+
 def test_allowed_strings_and_words_stay_unreported():
     for text in ("123e4567-e89b-12d3-a456-426614174000", "4041-8949-7460-8795-1234", "x" * 40,
                  "counterrevolutionariesandmore", "a/b1/c2/d3/e4/f5/g6/h7/i8/j9", "your_token_q8Zr2LxV9tKp4WmD7sYc",
-                 "internationalisation_of_names_2024"):
+                 "internationalisation_of_names_2024", "id=31415926535897932384",
+                 "/Wiki/counterrevolutionariesandmore2024"):
         assert kinds(text) == [], text
 
 
