@@ -88,6 +88,17 @@ def random_parts(string: str) -> list[tuple[int, int]]:
     return apart
 
 
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of `spans`, so that all other characters keep their positions."""
+    if not spans:
+        return text
+    kept, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        kept += text[at:start], " " * (end - max(at, start))
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of one text in code points, by start, then in the order of KINDS."""
     if not text:
@@ -99,13 +110,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= _ACCESS_MIN]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = sorted((start, end) for _, start, end in found)
-    at = 0
-    for m in _CANDIDATE.finditer(text):
-        while at < len(known) and known[at][1] <= m.start():
-            at += 1
-        if at < len(known) and known[at][0] < m.end():
-            continue
+    for m in _CANDIDATE.finditer(_blanked(text, found)):
         found += [("entropy", m.start() + start, m.start() + end) for start, end in random_parts(m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -121,7 +126,8 @@ def secret_spans(text: Column | str) -> Column:
     """Secrets of a text column as an array of (kind, start, end).
 
     Positions count code points and `end` is exclusive. Null and empty texts give an empty array.
-    Strings that a pattern already reports are not reported again by their entropy.
+    What a pattern already reports is not reported again by its entropy; the rest of the same string is
+    scanned on its own.
     """
     return F.pandas_udf(_spans, SPANS_TYPE)(text)
 

@@ -44,6 +44,15 @@ def test_hex_values_are_found_behind_a_prefix_as_well_as_alone(before, digits):
     assert found > 130
 
 
+def test_a_secret_joined_to_a_known_one_is_found():
+    key, digest, secret = "AKIA" + "Q7" * 8, "0123456789abcdef01234567", "q8Zr2LxV9tKp4WmD7sYc1NbF"
+    assert kinds(f"{key}/{secret}") == [("access", key), ("entropy", f"/{secret}")]
+    assert kinds(f"{digest}_{secret}") == [("hex", digest), ("entropy", f"_{secret}")]
+    assert kinds(f"{secret}/{key}/{secret}") == [("entropy", f"{secret}/"), ("access", key), ("entropy", f"/{secret}")]
+    assert kinds(f"{secret}/token={digest}.x") == [
+        ("entropy", f"{secret}/"), ("assign", f"token={digest}.x"), ("hex", digest)]
+
+
 def test_allowed_strings_and_words_stay_unreported():
     for text in ("123e4567-e89b-12d3-a456-426614174000", "4041-8949-7460-8795-1234", "x" * 40,
                  "counterrevolutionariesandmore", "a/b1/c2/d3/e4/f5/g6/h7/i8/j9", "your_token_q8Zr2LxV9tKp4WmD7sYc",
