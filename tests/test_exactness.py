@@ -1,6 +1,7 @@
 """Small made-up inputs with results worked out by hand, where near misses are easy to overlook."""
 
 import datetime as dt
+from math import comb
 
 import numpy as np
 import pytest
@@ -50,17 +51,34 @@ def test_the_effort_history_reads_no_titles(spark, sf001):
     assert "summary" not in plan and "sprint" in plan
 
 
-@pytest.mark.parametrize(("tickets", "weekly"), [(3, [0, 1, 2]), (1, [0] * 25 + [1]), (60, [0, 5, 1, 2]), (2000, [3, 0, 9, 14])])
+@pytest.mark.parametrize(("tickets", "weekly"), [
+    (3, [0, 1, 2]), (1, [0] * 25 + [1]), (60, [0, 5, 1, 2]), (2000, [3, 0, 9, 14]),
+    (31, [0] * 25 + [10]), (3, [0] * 25 + [1]),
+])
 def test_forecast_agrees_with_simulated_weeks(tickets, weekly):
     draw = np.random.default_rng(3)
     weeks = []
     for _ in range(4000):
-        done = np.cumsum(draw.choice(weekly, size=max(200, 2 * tickets)))
+        done = np.cumsum(draw.choice(weekly, size=max(1000, 2 * tickets)))
         weeks.append(int(np.argmax(done >= tickets)) + 1)
     for found, chance in zip(weeks_needed(tickets, np.array(weekly), (0.5, 0.85)), (0.5, 0.85), strict=True):
         simulated = np.quantile(weeks, chance, method="inverted_cdf")
         assert abs(found - simulated) <= max(1, 0.05 * simulated)
 
 
+def test_forecast_of_few_bulky_weeks_is_exact():
+    def least(hits, chance):
+        """Weeks until `hits` of them were the one in 26 that finishes tickets."""
+        week = hits
+        while sum(comb(week, k) * 25 ** (week - k) for k in range(hits)) / 26**week > 1 - chance:
+            week += 1
+        return week
+
+    for tickets, bulk, hits in ((31, 10, 4), (3, 1, 3), (40, 1, 40), (5, 7, 1)):
+        found = weeks_needed(tickets, np.array([0] * 25 + [bulk]), (0.85, 0.5))
+        assert found == [least(hits, 0.85), least(hits, 0.5)]
+    assert weeks_needed(1, np.array([0, 1]), (0.5, 0.75)) == [1, 2]
+
+
 def test_no_forecast_without_finished_tickets():
     assert weeks_needed(5, np.zeros(26, dtype=int), (0.5, 0.85)) == [None, None]
