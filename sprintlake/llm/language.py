@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.llm.sampling import hashed_sample
+from sprintlake.llm.sampling import hashed_sample_by
 from sprintlake.llm.shingles import text_buffers
 
 WINDOW = 64
 UNITS = 8
 LANES = 4096
 SAMPLE_DOCS = 5000
+LANGUAGE_DOCS = 1000
 WINDOWS_PER_DOC = 4
 EPOCHS = 8
 UNDETERMINED = "und"
@@ -181,10 +182,12 @@ def text_probabilities(texts: pa.Array, net: ByteNetwork) -> np.ndarray:
 def fit_language(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ByteNetwork | None:
     """Train on `docs` (doc_id, text, lang), null texts and languages left out; None if nothing is left.
 
-    At most `sample_docs` texts are used, drawn by a hash of their doc_id, each with a few windows from
-    places that the hash picks anywhere in the text.
+    About `sample_docs` texts are used, drawn by a hash of their doc_id, each with a few windows from places
+    that the hash picks anywhere in the text. Languages share them by their numbers of texts, but each has
+    LANGUAGE_DOCS texts or all of its own, so that rare languages are learned from tables of any size.
     """
-    known = hashed_sample(docs.where("lang IS NOT NULL"), sample_docs).where("length(text) > 0")
+    known = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    known = hashed_sample_by(known, "lang", sample_docs, LANGUAGE_DOCS).where("length(text) > 0")
     room = F.greatest(F.length("text") - WINDOW, F.lit(1))
     windows = F.array(*(
         F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(k)), room) + 1).cast("int"), WINDOW)

@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sprintlake.llm import language
 from sprintlake.llm.language import (
     WINDOW, ByteNetwork, _gradients, _probabilities, fit_language, language_of, text_probabilities,
 )
+from sprintlake.llm.sampling import hashed_sample_by
 
 # Syllables of three made-up languages.
 SYLLABLES = {"aa": ["tha", "ing", "er", "ou"], "bb": ["sch", "ung", "ei", "ü"], "cc": ["ción", "os", "lla", "ñ"]}
@@ -33,6 +35,23 @@ def test_held_out_accuracy(spark, net):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGE_DOCS", 150)
+    langs = ["cc" if i % 100 == 7 else "aa" if i % 3 else "bb" for i in range(15_000)]
+    rows = [(i, speech(lang, i), lang) for i, lang in enumerate(langs)]
+    net = fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 600)
+    assert net.languages == ["aa", "bb", "cc"]
+    shares = text_probabilities(pa.array([speech("cc", 9000 + i) for i in range(40)]), net)
+    assert np.mean(shares.argmax(axis=1) == 2) > 0.9
+
+
+def test_samples_are_shared_by_size_with_a_least_number(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "CASE WHEN id < 5 THEN 'few' WHEN id < 2000 THEN 'some' ELSE 'most' END AS lang")
+    taken = {r[0]: r[1] for r in hashed_sample_by(rows, "lang", 1000, 150).groupBy("lang").count().collect()}
+    assert taken == {"few": 5, "some": 150, "most": 900}
+    assert hashed_sample_by(rows.limit(0), "lang", 1000, 150).count() == 0
+
+
 def test_texts_without_letters_are_undetermined(make_docs, odd_rows, net):
     docs = make_docs([*odd_rows, (9, "12 34 !?"), (10, "ü")])
     found = {r[0]: r[1]["lang"] for r in docs.select("doc_id", language_of("text", net)).collect()}
