@@ -30,14 +30,15 @@ _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64
 
 
 class ItemSketches:
-    """Shingles and MinHash sketches of test items."""
+    """Shingles and MinHash sketches of test items that have at least `words` words, and at most `most` if given."""
 
-    def __init__(self, items: pa.Table, words: int = SHINGLE_WORDS, containment: float = CONTAINMENT):
+    def __init__(self, items: pa.Table, words: int = SHINGLE_WORDS, containment: float = CONTAINMENT,
+                 most: int | None = None):
         self.words, self.containment = words, containment
         self.ids, self.sets, sketches = [], [], []
         for item_id, text in zip(items.column("item_id").to_pylist(), items.column("text").to_pylist(), strict=True):
             hashes, _ = word_hashes(*text_buffers(pa.array([text], pa.string())))
-            if len(hashes) >= words:
+            if words <= len(hashes) <= (most or len(hashes)):
                 self.ids.append(item_id)
                 self.sets.append(np.unique(shingle_hashes(hashes, words)))
                 sketches.append(self._sketch(self.sets[-1]))
@@ -82,27 +83,33 @@ class ItemSketches:
         return found
 
 
-def _finder(sketches: ItemSketches) -> Callable[[pa.Array], pa.Array]:
+def _finder(sketches: list[ItemSketches]) -> Callable[[pa.Array], pa.Array]:
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(sketches.find(texts), _FOUND)
+        found = zip(*(s.find(texts) for s in sketches), strict=True)
+        return pa.array([[leak for leaks in row for leak in leaks] for row in found], _FOUND)
 
     return find
 
 
 def leaked_items(text: Column | str, benchmark: DataFrame, containment: float = CONTAINMENT,
-                 words: int = SHINGLE_WORDS) -> Column:
+                 words: int = SHINGLE_WORDS, short_items: bool = False) -> Column:
     """Test items that a text contains, as an array of (item_id, containment).
 
     `benchmark` has item_id and text. An item is found if at least the share `containment` of its
-    distinct `words`-word shingles occurs in the text; case and white space don't matter. Items with
-    fewer words are left out, since any text may hold them by chance. Null and empty texts contain none.
+    distinct `words`-word shingles occurs in the text; case and white space don't matter. Any text may hold
+    items with fewer words by chance, so they are only looked for with `short_items`, as exact sequences of
+    words. Null and empty texts contain none.
     """
     rows = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     found = []
     for part in range(parts):
-        sketches = ItemSketches(rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow(), words, containment)
+        items = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow()
+        sketches = [ItemSketches(items, words, containment)]
+        if short_items:
+            short = (ItemSketches(items, size, 1.0, most=size) for size in range(1, words))
+            sketches += [s for s in short if s.ids]
         found.append(F.arrow_udf(_finder(sketches), LEAKS_TYPE).asNondeterministic()(text))
     return F.concat(*found)
 
@@ -115,5 +122,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def find_document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, item_id, containment) for every test item that a document contains."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    leaks = leaked_items("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = leaked_items("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=True)
     return docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks")).distinct()

@@ -32,6 +32,14 @@ def test_items_are_found_by_containment(docs, benchmark_items):
     assert found == {10: {1: 1.0}, 11: {2: 62 / 76}, 13: {1: 1.0, 5: 1.0}}
 
 
+def test_short_items_are_found_as_exact_sequences(spark, make_docs):
+    items = spark.createDataFrame([(1, "Too short"), (2, "Oslo"), (3, "one two three four"), (4, "")], "item_id long, text string")
+    texts = make_docs({1: "it is too\nshort for that", 2: "short too", 3: "zero one two three four oslo", 4: "one two three", 5: "too"})
+    rows = texts.select("doc_id", leaked_items("text", items, short_items=True).alias("leaks")).collect()
+    assert {r["doc_id"]: {x["item_id"]: x["containment"] for x in r["leaks"]} for r in rows if r["leaks"]} == {
+        1: {1: 1.0}, 3: {2: 1.0, 3: 1.0}}
+
+
 def test_parts_of_the_benchmark_give_the_same_result(docs, benchmark_items, monkeypatch):
     monkeypatch.setattr(decontaminate, "PART_BYTES", 1000)
     kept = drop_leaks(docs, benchmark_items)
