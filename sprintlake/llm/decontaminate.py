@@ -1,7 +1,7 @@
 """Benchmark decontamination: find test items inside documents of any length.
 
 A short item makes up a vanishing part of a long document, so their similarity says nothing; what counts
-is how much of the item the document contains. Items are partitioned by size. Each keeps a MinHash
+is how much of the item the document contains. Each item keeps a MinHash
 sketch of its own five-word shingles, and a document is probed for the sketched shingles: the share it
 holds estimates the containment. Small items keep all their shingles. Whatever the sketches let through
 is verified by the containment of the whole item.
