@@ -41,10 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining document."""
+    """Token ids of every remaining document; `exact` tells that decoding them gave back the text."""
     vocabulary = sentence_pieces.load_vocabulary(sentence_pieces.tokenizer_file())
-    encoded = docs.withColumn("ids", sentence_pieces.piece_ids("text", vocabulary))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    coded = docs.withColumn("coded", sentence_pieces.checked_piece_ids("text", vocabulary))
+    encoded = coded.select("doc_id", "lang", "source", "coded.*")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_pieces"), "ids", "exact")
 
 
 STAGES: list[tuple[str, Stage]] = [

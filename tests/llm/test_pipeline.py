@@ -35,3 +35,10 @@ def test_each_stage_takes_effect(spark, make_docs, tmp_path):
     coded = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in coded.collect()} == last.keys()
     assert coded.where("n_pieces = 0 OR n_pieces <> size(ids)").count() == 0
+    assert coded.where("exact").count() == len(last)
+
+
+def test_the_last_stage_checks_that_ids_decode_to_the_text(spark, make_docs, odd_rows):
+    coded = corpus_pipeline.encode_pieces(spark, make_docs(odd_rows), "")
+    assert coded.columns == ["doc_id", "lang", "source", "n_pieces", "ids", "exact"]
+    assert coded.where("exact").count() == len(odd_rows)
