@@ -2,7 +2,7 @@
 
 A refresh applies one export at a time to the history, the typed rows and the
 effort fact, touching only tickets in the export and their old and new
-parents; the three layers of one export are committed together, so a stopped
+parents; all layers of one export are committed together, so a stopped
 refresh resumes at the next export. Each commit writes the new rows of what it
 touches (`sources/layers.py`), so its cost follows the export, not the tables.
 """
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.operators.merge import at_or_after_mark, filtered_max, replace_groups
+from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
 from sprintlake.plans.history import (
     PAIR, export_dates, history_from_exports, latest_rows_per_pair, newest_pairs, prepare_exports,
 )
 from sprintlake.plans.typed import ticket_sprint_rows
 from sprintlake.sources.layers import LayerStore, same_keys
-from sprintlake.sources.tables import materialize
+from sprintlake.sources.tables import EmptyExtractError, materialize
 
 
 def developer_merge(target: DataFrame, source: DataFrame, mark_column: str = "CLV_SRT_DT") -> DataFrame:
@@ -67,16 +68,23 @@ def calendar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 KEYS = {"history": PAIR, "typed": ["TCK_ID"], "fact": ["TCK_ID"]}
+TICKET_DIMENSIONS = {"dim_ticket": D.dim_ticket, "dim_ticket_latest": D.dim_ticket_latest}
 
 
-def effort_store(spark: SparkSession, root: str) -> LayerStore:
-    """History, typed rows and effort fact at `root`, committed together per applied export."""
-    return LayerStore(spark, root, KEYS)
+def effort_store(spark: SparkSession, root: str, dimensions: bool = False) -> LayerStore:
+    """History, typed rows and effort fact at `root`, and with `dimensions` the ticket dimensions.
+
+    All are committed together per applied export, so none can fall behind.
+    """
+    return LayerStore(spark, root, KEYS | (dict.fromkeys(TICKET_DIMENSIONS, ["TCK_ID"]) if dimensions else {}))
 
 
 def build_layers(store: LayerStore, exports: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
                  batch_id: int | None = None) -> None:
-    """Store all three layers in full from `exports`, each written before the next reads it."""
+    """Store all layers in full from `exports`, each written before the next reads it; fails without any rows."""
+    dates = export_dates(exports)
+    if not dates:
+        raise EmptyExtractError("no export holds any rows")
     version = store.table.new_version()
     table = store.table
 
@@ -86,7 +94,9 @@ def build_layers(store: LayerStore, exports: DataFrame, calendar: DataFrame, s:
 
     typed = written("typed", ticket_sprint_rows(written("history", history_from_exports(exports)), s))
     written("fact", E.fct_dev_effort(typed, calendar, s))
-    table.commit(version, "full", export_dates(exports), batch_id, rows=-1)
+    for layer in store.keys & TICKET_DIMENSIONS.keys():
+        written(layer, TICKET_DIMENSIONS[layer](typed))
+    table.commit(version, "full", dates, batch_id, rows=-1)
 
 
 def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS,
@@ -99,7 +109,7 @@ def fact_for(typed: DataFrame, tickets: DataFrame, calendar: DataFrame, s: Setti
 
 def refresh_tickets(store: LayerStore, version: str, touched: DataFrame, calendar: DataFrame,
                     s: Settings = DEFAULTS, windows: DataFrame | None = None) -> None:
-    """Stage typed rows and fact of the `touched` tickets after their history changed.
+    """Stage typed rows, dimensions and fact of the `touched` tickets after their history changed.
 
     The fact also changes for their old and new parents, whose parent flag depends on them.
     """
@@ -107,13 +117,15 @@ def refresh_tickets(store: LayerStore, version: str, touched: DataFrame, calenda
         touched.select(F.col("TCK_ID").alias("issue_key")), "issue_key", "left_semi"
     )
     before = store.read("typed").join(touched, "TCK_ID", "left_semi")
-    rows = ticket_sprint_rows(own, s)
-    store.stage(version, "typed", rows, gone=touched.join(own.select(F.col("issue_key").alias("TCK_ID")), "TCK_ID", "left_anti"))
-    typed = store.read("typed", version)
-    parents = before.select("PRN_ID").union(typed.join(touched, "TCK_ID", "left_semi").select("PRN_ID"))
+    gone = touched.join(own.select(F.col("issue_key").alias("TCK_ID")), "TCK_ID", "left_anti")
+    store.stage(version, "typed", ticket_sprint_rows(own, s), gone)
+    now = store.staged(version, "typed")
+    for layer in store.keys & TICKET_DIMENSIONS.keys():
+        store.stage(version, layer, TICKET_DIMENSIONS[layer](now), gone)
+    parents = before.select("PRN_ID").union(now.select("PRN_ID"))
     affected = touched.union(parents.where(F.col("PRN_ID") != s.undefined)).distinct()
-    gone = affected.join(typed, "TCK_ID", "left_anti")
-    store.stage(version, "fact", fact_for(typed, affected, calendar, s, windows), gone=gone)
+    typed = store.read("typed", version)
+    store.stage(version, "fact", fact_for(typed, affected, calendar, s, windows), affected.join(typed, "TCK_ID", "left_anti"))
 
 
 def apply_exports(store: LayerStore, batch: DataFrame, dates: list, calendar: DataFrame, s: Settings = DEFAULTS,
@@ -139,27 +151,41 @@ def apply_pending(store: LayerStore, exports: DataFrame, calendar: DataFrame, s:
     return pending
 
 
-def withdraw_export(store: LayerStore, exports: DataFrame, withdrawn: dt.date, calendar: DataFrame,
-                    s: Settings = DEFAULTS) -> DataFrame:
-    """Take one export out of all layers and report the history pairs that changed.
+def restate_export(store: LayerStore, exports: DataFrame, day: dt.date, calendar: DataFrame,
+                   s: Settings = DEFAULTS) -> str:
+    """Bring all layers to what they were if the export of `day` had arrived as `exports` holds it now.
 
-    `exports` holds the other loaded exports. A pair that only the withdrawn export held is removed; one
-    that an earlier export holds too gets that export's row back; later exports' pairs stay.
+    `exports` holds all exports up to that day, at least; without rows of that day the export is withdrawn. A
+    pair that only the old form held goes, one that an earlier export holds too gets that export's row back, and
+    what later exports say stays. Everything is committed at once, so a stopped run changes nothing and can
+    be repeated. Returns the version that holds the changes.
     """
-    spark = store.spark
-    done = store.table.committed_exports()
-    if withdrawn not in done:
-        return spark.createDataFrame([], "issue_key string, updated string, effect string, restored_from date")
-    hit = store.read("history").where(F.col("export_date") == F.lit(withdrawn)).select(*PAIR)
-    earlier = prepare_exports(exports.where(F.col("export_date") < F.lit(withdrawn)))
-    restored = latest_rows_per_pair(earlier.join(hit, same_keys(earlier, hit, PAIR), "left_semi"))
+    stored = store.read("history")
+    now = prepare_exports(exports.where(F.col("export_date") <= F.lit(day)))
+    hit = stored.where(F.col("export_date") == F.lit(day)).select(*PAIR)
+    held = now.where(F.col("export_date") == F.lit(day))
+    open_pairs = hit.union(newest_pairs(held, stored).select(*PAIR)).distinct()
+    rows = latest_rows_per_pair(now.join(open_pairs, same_keys(now, open_pairs, PAIR), "left_semi"))
     version = store.table.new_version()
-    store.stage(version, "history", restored, gone=hit.join(restored, same_keys(hit, restored, PAIR), "left_anti"))
-    changes = spark.read.parquet(store.table.path(version, "history"))
+    store.stage(version, "history", rows, gone=hit.join(rows, same_keys(hit, rows, PAIR), "left_anti"))
+    changes = store.spark.read.parquet(store.table.path(version, "history"))
     touched = changes.where("issue_key IS NOT NULL").select(F.col("issue_key").alias("TCK_ID")).distinct()
     refresh_tickets(store, version, touched, calendar, s)
-    store.commit(version, done - {withdrawn}, kind="withdraw")
-    return changes.select(
+    kept = store.table.committed_exports() - {day}
+    store.commit(version, kept if held.isEmpty() else kept | {day}, kind="withdraw")
+    return version
+
+
+def withdraw_export(store: LayerStore, exports: DataFrame, withdrawn: dt.date, calendar: DataFrame,
+                    s: Settings = DEFAULTS) -> DataFrame:
+    """Take one export out of all layers and report the history pairs that changed.
+
+    `exports` holds the other loaded exports.
+    """
+    if withdrawn not in store.table.committed_exports():
+        return store.spark.createDataFrame([], "issue_key string, updated string, effect string, restored_from date")
+    version = restate_export(store, exports.where(F.col("export_date") != F.lit(withdrawn)), withdrawn, calendar, s)
+    return store.spark.read.parquet(store.table.path(version, "history")).select(
         *PAIR, F.when(F.col("_gone"), "removed").otherwise("restored").alias("effect"),
         F.when(~F.col("_gone"), F.col("export_date")).alias("restored_from"),
     )
@@ -180,7 +206,7 @@ def refresh_calendar(store: LayerStore, old: DataFrame, new: DataFrame, s: Setti
     tickets = changed.select("TCK_ID").distinct()
     if tickets.limit(1).count():
         version = store.table.new_version()
-        untouched = {layer: store.read(layer).limit(0) for layer in ("history", "typed")}
+        untouched = {layer: store.read(layer).limit(0) for layer in store.keys if layer != "fact"}
         for layer, rows in untouched.items():
             store.stage(version, layer, rows)
         store.stage(version, "fact", fact_for(store.read("typed"), tickets, new, s))

@@ -10,6 +10,7 @@ location, then repoint the name" pattern, with one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Iterable
 
@@ -161,6 +162,9 @@ def compact_write(df: DataFrame, path: str, target_file_bytes: int = 128 << 20)
                 spark.conf.set(k, v)
 
 
+# How long frames read from a superseded version stay readable at least.
+KEEP_SECONDS = 24 * 3600
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -188,6 +192,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._commits: list | None = None
         self._own: set[str] = set()
+        self._retired: dict[str, float] = {}
 
     def commits(self) -> list:
         """All commit records, oldest first (one small row per committed write).
@@ -225,12 +230,16 @@ class VersionedTable:
     def path(self, version: str, *parts: str) -> str:
         return "/".join([self.root, "data", version, *parts])
 
-    def discard(self, versions: Iterable[str]) -> None:
-        """Delete superseded versions, as far as this object wrote them and never handed them out."""
+    def retire(self, versions: Iterable[str]) -> None:
+        """Delete versions that this object wrote, once they have been superseded for KEEP_SECONDS."""
+        now = time.monotonic()
         for version in set(versions) & self._own:
+            self._own.remove(version)
+            self._retired[version] = now
+        for version in [v for v, since in self._retired.items() if now - since >= KEEP_SECONDS]:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(version))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._own.remove(version)
+            del self._retired[version]
 
     def read(self) -> DataFrame:
         v = self.current_version()

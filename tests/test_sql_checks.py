@@ -2,7 +2,7 @@
 
 import pytest
 
-from sprintlake.jobs import analytics, core, flow, gold, history, incremental, reports
+from sprintlake.jobs import analytics, core, delivery, flow, gold, history, incremental, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -57,6 +57,9 @@ CASES = [
     (flow.time_in_status, flow.TIME_IN_STATUS_SQL),
     (flow.product_cumulative_flow, flow.PRODUCT_CUMULATIVE_FLOW_SQL),
     (flow.developer_carry_over_load, flow.DEVELOPER_CARRY_OVER_LOAD_SQL),
+    (delivery.sprint_commitment_accuracy, delivery.SPRINT_COMMITMENT_ACCURACY_SQL),
+    (delivery.report_reconciliation, delivery.REPORT_RECONCILIATION_SQL),
+    (delivery.work_during_leave, delivery.WORK_DURING_LEAVE_SQL),
     (core.unattributed_updates, core.UNATTRIBUTED_UPDATES_SQL),
     (analytics.sprint_scope_change, analytics.SPRINT_SCOPE_CHANGE_SQL),
     (analytics.ticket_root_ancestor, analytics.TICKET_ROOT_ANCESTOR_SQL),
