@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from sprintlake.jobs import sql as Q
 from sprintlake.jobs.core import Sources, stored, ticket_history_load
 from sprintlake.plans import quality as QC
-from sprintlake.plans.history import history_from_exports, prepare_exports, upsert_export
+from sprintlake.plans.history import history_from_exports, history_store, prepare_exports, upsert_export
 from sprintlake.plans.typed import ticket_sprint_rows as typed_rows_of
-from sprintlake.sources.tables import VersionedTable, drop_table, fresh_path, materialize, replace_table
+from sprintlake.sources.tables import drop_table, materialize, replace_table
 
 MERGE_TARGET_UNTIL = dt.date(2024, 6, 24)
 MERGE_SOURCE_EXPORT = dt.date(2024, 7, 1)
@@ -41,20 +42,18 @@ def export_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def typed_table_smoke_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the typed rows and their tickets as a table, then drop that table, counted or not."""
-    storage = fresh_path(spark, "bronze", SMOKE_TABLE)
+    """Count the typed rows and their tickets as a table, then drop that table with its files, counted or not."""
+    name = f"{SMOKE_TABLE}_{uuid.uuid4().hex[:12]}"
     try:
-        typed_rows_of(Sources(spark, source_dir).history()).write.option("path", storage).mode("overwrite").saveAsTable(
-            SMOKE_TABLE
-        )
+        typed_rows_of(Sources(spark, source_dir).history()).write.saveAsTable(name)
         return materialize(
-            spark.table(SMOKE_TABLE).agg(
+            spark.table(name).agg(
                 F.count(F.lit(1)).alias("typed_rows"), F.countDistinct("TCK_ID").alias("distinct_tickets")
             ),
             "typed_counts",
         )
     finally:
-        drop_table(spark, SMOKE_TABLE)
+        drop_table(spark, name)
 
 
 def history_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,11 +67,11 @@ def history_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the history, then rewrite it toward 128 MB files and swap it in atomically."""
-    history = ticket_history_load(spark, source_dir)
-    table = VersionedTable(spark, stored(spark, source_dir, "bronze", "ticket_history_compact"))
-    table.replace(history, kind="compact", compact_bytes=128 << 20)
-    return table.read()
+    """Bring the history up to date, then rewrite it in place toward 128 MB files, visible all at once."""
+    ticket_history_load(spark, source_dir)
+    store = history_store(spark, stored(spark, source_dir, "bronze", "ticket_history"))
+    store.fold(128 << 20)
+    return store.read("history")
 
 
 EXPORT_HEADER_CLEAN_SQL = """

@@ -230,6 +230,10 @@ class VersionedTable:
     def path(self, version: str, *parts: str) -> str:
         return "/".join([self.root, "data", version, *parts])
 
+    def keep(self, version: str) -> None:
+        """Never delete this version, since others refer to its files."""
+        self._own.discard(version)
+
     def retire(self, versions: Iterable[str]) -> None:
         """Delete versions that this object wrote, once they have been superseded for KEEP_SECONDS."""
         now = time.monotonic()

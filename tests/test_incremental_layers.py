@@ -1,6 +1,7 @@
 """Stored layers: taking exports one by one ends where a full rebuild does, and applications can hand over."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from sprintlake.plans.incremental import (
 )
 from sprintlake.plans.typed import ticket_sprint_rows
 from sprintlake.plans.weekly import RELATIONS, StoredLayers
+from sprintlake.sources.catalog import open_relations
+from sprintlake.sources.layers import LayerStore
 from sprintlake.sources.tables import EmptyExtractError, fresh_path, replace_table
 from tests.conftest import data_dir
 
@@ -110,6 +113,99 @@ def test_a_later_application_extends_layers_it_finds_by_name(spark, src):
     assert StoredLayers(spark, root).effort.table.current_version() == version
 
 
+def faulty_export(exports, day):
+    """The exports with one of them spoilt for the test: all tickets done, and another time format."""
+    hit = F.col("export_date") == F.lit(day)
+    return exports.withColumns({
+        "status": F.when(hit, "Done").otherwise(F.col("status")),
+        "updated": F.when(hit, F.replace("updated", F.lit(" "), F.lit("T"))).otherwise(F.col("updated")),
+    })
+
+
+def test_a_corrected_export_replaces_the_faulty_one_everywhere(spark, src):
+    exports, sheets, day = src.exports(), (src.table("developer_roster"), src.table("sprint_period")), dt.date(2024, 7, 1)
+    layers, full = (StoredLayers(spark, fresh_path(spark, "test", name)) for name in ("corrected", "right"))
+    layers.rebuild(faulty_export(exports, day), *sheets)
+    full.rebuild(exports, *sheets)
+    names = [(layer, name) for layer, group in RELATIONS.items() for name in group]
+    want = {pair: Counter(rows_of(full.read(*pair))) for pair in names}
+    had = {pair: Counter(rows_of(layers.read(*pair), full.read(*pair).columns)) for pair in names}
+    report = {tuple(r)[:2]: tuple(r)[2:] for r in layers.correct(exports, day).collect()}
+    for pair in names:
+        assert Counter(rows_of(layers.read(*pair), full.read(*pair).columns)) == want[pair], pair
+        assert report[pair] == ((had[pair] - want[pair]).total(), (want[pair] - had[pair]).total()), pair
+    assert report["silver", "fct_dev_effort"][0] > 0
+    assert all(tuple(r)[2:] == (0, 0) for r in layers.correct(exports, day).collect())
+
+
+def test_an_update_stopped_half_way_is_finished_by_the_next(spark, src, monkeypatch):
+    exports, sheets = src.exports(), (src.table("developer_roster"), src.table("sprint_period"))
+    *_, before, last = (r[0] for r in exports.select("export_date").distinct().orderBy("export_date").collect())
+    root = fresh_path(spark, "test", "stopped")
+    StoredLayers(spark, root).rebuild(exports.where(F.col("export_date") < F.lit(before)), *sheets)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("sprintlake.plans.incremental.fact_for", stop)
+        with pytest.raises(KeyboardInterrupt):
+            StoredLayers(spark, root).update(exports.where(F.col("export_date") == F.lit(before)), *sheets)
+    layers = StoredLayers(spark, root)
+    assert before not in layers.effort.table.committed_exports()
+    layers.update(exports.where(F.col("export_date") >= F.lit(before)), *sheets)
+    full = StoredLayers(spark, f"{root}-full")
+    full.rebuild(exports, *sheets)
+    for name in ("dim_ticket", "dim_ticket_latest", "fct_dev_effort"):
+        want = full.read("silver", name)
+        assert rows_of(layers.read("silver", name), want.columns) == rows_of(want), name
+
+
+def test_frames_outlive_a_fold_for_a_while(spark, monkeypatch):
+    store = LayerStore(spark, fresh_path(spark, "test", "folded"), {"t": ["id"]})
+    for _ in range(2):
+        version = store.table.new_version()
+        store.stage(version, "t", spark.range(3))
+        store.commit(version)
+    early = store.read("t")
+    store.fold()
+    assert early.count() == store.read("t").count() == 3
+    monkeypatch.setattr("sprintlake.sources.tables.KEEP_SECONDS", 0)
+    store.fold()
+    assert store.read("t").count() == 3
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|FILE_NOT_EXIST"):
+        spark.read.parquet(store.table.path(version, "t")).count()
+
+
+def test_published_names_last(spark, src):
+    exports, sheets = src.exports(), (src.table("developer_roster"), src.table("sprint_period"))
+    last = exports.agg(F.max("export_date")).first()[0]
+    root = fresh_path(spark, "test", "published")
+    layers = StoredLayers(spark, root)
+    layers.rebuild(exports.where(F.col("export_date") < F.lit(last)), *sheets)
+    layers.publish()
+    early = spark.table("bronze.ticket_history_load").count()
+    layers.update(exports, *sheets)
+    layers.publish()
+    for layer in RELATIONS:
+        spark.sql(f"DROP DATABASE {layer} CASCADE")
+    found = open_relations(spark, f"{root}/names")
+    assert {(r.layer, r.name) for r in found} == {(layer, name) for layer, names in RELATIONS.items() for name in names}
+    assert spark.sql("SELECT * FROM BRONZE.TICKET_HISTORY_LOAD").count() == history_from_exports(exports).count() > early
+    for relation in found:
+        want = layers.read(relation.layer, relation.name)
+        assert rows_of(spark.table(relation.sql_name), want.columns) == rows_of(want), relation.name
+    described = {r.name: r.description for r in spark.catalog.listTables("silver")}
+    assert described["dim_developer"] == "Developers of the roster with team and role"
+
+
+def test_an_empty_export_stops_a_rebuild_before_it_writes(spark, src):
+    layers = StoredLayers(spark, fresh_path(spark, "test", "empty"))
+    with pytest.raises(EmptyExtractError):
+        layers.rebuild(src.exports().limit(0), src.table("developer_roster"), src.table("sprint_period"))
+    assert not layers.exists()
+
+
 def test_history_load_continues_and_checks_expected_exports(spark, src, tmp_path):
     exports = src.exports()
     root = fresh_path(spark, "test", "history")
