@@ -66,6 +66,7 @@ class OrdinalModel:
 
     weights: np.ndarray
     thresholds: np.ndarray
+    trained: bool = True
 
     def score(self, features: np.ndarray) -> float:
         return float(self.weights[features].sum())
@@ -74,6 +75,10 @@ class OrdinalModel:
         """Probability of `grade` or better."""
         return 1 / (1 + F.exp(F.lit(float(self.thresholds[grade - 1])) - score))
 
+    def accepts(self, score: Column, least: float) -> Column:
+        """Whether the best grade has a probability of at least `least`; a model that learned nothing accepts all."""
+        return self.at_least(score, len(self.thresholds)) >= least if self.trained else F.lit(True)
+
     def expected_grade(self, score: Column) -> Column:
         total = self.at_least(score, 1)
         for grade in range(2, len(self.thresholds) + 1):
@@ -131,9 +136,11 @@ def train_quality(docs: DataFrame, ratings: DataFrame, levels: int = len(GRADES)
     """Fit on `ratings` (doc_id, grade from 0 to levels - 1) of texts in `docs`.
 
     At most `sample_rows` ratings are used, drawn by a hash of their doc_id; ratings with a null column
-    are left out. Without any rated text every score is 0 and all grades are equally likely.
+    are left out, and a rating that is repeated counts once. Without any rated text every score is 0, all grades
+    are equally likely, and nothing is rejected.
     """
-    rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int"))
+    known = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL")
+    rated = known.select("doc_id", F.col("grade").cast("int")).distinct()
     sample = hashed_sample(rated, sample_rows)
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("grade", "text")
@@ -141,7 +148,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, levels: int = len(GRADES)
     )
     if not rows.num_rows:
         even = np.arange(1, levels) / levels
-        return OrdinalModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), np.log(even / (1 - even)))
+        return OrdinalModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), np.log(even / (1 - even)), trained=False)
     column = rows.column("features").combine_chunks()
     ends, values = column.offsets.to_numpy(), column.flatten().to_numpy()
     features = [values[a:b] for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0], strict=True)]
@@ -174,10 +181,9 @@ def label_grades(labels: DataFrame) -> DataFrame:
 def drop_poor(docs: DataFrame, model: OrdinalModel, least: float = LEAST_PROBABILITY) -> DataFrame:
     """The rows of `docs` whose text has the best grade with a probability of at least `least`.
 
-    Null and empty texts say nothing and go.
+    Null and empty texts say nothing and go. A model without any rated text keeps all others.
     """
-    good = model.at_least(quality_score("text", model), len(model.thresholds))
-    return docs.where((F.length("text") > 0) & (good >= least))
+    return docs.where((F.length("text") > 0) & model.accepts(quality_score("text", model), least))
 
 
 def grade_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,5 +195,5 @@ def grade_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     good = model.at_least(F.col("score"), len(model.thresholds))
     return scored.select(
         "doc_id", model.expected_grade(F.col("score")).alias("expected_grade"), good.alias("p_good"),
-        (F.col("filled") & (good >= LEAST_PROBABILITY)).alias("kept"),
+        (F.col("filled") & model.accepts(F.col("score"), LEAST_PROBABILITY)).alias("kept"),
     )

@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, reading sorted lists without random access.
 
-Every dimension of a block of candidates is one list, sorted by value. All lists are read in step, from
-the top where a query's component is positive and from the bottom where it is negative. What has been
-read gives each candidate a lower and an upper bound of its score, and a query is settled once no
-candidate outside its best k can still reach them. The scores of what remains are then resolved in full.
-Queries share the reading depth, so the bounds of a whole batch of queries are matrix products.
+Every dimension of a block of candidates is one list, sorted by value, and read from the end that suits the sign
+of the query's component. A query reads the lists that weigh most for it first. What has been read gives each
+candidate a known part of its score, and what has not bounds the rest: by the ends of the unread lists, and by
+the lengths that the query and the candidate have left in them. A candidate that can no longer reach the
+k best lower bounds is dropped, and once few are open their scores are resolved from the remaining lists.
 
 Queries and candidates meet block by block in separate tasks, and each task hands on k rows per query.
 """
@@ -24,57 +24,63 @@ from sprintlake.operators.groups import whole_groups
 TOP = 20
 SCALE = 64
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
-BATCH = 256
-# Shares of each list that are read before the bounds are looked at.
-DEPTHS = (0.5, 0.8)
-
-
-def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row the columns of the k largest scores, ties to the left, and those scores."""
-    columns = scores.shape[1]
-    if float(np.abs(scores).max(initial=0)) * columns >= 1 << 62:
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        return top, np.take_along_axis(scores, top, axis=1)
-    ranked = scores.astype(np.int64) * columns - np.arange(columns)
-    top = np.argpartition(ranked, columns - k, axis=1)[:, columns - k :] if k < columns else np.argsort(ranked, axis=1)
-    return top, np.take_along_axis(scores, top, axis=1)
-
-
-def settle(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For all integer query rows their k best candidates: (query rows, columns, scores), in parts.
-
-    Integers up to 2^24 or 2^53 are exact in floating point, whose products are fast; beyond that the
-    products run on integers.
-    """
-    count = len(candidates)
-    k = min(k, count)
+# Share of the lists that are read before the first look at the bounds, lists read between later looks, and
+# queries whose first part is read together.
+FIRST_SHARE, STEP, BATCH = 0.625, 8, 64
+
+
+class SortedLists:
+    """The values of a block of candidates, one sorted list per dimension."""
+
+    def __init__(self, candidates: np.ndarray, kind: type):
+        self.values = candidates.astype(kind)
+        self.squares = candidates.astype(np.float64) ** 2
+        self.lengths = self.squares.sum(axis=1)
+        # Only the ends bound what is unread.
+        self.ends = np.sort(candidates, axis=0)[[0, -1]].astype(np.float64)
+
+    def best(self, queries: np.ndarray, k: int, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each query its k best rows, ties to the lower one, their scores, and how many were still open at last.
+
+        `own` marks for each query the rows that are left out.
+        """
+        weights = np.sort(queries[:, None].astype(np.float64) * self.ends, axis=1)
+        order = np.argsort(weights[:, 0] - weights[:, 1], axis=1, kind="stable")
+        first = max(1, int(FIRST_SHARE * queries.shape[1]))
+        read = np.zeros(queries.shape)
+        np.put_along_axis(read, order[:, :first], 1, axis=1)
+        known = np.where(read == 1, queries, 0).astype(self.values.dtype) @ self.values.T
+        lengths = self.lengths - read @ self.squares.T
+        for i, query in enumerate(queries):
+            rows = np.flatnonzero(~own[i])
+            yield self._resolve(query, order[i], weights[i][:, order[i]], first, k, rows, known[i][rows], lengths[i][rows])
+
+    def _resolve(self, query: np.ndarray, order: np.ndarray, weights: np.ndarray, read: int, k: int, rows: np.ndarray,
+                 known: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        slack = 1e-6 * float(np.sqrt(self.lengths.max() * (query.astype(np.float64) ** 2).sum())) + 1
+        open_rows = len(rows)
+        while read < len(order):
+            rest = order[read:]
+            if len(rows) > k:
+                # What is unread adds no more than the lists' ends and the lengths left allow; lengths are rounded.
+                reach = np.sqrt(np.maximum(lengths, 0) * (query[rest].astype(np.float64) ** 2).sum()) + slack
+                least, most = weights[:, read:].sum(axis=1)
+                assured = np.partition(known - np.minimum(reach, -least), len(rows) - k)[len(rows) - k]
+                possible = np.flatnonzero(known + np.minimum(reach, most) >= assured)
+                rows, known, lengths = rows[possible], known[possible], lengths[possible]
+                open_rows = len(rows)
+            lists = rest[:STEP]
+            known = known + self.values[np.ix_(rows, lists)] @ query[lists].astype(self.values.dtype)
+            lengths = lengths - self.squares[np.ix_(rows, lists)].sum(axis=1)
+            read += len(lists)
+        top = np.argsort(-known, kind="stable")[:k]
+        return rows[top], known[top].astype(np.int64), open_rows
+
+
+def exact_kind(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """Floating point, which is faster, as long as it holds every score exactly."""
     peak = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0)) * max(1, queries.shape[1])
-    kind = np.float32 if peak < 1 << 24 else np.float64 if peak < 1 << 53 else np.int64
-    queries, candidates = queries.astype(kind), candidates.astype(kind)
-    rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
-    lists = np.sort(candidates, axis=0)
-    least, most = lists[0], lists[-1]
-    open_rows = np.arange(len(queries))
-    for depth in DEPTHS:
-        read = int(depth * count)
-        if not len(open_rows) or k >= count or not read:
-            break
-        from_top, from_bottom = lists[count - read], lists[read - 1]
-        high = (np.maximum(candidates, from_top).T, np.minimum(candidates, from_bottom).T)
-        low = (np.where(candidates >= from_top, candidates, least).T, np.where(candidates <= from_bottom, candidates, most).T)
-        up, down = rising[open_rows], falling[open_rows]
-        assured = np.partition(up @ low[0] + down @ low[1], count - k, axis=1)[:, count - k]
-        possible = up @ high[0] + down @ high[1] >= assured[:, None]
-        left = np.count_nonzero(possible, axis=1)
-        done = left <= 4 * k
-        for row, reach in zip(open_rows[done], possible[done], strict=True):
-            columns = np.flatnonzero(reach)
-            top, scores = _best(queries[row : row + 1] @ candidates[columns].T, k)
-            yield np.array([row]), columns[top], scores
-        open_rows = open_rows[~done]
-    if len(open_rows):
-        # Lists read to the end: both bounds are the score.
-        yield open_rows, *_best(queries[open_rows] @ candidates.T, k)
+    return np.float32 if peak < 1 << 24 else np.float64 if peak < 1 << 53 else np.int64
 
 
 def _vectors(column: pa.ListArray, width: int) -> np.ndarray:
@@ -99,24 +105,27 @@ def _search_cells(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
                 continue
             questions, asked = vectors[asks], ids[asks]
             candidates, offered = vectors[~asks], ids[~asks]
-            for at in range(0, len(questions), BATCH):
-                # One more than k, since a query may meet its own row.
-                for found, columns, scores in settle(questions[at : at + BATCH], candidates, k + 1):
-                    query = np.repeat(asked[at + found], columns.shape[1])
-                    vector = offered[columns.ravel()]
-                    other = query != vector
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(query[other]), pa.array(vector[other]),
-                         pa.array(scores.ravel()[other].astype(np.int64))],
-                        names=["query_id", "vec_id", "score"],
-                    )
+            kind = exact_kind(questions, candidates)
+            lists, found = SortedLists(candidates, kind), []
+            for at in range(0, len(asked), BATCH):
+                some = asked[at : at + BATCH]
+                best = lists.best(questions[at : at + BATCH].astype(kind), k, some[:, None] == offered)
+                found += [(own, columns, scores) for own, (columns, scores, _) in zip(some, best, strict=True) if len(columns)]
+            if found:
+                own, columns, scores = zip(*found, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own, [len(c) for c in columns])), pa.array(offered[np.concatenate(columns)]),
+                     pa.array(np.concatenate(scores))],
+                    names=["query_id", "vec_id", "score"],
+                )
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query row the k candidates with the largest inner products.
 
     Both sides have vec_id and embedding, whose components x count as floor(64 x). Ties go to the smaller
-    vec_id; fewer than k candidates are all returned. A candidate with the query's own vec_id is left out.
+    vec_id; fewer than k candidates are all returned. Candidates with the query's own vec_id are left out.
+    A query id that is repeated is asked once, with its least embedding; repeated candidates each take a rank.
     Rows with a null vec_id or a null, empty or non-finite embedding take no part. Components that a
     shorter vector lacks count as 0.
     """
@@ -126,7 +135,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP)
     def rows(side: DataFrame) -> DataFrame:
         return side.where(valid).select(F.col("vec_id").cast("long").alias("id"), "embedding")
 
-    asked, offered = rows(queries), rows(candidates)
+    asked, offered = rows(queries).groupBy("id").agg(F.min("embedding").alias("embedding")), rows(candidates)
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     candidate_blocks = max(1, -(-offered.count() // CANDIDATE_BLOCK))
 

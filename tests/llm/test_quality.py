@@ -73,3 +73,9 @@ def test_thresholds_stay_ordered():
     model = fit_ordinal(features, np.array([i % 4 for i in range(400)]), 4)
     assert np.all(np.diff(model.thresholds) >= 0)
     assert np.all(np.diff([model.score(f) for f in features[:4]]) > 0)
+
+
+def test_without_labels_every_text_stays(spark, make_docs, odd_rows):
+    docs = make_docs(odd_rows)
+    none = spark.createDataFrame([], "doc_id long, grade int")
+    assert drop_poor(docs, train_quality(docs, none)).count() == docs.where("text <> ''").count()

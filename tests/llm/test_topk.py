@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from sprintlake.llm import topk
-from sprintlake.llm.topk import settle, top_inner_products
+from sprintlake.llm.topk import SortedLists, exact_kind, search_embeddings, top_inner_products
+from tests.conftest import data_dir
 
 TYPE = "vec_id long, embedding array<float>, label int, cell int"
 
@@ -38,7 +39,6 @@ def test_against_all_scores(spark, rows, monkeypatch):
     assert run(queries, table) == expected(asked, rows, 20)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
     monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 31)
-    monkeypatch.setattr(topk, "BATCH", 3)
     assert run(queries, table) == expected(asked, rows, 20)
 
 
@@ -49,16 +49,31 @@ def test_few_and_no_candidates(spark):
     assert run(table.limit(0), table) == run(table, table.limit(0)) == []
 
 
-@pytest.mark.parametrize("scale", [1, 1 << 12, 1 << 24])
+def test_repeated_rows(spark):
+    rows = [(1, [1.0]), (1, [1.0]), (1, [2.0]), (2, [3.0]), (3, [1.0]), (3, [1.0]), (4, [0.5])]
+    table = spark.createDataFrame([(i, v, 1, 1) for i, v in rows], TYPE)
+    found = run(table.where("vec_id = 1"), table, 3)
+    assert found == [(1, 1, 2, 64 * 192), (1, 2, 3, 64 * 64), (1, 3, 3, 64 * 64)]
+
+
+@pytest.mark.parametrize("scale", [1, 1 << 12, 1 << 20])
 def test_settled_early_or_late_the_scores_are_exact(scale):
     draw = np.random.default_rng(1)
-    # A few candidates lie far above the rest, so most queries settle before the lists end.
-    candidates = draw.integers(-9, 10, (500, 6)) * scale
-    candidates[::50] *= 40
-    queries = np.abs(draw.integers(-9, 10, (40, 6))) * scale
-    found = {}
-    for rows, columns, scores in settle(queries, candidates, 3):
-        for row, column, score in zip(rows, columns, scores, strict=True):
-            found[int(row)] = sorted(zip(-score.astype(np.int64), column, strict=True))
-    exact = queries @ candidates.T
-    assert found == {q: sorted(zip(-exact[q], range(500), strict=True))[:3] for q in range(40)}
+    # A few dimensions weigh more than the others, as in most learned vectors.
+    weights = np.r_[np.full(6, 40), np.full(26, 3)]
+    candidates = draw.integers(-9, 10, (3000, 32)) * weights * scale
+    queries = draw.integers(-9, 10, (40, 32)) * weights * scale
+    kind = exact_kind(queries, candidates)
+    lists, exact = SortedLists(candidates, kind), queries @ candidates.T
+    found = lists.best(queries.astype(kind), 5, np.zeros((40, 3000), dtype=bool))
+    for (rows, best, still_open), scores in zip(found, exact, strict=True):
+        order = np.argsort(-scores, kind="stable")[:5]
+        assert rows.tolist() == order.tolist() and best.tolist() == scores[order].tolist()
+        assert still_open < 100  # nearly all candidates were dropped before the lists ended
+
+
+def test_embeddings_table(spark):
+    path = data_dir("sf0.001")
+    rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{path}/embeddings.parquet").collect()]
+    found = search_embeddings(spark, path).select("query_id", "rank", "vec_id", "score")
+    assert sorted(map(tuple, found.collect())) == expected([r for r in rows if r[0] % 20 == 0], rows, 20)
