@@ -19,12 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlake.functions.parse import ntz
+from sprintlake.functions.parse import ntz, parse_timestamp
 from sprintlake.functions.text import clean_headers
 from sprintlake.operators.latest import latest_by
 from sprintlake.operators.merge import append_new_columns, check_unambiguous, merge_upsert
 from sprintlake.sources.layers import LayerStore, same_keys
-from sprintlake.sources.tables import EmptyExtractError
+from sprintlake.sources.tables import EmptyExtractError, materialize
 
 LOG = logging.getLogger("sprintlake")
 
@@ -130,6 +130,29 @@ def load_history(spark: SparkSession, exports: DataFrame, root: str, exports_per
     return store
 
 
+def load_skipped_rows(store: LayerStore, exports: DataFrame) -> DataFrame:
+    """Add every version that the stored history lacks, as left behind by loading rows at or after a mark.
+
+    Returns one row per added pair: the latest export that holds it, and how many days its update lies below the
+    latest one stored (NULL if it has no readable update time). Only keys are compared; full rows are read for
+    what is missing. Running it again adds nothing.
+    """
+    stored = store.read("history")
+    pairs = exports.select(*PAIR).distinct()
+    held = stored.select(*PAIR)
+    missing = materialize(pairs.join(held, same_keys(pairs, held, PAIR), "left_anti"), "missing_pairs")
+    update = parse_timestamp(F.col("updated"))
+    mark = stored.agg(F.max(F.to_date(update)).alias("mark")).select("mark").scalar()
+    rows = prepare_exports(exports)
+    version = store.table.new_version()
+    store.stage(version, "history", latest_rows_per_pair(rows.join(missing, same_keys(rows, missing, PAIR), "left_semi")))
+    added = store.staged(version, "history")
+    report = materialize(added.select(*PAIR, "export_date", F.datediff(mark, F.to_date(update)).alias("days_below")), "skipped")
+    if not missing.isEmpty():
+        store.commit(version)
+    return report
+
+
 def upsert_export(history: DataFrame, export: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Generic upsert of one cleaned export into a history, with ambiguity detection."""
     src = export.dropDuplicates()

@@ -33,11 +33,13 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def sheet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def sheet_scan(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
+               base: str | None = None) -> DataFrame:
     """Read sheet exports delivered as CSV files with a header row, every column as text.
 
     Quoted fields may hold doubled quotes and newlines; an empty unquoted field
-    is NULL. One task reads a file whole, and many weekly files load in parallel.
+    is NULL. One task reads a file whole, and many weekly files load in parallel. With a `schema` columns go by
+    position; `base` is the folder from which on folder names are columns.
     """
     reader = (
         spark.read.option("header", True)
@@ -49,7 +51,9 @@ def sheet_scan(spark: SparkSession, path: str, schema: T.StructType | None = Non
         .option("enforceSchema", False)
     )
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", True)
+    if base is not None:
+        reader = reader.option("basePath", base)
     return reader.csv(path)
 
 
