@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.config import DEFAULTS, Settings
 from sprintlake.jobs import sql as Q
+from sprintlake.operators.latest import latest_by
 from sprintlake.plans import dimensions as D
 from sprintlake.plans import effort as E
 from sprintlake.plans.history import EFFORT_SOURCE_COLUMNS, TYPED_SOURCE_COLUMNS, history_from_exports, load_history
@@ -88,10 +89,12 @@ class Sources:
         return E.fct_dev_effort(self.effort_rows(s), self.calendar(s=s), s)
 
     def wide(self, s: Settings = DEFAULTS) -> DataFrame:
-        typed = self.typed(s)
+        rows = self.effort_rows(s)
         cal = self.calendar(s=s)
-        fact = E.fct_dev_effort(typed, cal, s)
-        return E.obt_dev_performance(fact, self.developers(s), cal, D.dim_ticket_latest(typed), s)
+        fact = E.fct_dev_effort(rows, cal, s)
+        # The wide table needs only the latest status, for which titles and dates are not read.
+        latest = latest_by(rows, ["TCK_ID"], ["UPD_DT", "TCK_STS"], keep=["TCK_STS"])
+        return E.obt_dev_performance(fact, self.developers(s), cal, latest, s)
 
 
 def stored(spark: SparkSession, source_dir: str, *name: str) -> str:

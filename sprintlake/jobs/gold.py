@@ -12,16 +12,16 @@ from sprintlake.jobs import sql as Q
 from sprintlake.jobs.core import Sources, stored
 from sprintlake.plans import gold as G
 from sprintlake.plans.dimensions import valid_roster
-from sprintlake.sources.tables import check_not_null, publish_view, replace_table
+from sprintlake.sources.tables import check_not_null, publish_view, replace_counted
 
 
 TABLES = ("gold_fct_dev_effort", "gold_dim_ticket", "gold_dim_developer", "gold_dim_sprint_date")
 
 
-def _publish(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def _publish(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, tuple[DataFrame, int]]:
     """Check the key columns of the inputs, then compute and write each table once and publish its view.
 
-    Picking a latest row or renaming a column cannot make a key NULL, so the keys of the typed rows, the
+    Returns each table with its number of rows. Picking a latest row or renaming a column cannot make a key NULL, so the keys of the typed rows, the
     valid roster lines and the calendar settle the check before anything is written.
     """
     src = Sources(spark, source_dir, stage=True)
@@ -40,30 +40,30 @@ def _publish(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict
         "gold_dim_developer": lambda: G.gold_dim_developer(src.table("developer_roster")),
         "gold_dim_sprint_date": lambda: G.gold_dim_sprint_date(calendar),
     }
-    written = {name: replace_table(build[name](), stored(spark, source_dir, "gold", name)) for name in names}
-    for name, table in written.items():
+    written = {name: replace_counted(build[name](), stored(spark, source_dir, "gold", name)) for name in names}
+    for name, (table, _) in written.items():
         publish_view(table, name)
     return written
 
 
 def gold_fct_dev_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest version of each ticket in each listed sprint, checked and written as the gold fact."""
-    return _publish(spark, source_dir, ["gold_fct_dev_effort"])["gold_fct_dev_effort"]
+    return _publish(spark, source_dir, ["gold_fct_dev_effort"])["gold_fct_dev_effort"][0]
 
 
 def gold_dim_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per ticket from its latest version, checked and written as the gold ticket table."""
-    return _publish(spark, source_dir, ["gold_dim_ticket"])["gold_dim_ticket"]
+    return _publish(spark, source_dir, ["gold_dim_ticket"])["gold_dim_ticket"][0]
 
 
 def gold_dim_developer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Developers with project end date and current flag, checked and written."""
-    return _publish(spark, source_dir, ["gold_dim_developer"])["gold_dim_developer"]
+    return _publish(spark, source_dir, ["gold_dim_developer"])["gold_dim_developer"][0]
 
 
 def gold_dim_sprint_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sprint calendar, checked and written as the gold calendar."""
-    return _publish(spark, source_dir, ["gold_dim_sprint_date"])["gold_dim_sprint_date"]
+    return _publish(spark, source_dir, ["gold_dim_sprint_date"])["gold_dim_sprint_date"][0]
 
 
 REPORT_SCHEMA = T.StructType(
@@ -82,7 +82,7 @@ def gold_star_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     layer untouched.
     """
     written = _publish(spark, source_dir, TABLES)
-    return spark.createDataFrame([(name, table.count(), 0) for name, table in written.items()], REPORT_SCHEMA)
+    return spark.createDataFrame([(name, rows, 0) for name, (_, rows) in written.items()], REPORT_SCHEMA)
 
 
 GOLD_ORDER_SQL = "UPD_DT DESC, TCK_STS DESC, STR_PNT DESC, DEV_ID DESC"

@@ -19,13 +19,18 @@ def dim_ticket(rows: DataFrame, count: str = "rows") -> DataFrame:
 
     `count="rows"` flags a ticket with more than one typed row (two versions in
     one sprint count twice); `count="sprints"` needs more than one distinct
-    sprint. Both sides of the join are reduced on the map side first, and a
-    ticket with very many combinations can be split between tasks.
+    sprint. Rows are counted per combination first, so both sides of the join come
+    from one pass over them, and a ticket with very many combinations can be split
+    between tasks.
     """
-    combos = rows.select(*TICKET_ATTRS).distinct()
-    counted = F.countDistinct("PI_ID") if count == "sprints" else F.count(F.lit(1))
-    delayed = rows.groupBy("TCK_ID").agg((counted > 1).alias("DLAY_FLG"))
-    return combos.join(delayed, "TCK_ID").select(*TICKET_ATTRS, "DLAY_FLG")
+    combos = rows.groupBy(*TICKET_ATTRS).agg(F.count(F.lit(1)).alias("_n"))
+    if count == "sprints":
+        delayed = rows.groupBy("TCK_ID").agg((F.countDistinct("PI_ID") > 1).alias("DLAY_FLG"))
+        return combos.join(delayed, "TCK_ID").select(*TICKET_ATTRS, "DLAY_FLG")
+    per_ticket = combos.groupBy("TCK_ID").agg(F.sum("_n").alias("_all"))
+    # Using a combination's own count too keeps both sides alike, so Spark computes them once.
+    delayed = (F.col("_n") > 1) | (F.col("_all") > 1)
+    return combos.join(per_ticket, "TCK_ID").select(*TICKET_ATTRS, delayed.alias("DLAY_FLG"))
 
 
 def dim_ticket_latest(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -117,6 +117,13 @@ def check_not_null(df: DataFrame, columns: Iterable[str], table: str) -> int:
     return rows
 
 
+def replace_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """`replace_table` with the number of rows, which is counted while they are written."""
+    table = VersionedTable(df.sparkSession, path)
+    rows = table.replace(df)
+    return table.read(), rows
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Rebuild a stored table in full and return it as read back.
 
@@ -124,9 +131,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     written. Until then, and after a failed write, readers see the version
     before; frames read earlier stay readable.
     """
-    table = VersionedTable(df.sparkSession, path)
-    table.replace(df)
-    return table.read()
+    return replace_counted(df, path)[0]
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -294,5 +299,6 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, kind: str = "replace", exports=(), batch_id: int | None = None,
                 compact_bytes: int | None = None) -> int:
-        version = self.write_version(df, compact_bytes)
-        return self.commit(version, kind, exports, batch_id)
+        counted = Observation()
+        version = self.write_version(df.observe(counted, F.count(F.lit(1)).alias("rows")), compact_bytes)
+        return self.commit(version, kind, exports, batch_id, counted.get.get("rows", 0))
