@@ -76,7 +76,7 @@ class Sources:
         return self._materialized("typed", lambda: typed_rows_of(self.typed_history(), s))
 
     def calendar(self, as_of: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
-        """The daily calendar; one object per job and settings, so its size is checked once."""
+        """The daily calendar; one object per job and settings."""
         key = ("calendar", as_of, id(s))
         if key not in self._layers:
             self._layers[key] = D.dim_sprint_date(self.table("sprint_period"), as_of, s)

@@ -1,7 +1,7 @@
 """Reports over the star: effort, status, products, capacity and leave.
 
 Every report reduces its input with partial-aggregating groupBys before any
-join; the only broadcasts are of calendar-sized tables, checked before use.
+join; the only broadcasts are of the sprint calendar, which holds one row per day.
 """
 
 from __future__ import annotations
