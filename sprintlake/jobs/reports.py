@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintlake.jobs import sql as Q
-from sprintlake.jobs.core import Sources
+from sprintlake.jobs.core import Sources, stored
 from sprintlake.plans import dimensions as D
 from sprintlake.plans import gold as G
 from sprintlake.plans import reports as R
+from sprintlake.plans.upkeep import ProductReport
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,6 +50,14 @@ def product_sprint_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.product_sprint_effort(src.wide(), src.table("ticket_product"))
 
 
+def report_upkeep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored product report up to date and return which published figures each export changed."""
+    src = Sources(spark, source_dir)
+    report = ProductReport(spark, stored(spark, source_dir, "gold", "product_report"))
+    report.update(src.exports(), *(src.table(n) for n in ("developer_roster", "sprint_period", "ticket_product")))
+    return report.changes()
+
+
 def developer_leave_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct weekday leave days per developer and sprint."""
     src = Sources(spark, source_dir)
@@ -125,7 +134,7 @@ FROM one GROUP BY 1, 2, 3"""
 PRODUCT_SPRINT_EFFORT_SQL = Q.with_ctes(*WIDE_BASE) + """,
 one AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TCK_ID, PI_RP_ID
-                     ORDER BY UPD_DT DESC, STR_PNT DESC, PRN_ID DESC, CMP_DT DESC NULLS LAST, PRN_FLG DESC,
+                     ORDER BY UPD_DT DESC, STR_PNT DESC, CMP_DT DESC NULLS LAST, PRN_ID DESC, PRN_FLG DESC,
                               DEV_NM DESC, SPK_NM DESC, ROLE DESC, PI_NUM DESC, ITR_ID DESC, ACT_FLG DESC,
                               TCK_STS DESC) rn
                  FROM wide) WHERE rn = 1),

@@ -51,6 +51,12 @@ def ticket_product_pairs(ticket_product: DataFrame) -> DataFrame:
     return ticket_product.where(F.col("PRD_NM").isNotNull()).select("TCK_ID", "PRD_NM").distinct()
 
 
+def normalised_products(ticket_product: DataFrame) -> DataFrame:
+    """Distinct (TCK_ID, PRODUCT) with the product's name trimmed and in upper case."""
+    named = ticket_product.where(F.col("PRD_NM").isNotNull())
+    return named.select("TCK_ID", F.upper(F.trim("PRD_NM")).alias("PRODUCT")).distinct()
+
+
 def weekly_product_status(rows: DataFrame, ticket_product: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Tickets per product, week and status from each ticket's latest row in each week."""
     dated = rows.where(F.col("UPD_DT") > ntz(s.sentinel_ts)).withColumn(
@@ -71,14 +77,12 @@ def velocity_by_spoke(wide: DataFrame) -> DataFrame:
 
 
 def product_sprint_effort(wide: DataFrame, ticket_product: DataFrame) -> DataFrame:
-    """Reported and completed points per product (trimmed, upper-cased name) and PI."""
-    one = latest_by(wide, ["TCK_ID", "PI_RP_ID"], ["UPD_DT", "STR_PNT"])
-    products = (
-        ticket_product.where(F.col("PRD_NM").isNotNull())
-        .select("TCK_ID", F.upper(F.trim("PRD_NM")).alias("PRODUCT"))
-        .distinct()
-    )
-    return one.join(products, "TCK_ID").groupBy("PRODUCT", "PI_NUM").agg(
+    """Reported and completed points per product (trimmed, upper-cased name) and PI.
+
+    A ticket counts per sprint as its latest update has it; ties go to more points, then to completed work.
+    """
+    one = latest_by(wide, ["TCK_ID", "PI_RP_ID"], ["UPD_DT", "STR_PNT", "CMP_DT"])
+    return one.join(normalised_products(ticket_product), "TCK_ID").groupBy("PRODUCT", "PI_NUM").agg(
         F.sum("STR_PNT").alias("points"),
         _done_points().alias("done_points"),
         F.countDistinct("TCK_ID").alias("tickets"),

@@ -8,6 +8,8 @@ history it reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ TYPED_COLUMNS = [
 ]
 
 
-def typed_versions(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def typed_versions(history: DataFrame, s: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per history row with a key, sprint list still unsplit (column SPRINTS).
 
-    A history restricted to some columns gives the typed columns that stem from them.
+    A history restricted to some columns gives the typed columns that stem from them. Columns in `keep` are
+    passed on as they are.
     """
     texts = {
         "parent_key": "PRN_ID", "assignee_account_id": "DEV_ID", "sprint": "SPRINTS", "assignee": "ASN_NM",
@@ -39,6 +42,7 @@ def typed_versions(history: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
         *(F.coalesce(c, F.lit(s.undefined)).alias(name) for c, name in texts.items() if c in history.columns),
         *(column for c, column in typed.items() if c in history.columns),
         timestamp_or_sentinel("updated", s).alias("UPD_DT"),
+        *keep,
     )
 
 
