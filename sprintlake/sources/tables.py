@@ -201,6 +201,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._commits: list | None = None
         self._own: set[str] = set()
+        self._made: set[str] = set()
         self._retired: dict[str, float] = {}
 
     def commits(self) -> list:
@@ -250,9 +251,27 @@ class VersionedTable:
             self._own.remove(version)
             self._retired[version] = now
         for version in [v for v, since in self._retired.items() if now - since >= KEEP_SECONDS]:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(version))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            del self._retired[version]
+            self._delete(version)
+
+    def _delete(self, version: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(version))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._made.discard(version)
+        self._own.discard(version)
+        self._retired.pop(version, None)
+
+    def purge(self) -> list[str]:
+        """Delete every version but the current one at once, so that nothing it no longer holds can be read.
+
+        For tables whose current version is complete in itself. Only versions that this object wrote are deleted; returns the folders of the others, to be deleted by hand.
+        """
+        current = self.current_version()
+        for version in self._made - {current}:
+            self._delete(version)
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/data")
+        files = found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        left = (f.getPath().getName() for f in files.listStatus(found)) if files.exists(found) else ()
+        return sorted(self.path(name) for name in left if name != current)
 
     def read(self) -> DataFrame:
         v = self.current_version()
@@ -263,6 +282,7 @@ class VersionedTable:
     def new_version(self) -> str:
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._own.add(version)
+        self._made.add(version)
         return version
 
     def write_version(self, df: DataFrame, compact_bytes: int | None = None) -> str:

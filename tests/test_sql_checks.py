@@ -68,6 +68,7 @@ CASES = [
     (incremental.fact_open_mark_filter, incremental.FACT_OPEN_MARK_FILTER_SQL),
     (incremental.calendar_mark_filter, incremental.CALENDAR_MARK_FILTER_SQL),
     (incremental.calendar_rebuild_on_change, incremental.CALENDAR_REBUILD_ON_CHANGE_SQL),
+    (incremental.developer_erasure, incremental.DEVELOPER_ERASURE_SQL),
     (incremental.weekly_full_refresh, incremental.WEEKLY_FULL_REFRESH_SQL),
     (incremental.weekly_incremental_refresh, incremental.WEEKLY_INCREMENTAL_REFRESH_SQL),
 ]
