@@ -1,12 +1,14 @@
 """Benchmark decontamination: find test items inside documents of any length.
 
 A short item makes up a vanishing part of a long document, so their similarity says nothing; what counts
-is how much of the item the document contains. Each item keeps a MinHash
-sketch of its own five-word shingles, and a document is probed for the sketched shingles: the share it
-holds estimates the containment. Small items keep all their shingles. Whatever the sketches let through
-is verified by the containment of the whole item.
-
-The test items are shipped to the tasks in parts of a bounded size, each part checked in the same scan.
+is how much of the item the document contains. Items are partitioned by size, and in each partition they are
+known by MinHash sketches of their own five-word shingles. A document is probed for the sketched shingles: the
+share it holds estimates the containment, and how far the estimate may fall short depends on the partition. The
+smallest items keep all their shingles. Whatever the sketches let through is verified by the containment of
+the whole item.
+
+A large benchmark is shipped to the tasks in parts of a bounded size, by ascending item size. Each part is one
+scan whose result is written before the next begins, so neither the driver nor a task holds more than a part.
 """
 
 from __future__ import annotations
@@ -29,29 +31,20 @@ _FLAG_BITS = 20
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
 
-class ItemSketches:
-    """Shingles and MinHash sketches of test items that have at least `words` words, and at most `most` if given."""
-
-    def __init__(self, items: pa.Table, words: int = SHINGLE_WORDS, containment: float = CONTAINMENT,
-                 most: int | None = None):
-        self.words, self.containment = words, containment
-        self.ids, self.sets, sketches = [], [], []
-        for item_id, text in zip(items.column("item_id").to_pylist(), items.column("text").to_pylist(), strict=True):
-            hashes, _ = word_hashes(*text_buffers(pa.array([text], pa.string())))
-            if words <= len(hashes) <= (most or len(hashes)):
-                self.ids.append(item_id)
-                self.sets.append(np.unique(shingle_hashes(hashes, words)))
-                sketches.append(self._sketch(self.sets[-1]))
-        self.sketch_sizes = np.array([len(s) for s in sketches], dtype=np.int64)
-        # The estimate may lie five standard deviations below the containment asked for.
-        spread = 5 * np.sqrt(containment * (1 - containment) / np.maximum(self.sketch_sizes, 1))
-        whole = self.sketch_sizes == np.array([len(s) for s in self.sets])
-        self.least = np.where(whole, containment, np.maximum(containment - spread, 1e-9))
-        marks = np.concatenate([np.empty(0, dtype=np.uint64), *sketches])
+class SizePartition:
+    """Test items of similar size, given by their distinct runs of `words` words."""
+
+    def __init__(self, ids: list, sets: list[np.ndarray], words: int, containment: float):
+        self.ids, self.sets, self.words, self.containment = ids, sets, words, containment
+        sketches = [self._sketch(s) for s in sets]
+        self.sketch_sizes = np.array([len(s) for s in sketches])
+        whole = all(len(sketch) == len(s) for sketch, s in zip(sketches, sets, strict=True))
+        # An estimate may lie five standard deviations below the containment asked for.
+        spread = 0 if whole else 5 * np.sqrt(containment * (1 - containment) / self.sketch_sizes.min())
+        self.least = max(containment - spread, 1e-9)
+        marks = np.concatenate(sketches)
         order = np.argsort(marks)
         self.marks, self.owners = marks[order], np.repeat(np.arange(len(sketches)), self.sketch_sizes)[order]
-        self.flags = np.zeros(1 << _FLAG_BITS, dtype=bool)
-        self.flags[self.marks & np.uint64((1 << _FLAG_BITS) - 1)] = True
 
     @staticmethod
     def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -61,66 +54,120 @@ class ItemSketches:
         seeds = mix(np.arange(1, SKETCH + 1, dtype=np.uint64))
         return np.unique(shingles[mix(shingles[None, :] ^ seeds[:, None]).argmin(axis=1)])
 
-    def find(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text the items it contains."""
+    def contained(self, own: np.ndarray) -> list[dict]:
+        """The items found among a text's distinct shingles."""
+        counts = np.bincount(self.owners[np.isin(self.marks, own)], minlength=len(self.ids))
+        likely = np.flatnonzero((counts > 0) & (counts >= self.least * self.sketch_sizes))
+        shares = ((self.ids[i], float(np.isin(self.sets[i], own).mean())) for i in likely)
+        return [{"item_id": item, "containment": share} for item, share in shares if share >= self.containment]
+
+
+def size_partitions(items: pa.Table, words: int = SHINGLE_WORDS, containment: float = CONTAINMENT,
+                    short_items: bool = False) -> list[SizePartition]:
+    """Partition items by their number of shingles: up to SKETCH, then up to twice as many, and so on.
+
+    Items of fewer than `words` words, if wanted, form partitions by their number of words.
+    """
+    groups: dict[tuple[int, int], tuple[list, list]] = {}
+    for item_id, text in zip(items.column("item_id").to_pylist(), items.column("text").to_pylist(), strict=True):
+        hashes, _ = word_hashes(*text_buffers(pa.array([text], pa.string())))
+        run = min(words, len(hashes))
+        if run == words or (run and short_items):
+            shingles = np.unique(shingle_hashes(hashes, run))
+            ids, sets = groups.setdefault((run, ((len(shingles) - 1) // SKETCH).bit_length()), ([], []))
+            ids.append(item_id)
+            sets.append(shingles)
+    return [SizePartition(*group, run, containment if run == words else 1.0) for (run, _), group in sorted(groups.items())]
+
+
+def _finder(partitions: list[SizePartition]) -> Callable[[pa.Array], pa.Array]:
+    by_run: dict[int, list[SizePartition]] = {}
+    for p in partitions:
+        by_run.setdefault(p.words, []).append(p)
+    low_bits = np.uint64((1 << _FLAG_BITS) - 1)
+    marks = {run: np.unique(np.concatenate([p.marks for p in group])) for run, group in by_run.items()}
+    flags = {run: np.zeros(1 << _FLAG_BITS, dtype=bool) for run in by_run}
+    for run, known in marks.items():
+        flags[run][known & low_bits] = True
+
+    def find(texts: pa.Array) -> pa.Array:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         words, starts = word_hashes(*text_buffers(texts))
-        if len(words) < self.words or not len(self.marks):
-            return found
-        shingles = shingle_hashes(words, self.words)
-        hits = np.flatnonzero(self.flags[shingles & np.uint64((1 << _FLAG_BITS) - 1)])
-        hits = hits[np.isin(shingles[hits], self.marks)]
-        rows = np.searchsorted(starts, hits, side="right") - 1
-        inside = hits + self.words <= starts[rows + 1]
-        for row in np.unique(rows[inside]):
-            own = np.unique(shingles[starts[row] : starts[row + 1] - self.words + 1])
-            held = np.isin(self.marks, own)
-            counts = np.bincount(self.owners[held], minlength=len(self.ids))
-            for item in np.flatnonzero((counts > 0) & (counts >= self.least * self.sketch_sizes)):
-                share = np.isin(self.sets[item], own).mean()
-                if share >= self.containment:
-                    found[row].append({"item_id": self.ids[item], "containment": float(share)})
-        return found
-
-
-def _finder(sketches: list[ItemSketches]) -> Callable[[pa.Array], pa.Array]:
-    def find(texts: pa.Array) -> pa.Array:
-        found = zip(*(s.find(texts) for s in sketches), strict=True)
-        return pa.array([[leak for leaks in row for leak in leaks] for row in found], _FOUND)
+        for run, group in by_run.items():
+            if len(words) < run:
+                continue
+            shingles = shingle_hashes(words, run)
+            hits = np.flatnonzero(flags[run][shingles & low_bits])
+            hits = hits[np.isin(shingles[hits], marks[run])]
+            rows = np.searchsorted(starts, hits, side="right") - 1
+            for row in np.unique(rows[hits + run <= starts[rows + 1]]):
+                own = np.unique(shingles[starts[row] : starts[row + 1] - run + 1])
+                for partition in group:
+                    found[row] += partition.contained(own)
+        return pa.array(found, _FOUND)
 
     return find
 
 
-def leaked_items(text: Column | str, benchmark: DataFrame, containment: float = CONTAINMENT,
-                 words: int = SHINGLE_WORDS, short_items: bool = False) -> Column:
-    """Test items that a text contains, as an array of (item_id, containment).
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The items in parts of about PART_BYTES, by ascending size; a size with more text than that is dealt by hash."""
+    rows = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    size = F.length(F.bin(F.octet_length("text").cast("long")))
+    totals = rows.groupBy(size.alias("size")).agg(F.sum(F.octet_length("text")).alias("bytes")).orderBy("size").collect()
+    parts, sizes, held = [], [], 0
+    for total in totals:
+        if sizes and held + total["bytes"] > PART_BYTES:
+            parts.append(rows.where(size.isin(sizes)))
+            sizes, held = [], 0
+        if total["bytes"] > PART_BYTES:
+            count = total["bytes"] // PART_BYTES + 1
+            deal = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+            parts += [rows.where((size == total["size"]) & (deal == i)) for i in range(count)]
+        else:
+            sizes.append(total["size"])
+            held += total["bytes"]
+    return parts + ([rows.where(size.isin(sizes))] if sizes else [])
+
+
+def _leaks(text: Column | str, part: DataFrame, containment: float, words: int, short_items: bool) -> Column:
+    partitions = size_partitions(part.toArrow(), words, containment, short_items)
+    return F.arrow_udf(_finder(partitions), LEAKS_TYPE).asNondeterministic()(text)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT, words: int = SHINGLE_WORDS,
+               short_items: bool = False) -> DataFrame:
+    """The rows of `docs` that contain test items, once per item, with item_id and containment instead of the text.
 
     `benchmark` has item_id and text. An item is found if at least the share `containment` of its
     distinct `words`-word shingles occurs in the text; case and white space don't matter. Any text may hold
     items with fewer words by chance, so they are only looked for with `short_items`, as exact sequences of
-    words. Null and empty texts contain none.
+    words. Null and empty texts contain none. Repeated items are found each; columns of `docs` named like the
+    new ones are replaced.
     """
-    rows = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // PART_BYTES + 1
-    found = []
-    for part in range(parts):
-        items = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow()
-        sketches = [ItemSketches(items, words, containment)]
-        if short_items:
-            short = (ItemSketches(items, size, 1.0, most=size) for size in range(1, words))
-            sketches += [s for s in short if s.ids]
-        found.append(F.arrow_udf(_finder(sketches), LEAKS_TYPE).asNondeterministic()(text))
-    return F.concat(*found)
-
-
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` that contain no test item."""
-    return docs.where(F.size(leaked_items("text", benchmark)) == 0)
+    parts = _parts(benchmark)
+    kept = [c for c in docs.columns if c.lower() not in ("text", "item_id", "containment")]
+    found = docs.select(*kept, F.lit(None).cast(LEAKS_TYPE).alias("_leaks")).limit(0).select(*kept, F.inline("_leaks"))
+    for part in parts:
+        leaks = docs.select(*kept, _leaks("text", part, containment, words, short_items).alias("_leaks"))
+        leaks = leaks.select(*kept, F.inline("_leaks"))
+        if len(parts) == 1:
+            return leaks
+        found = found.union(leaks.checkpoint())
+    return found
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT, words: int = SHINGLE_WORDS,
+               short_items: bool = False) -> DataFrame:
+    """The rows of `docs` that contain no test item, found as in `find_leaks`; null and empty texts stay."""
+    parts = _parts(benchmark)
+    for part in parts:
+        docs = docs.where(F.size(_leaks("text", part, containment, words, short_items)) == 0)
+        if len(parts) > 1:
+            docs = docs.checkpoint()
+    return docs
 
 
 def find_document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, item_id, containment) for every test item that a document contains."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    leaks = leaked_items("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=True)
-    return docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks")).distinct()
+    return find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=True).distinct()

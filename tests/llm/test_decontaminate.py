@@ -1,7 +1,7 @@
 import pytest
 
 from sprintlake.llm import decontaminate
-from sprintlake.llm.decontaminate import drop_leaks, leaked_items
+from sprintlake.llm.decontaminate import drop_leaks, find_leaks, size_partitions
 from tests.llm.conftest import prose
 
 ITEMS = {1: prose(21, 15), 2: prose(22, 80), 3: "too short", 4: None, 5: prose(23, 300)}
@@ -26,22 +26,41 @@ def docs(make_docs, odd_rows):
     ])
 
 
+FOUND = {10: {1: 1.0}, 11: {2: 62 / 76}, 13: {1: 1.0, 5: 1.0}}
+
+
+def _by_doc(leaks):
+    found = {}
+    for r in leaks.collect():
+        found.setdefault(r["doc_id"], {})[r["item_id"]] = r["containment"]
+    return found
+
+
 def test_items_are_found_by_containment(docs, benchmark_items):
-    rows = docs.select("doc_id", leaked_items("text", benchmark_items).alias("leaks")).collect()
-    found = {r["doc_id"]: {x["item_id"]: x["containment"] for x in r["leaks"]} for r in rows if r["leaks"]}
-    assert found == {10: {1: 1.0}, 11: {2: 62 / 76}, 13: {1: 1.0, 5: 1.0}}
+    found = find_leaks(docs, benchmark_items)
+    assert found.columns == [*(c for c in docs.columns if c != "text"), "item_id", "containment"]
+    assert _by_doc(found) == FOUND
 
 
 def test_short_items_are_found_as_exact_sequences(spark, make_docs):
     items = spark.createDataFrame([(1, "Too short"), (2, "Oslo"), (3, "one two three four"), (4, "")], "item_id long, text string")
     texts = make_docs({1: "it is too\nshort for that", 2: "short too", 3: "zero one two three four oslo", 4: "one two three", 5: "too"})
-    rows = texts.select("doc_id", leaked_items("text", items, short_items=True).alias("leaks")).collect()
-    assert {r["doc_id"]: {x["item_id"]: x["containment"] for x in r["leaks"]} for r in rows if r["leaks"]} == {
-        1: {1: 1.0}, 3: {2: 1.0, 3: 1.0}}
+    assert _by_doc(find_leaks(texts, items, short_items=True)) == {1: {1: 1.0}, 3: {2: 1.0, 3: 1.0}}
+
+
+def test_items_are_partitioned_by_size(benchmark_items):
+    assert [p.ids for p in size_partitions(benchmark_items.toArrow())] == [[1], [2], [5]]
+    assert [p.ids for p in size_partitions(benchmark_items.toArrow(), short_items=True)] == [[3], [1], [2], [5]]
+
+
+def test_repeated_items_are_found_each(docs, benchmark_items):
+    twice = benchmark_items.union(benchmark_items)
+    assert find_leaks(docs, twice).count() == 2 * find_leaks(docs, benchmark_items).count()
 
 
 def test_parts_of_the_benchmark_give_the_same_result(docs, benchmark_items, monkeypatch):
     monkeypatch.setattr(decontaminate, "PART_BYTES", 1000)
+    assert _by_doc(find_leaks(docs, benchmark_items)) == FOUND
     kept = drop_leaks(docs, benchmark_items)
     assert kept.columns == docs.columns
     assert docs.count() - kept.count() == 3
@@ -51,3 +70,4 @@ def test_parts_of_the_benchmark_give_the_same_result(docs, benchmark_items, monk
 def test_empty_tables(docs, benchmark_items):
     assert drop_leaks(docs, benchmark_items.limit(0)).count() == docs.count()
     assert drop_leaks(docs.limit(0), benchmark_items).count() == 0
+    assert find_leaks(docs, benchmark_items.limit(0)).count() == find_leaks(docs.limit(0), benchmark_items).count() == 0
