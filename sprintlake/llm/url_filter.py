@@ -25,8 +25,8 @@ RULES = (
     ("com/de/", "block"),
 )
 
-# Labelled URLs, made up for training: 1 marks advertising, tracking, gambling, adult, pharmacy and
-# link-farm sites.
+# Labelled URLs, made up for training: 1 marks sites of advertising, tracking, gambling, adult content, pills,
+# dubious money, pirated software and bought links.
 LABELLED_URLS = (
     ("https://ads.shop-banner.example/click/17", 1),
     ("https://track.ads-server.example/pixel.gif", 1),
@@ -36,24 +36,49 @@ LABELLED_URLS = (
     ("https://popunder-ads.example/en/71", 1),
     ("https://casino-royal.example/en/bonus", 1),
     ("https://www.online-casino.example/slots/12", 1),
-    ("http://casino-win.example/de/4411", 1),
-    ("https://free-bets.example/en/901", 1),
     ("https://sports-bets.example/odds/5", 1),
     ("https://blog.best-bets.example/fr/18", 1),
     ("https://poker-win.example/en/table/3", 1),
-    ("https://cheap-pills.example/buy/21", 1),
     ("http://www.diet-pills.example/en/77", 1),
     ("https://pills-online.example/order/6", 1),
     ("https://cheap-meds.example/en/190", 1),
     ("https://adult-cams.example/live/2", 1),
-    ("https://www.adult-x.example/en/5120", 1),
     ("http://x-adult-video.example/watch/31", 1),
     ("https://xxx-tube.example/en/8", 1),
     ("https://spam-links.example/farm/1", 1),
     ("http://link-farm.example/en/4402", 1),
-    ("https://m.spam-farm.example/de/12", 1),
     ("https://free-money-win.example/en/3", 1),
     ("https://cheap-replica.example/shop/45", 1),
+    ("https://casino-gambling.example/roulette/8", 1),
+    ("https://jackpot-slots.example/spin/20", 1),
+    ("https://www.betting-tips.example/odds/today", 1),
+    ("https://lottery-winner.example/claim/7", 1),
+    ("https://free-spins-bonus.example/en/61", 1),
+    ("https://www.pharmacy-discount.example/order/tablets", 1),
+    ("https://generic-viagra.example/buy/14", 1),
+    ("https://weight-loss-miracle.example/en/2", 1),
+    ("https://cheap-steroids.example/shop/9", 1),
+    ("https://sexy-webcam.example/live/44", 1),
+    ("https://hot-dating-girls.example/en/18", 1),
+    ("https://m.porn-videos.example/watch/903", 1),
+    ("https://escort-dating.example/city/5", 1),
+    ("https://payday-loans.example/apply/now", 1),
+    ("https://instant-cash-loan.example/en/33", 1),
+    ("https://bitcoin-doubler.example/invest/1", 1),
+    ("https://crypto-giveaway.example/claim/88", 1),
+    ("https://get-rich-quick.example/en/6", 1),
+    ("https://replica-watches.example/shop/rolex", 1),
+    ("https://free-download-crack.example/keygen/12", 1),
+    ("https://serial-keygen.example/download/70", 1),
+    ("https://www.seo-backlinks.example/buy/1000", 1),
+    ("https://buy-followers.example/order/5", 1),
+    ("https://cheap-essay-writing.example/order/3", 1),
+    ("https://banner-exchange.example/click/41", 1),
+    ("https://affiliate-clicks.example/redirect/6", 1),
+    ("https://telemetry-tracker.example/beacon/2", 1),
+    ("https://retargeting-pixels.example/collect/5", 1),
+    ("https://secure-login-verify.example/account/update", 1),
+    ("https://prize-survey.example/win/iphone", 1),
     ("https://news.harbour.example/en/40021", 0),
     ("https://www.library.example/de/17357", 0),
     ("https://blog.gardening.example/en/tomatoes", 0),
@@ -80,6 +105,34 @@ LABELLED_URLS = (
     ("https://encyclopedia.example/fr/9246", 0),
     ("https://www.football-club.example/en/48381", 0),
     ("http://translation.example/es/18262", 0),
+    ("https://www.hospital-trust.example/en/visiting", 0),
+    ("https://dictionary.example/en/word/harvest", 0),
+    ("https://botanic-garden.example/en/collections/ferns", 0),
+    ("https://www.cycling-routes.example/fr/alps", 0),
+    ("https://bakery-school.example/en/bread/rye", 0),
+    ("https://national-archive.example/en/letters/1914", 0),
+    ("https://sailing-club.example/en/tides", 0),
+    ("https://www.chess-federation.example/de/openings", 0),
+    ("https://bird-watching.example/en/species/heron", 0),
+    ("https://physics.institute.example/en/papers/205", 0),
+    ("https://village-choir.example/en/concerts", 0),
+    ("https://www.fire-service.example/en/safety", 0),
+    ("https://geology-society.example/en/maps/12", 0),
+    ("https://film-festival.example/fr/programme", 0),
+    ("https://linguistics.college.example/en/phonetics", 0),
+    ("https://www.farmers-market.example/en/apples", 0),
+    ("https://tax-office.example/en/forms/11", 0),
+    ("https://mountain-rescue.example/de/reports/8", 0),
+    ("https://www.robotics-lab.example/en/projects", 0),
+    ("https://poetry-review.example/en/issue/61", 0),
+    ("https://bookbinding.example/en/guide/4", 0),
+    ("https://consumer-advice.example/en/contracts", 0),
+    ("https://www.knitting-patterns.example/en/scarf", 0),
+    ("https://marine-biology.example/en/coral", 0),
+    ("https://parliament-debates.example/en/2031", 0),
+    ("https://public-transport.example/es/lines/6", 0),
+    ("https://www.photography-tips.example/en/light", 0),
+    ("https://philosophy-lectures.example/en/ethics", 0),
 )
 
 FEATURES = 1 << 14

@@ -40,3 +40,22 @@ def test_the_model_judges_what_no_rule_fits(spark, model):
     urls = ["https://super-casino-win.test/en/5", "https://www.cheap-pills-now.test/a", "https://library.town.test/en/9",
             "https://blog.history.test/fr/4"]
     assert [r[3] for r in judged(spark, model, urls, rules=())] == ["block", "block", "allow", "allow"]
+
+
+# Made up for the test: site names of which no word occurs in the training rows.
+UNSEEN_BLOCK = ["casinos24", "bettingshop", "gamblers-den", "pornhouse", "viagras", "pharmacies", "adserve", "clickbanners",
+                "slotsmania", "loans4you", "datingzone", "keygens"]
+UNSEEN_ALLOW = ["gardeners-world", "historians", "librarians", "astronomers", "geologists", "linguists", "orchestras", "riverside",
+                "cathedral", "woodworkers", "volcanoes", "grammar"]
+
+
+def test_sites_without_any_known_word(spark, model):
+    known = set("/".join(url for url, _ in LABELLED_URLS).replace("-", "/").replace(".", "/").split("/"))
+    assert not known & set("-".join(UNSEEN_BLOCK + UNSEEN_ALLOW).split("-"))
+    sites = [(i, f"https://{site}.test/en/7") for i, site in enumerate(UNSEEN_BLOCK + UNSEEN_ALLOW)]
+    pages = spark.createDataFrame(sites, "page_id long, url string")
+    rows = filter_urls(pages, model, rules=()).orderBy("page_id").collect()
+    bad, good = rows[: len(UNSEEN_BLOCK)], rows[len(UNSEEN_BLOCK) :]
+    assert {r["verdict"] for r in good} == {"allow"}
+    above = [b["block_probability"] > g["block_probability"] for b in bad for g in good]
+    assert sum(above) / len(above) >= 0.8
