@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sprintlake.jobs import analytics
 from sprintlake.jobs.core import Sources
 from sprintlake.plans.dimensions import dim_ticket_latest
-from sprintlake.plans.models import SPLIT_AT, ticket_features
+from sprintlake.plans.models import SPLIT_AT, delay_risk, ticket_features
+from sprintlake.sources.tables import fresh_path, replace_table
 from tests.conftest import data_dir
 
 
@@ -60,3 +61,15 @@ def test_every_ticket_with_a_creation_time_has_features(spark):
     roster = spark.createDataFrame([], "JIRA_ID string, SPOKE_NAME string")
     got = {r["TCK_ID"]: (r["points"], r["points_level"]) for r in ticket_features(history, roster).collect()}
     assert got == {"K-1": (8.0, "8"), "K-2": (None, "Undefined"), "K-4": (400.0, "21")}
+
+
+def test_delay_scores_after_an_observed_write(spark):
+    """Made-up tickets, scored in a session that has counted rows while writing them."""
+    rows = [(f"K-{i}", f"202{4 + i % 2}-02-02 09:00:00", "Bug" if i % 3 else "Story", i % 3 == 0) for i in range(60)]
+    tickets = spark.createDataFrame(rows, "TCK_ID string, created string, issue_type string, DLAY_FLG boolean")
+    replace_table(tickets, fresh_path(spark, "tests", "tickets"))
+    features = tickets.selectExpr(
+        "TCK_ID", "CAST(created AS timestamp_ntz) AS created_ts", "issue_type", "'1' AS points_level", "'High' AS priority",
+        "'Team' AS spoke", "'2' AS created_month", "'some title' AS title", "0.0D AS has_parent")
+    scored = delay_risk(features, tickets.select("TCK_ID", "DLAY_FLG"))
+    assert scored.where("p_delay BETWEEN 0 AND 1").count() == 30
