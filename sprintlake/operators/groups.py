@@ -1,7 +1,8 @@
 """Find similar members of groups of any size, in tasks of bounded size.
 
 Groups come from buckets, such as those of banded min-hashes. A group larger than a block is compared block
-against block in separate tasks, and only links that join components leave a task.
+against block in separate tasks, and only links that join components leave a task. Small sets need no comparison:
+they are similar when they are equal after dropping a few items.
 """
 
 from __future__ import annotations
@@ -132,6 +133,39 @@ def _linked_in_groups(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(side))) for side in (left, right)], names=["a", "b"])
 
 
+def small_set_limit(percent: int) -> int:
+    """The size from which on sets at a similarity of `percent` / 100 can miss three of their items."""
+    return -(-300 // (100 - percent))
+
+
+def similar_small_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all ids whose sets have a Jaccard similarity of `percent` / 100 or more.
+
+    `sets` has id and items (distinct 64-bit hashes, fewer than `small_set_limit`). Each set gives one mark for every rest
+    that dropping up to two items leaves. Sets that share a rest are similar if they dropped few enough items
+    together, so a link to the member that dropped fewest joins all of them: the work grows with the number of sets,
+    however many share a rest.
+    """
+    rests = f"""concat(
+        array(struct(0 AS dropped, whole AS mark)),
+        IF(100 <= {100 - percent} * size(items), transform(items, x -> struct(1 AS dropped, whole ^ x AS mark)), array()),
+        IF(200 <= {100 - percent} * size(items), flatten(transform(items, (x, i) -> transform(
+            slice(items, i + 2, size(items)), y -> struct(2 AS dropped, whole ^ x ^ y AS mark)))), array()))"""
+    marks = (
+        sets.withColumn("whole", F.expr("aggregate(items, 0L, (mark, item) -> mark ^ item)"))
+        .select("id", F.size("items").alias("size"), F.explode(F.expr(rests)).alias("rest"))
+        .select("id", (F.col("size") - F.col("rest.dropped")).alias("kept"), "rest.dropped", "rest.mark")
+    )
+    first = (
+        marks.groupBy("mark", "kept").agg(F.count("*").alias("members"), F.min(F.struct("dropped", "id")).alias("first"))
+        .where("members > 1").drop("members")
+    )
+    shared = marks.join(first, ["mark", "kept"]).where(
+        f"id <> first.id AND {percent} * (kept + dropped + first.dropped) <= 100 * kept"
+    )
+    return shared.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all ids of a group whose sets have a Jaccard similarity of `percent` / 100 or more.
 
