@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sprintlake.jobs import analytics
 from sprintlake.jobs.core import Sources
 from sprintlake.plans.dimensions import dim_ticket_latest
-from sprintlake.plans.models import SPLIT_AT, delay_risk, ticket_features
+from sprintlake.plans.models import SPLIT_AT, delay_risk, fit_point_model, ticket_features
 from sprintlake.sources.tables import fresh_path, replace_table
 from tests.conftest import data_dir
 
@@ -73,3 +73,12 @@ def test_delay_scores_after_an_observed_write(spark):
         "'Team' AS spoke", "'2' AS created_month", "'some title' AS title", "0.0D AS has_parent")
     scored = delay_risk(features, tickets.select("TCK_ID", "DLAY_FLG"))
     assert scored.where("p_delay BETWEEN 0 AND 1").count() == 30
+
+
+def test_trees_see_the_telling_words_only(spark):
+    """Made-up tickets whose points mostly follow one of many title words."""
+    rows = [("Bug", "High", f"{'rewrite' if i % 2 else 'fix'} part{i}", (2.0 if i % 2 else 0.5) + i % 5 / 10) for i in range(200)]
+    train = spark.createDataFrame(rows, "issue_type string, priority string, title string, log_points double")
+    model = fit_point_model(train)
+    assert model.stages[-1].numFeatures < 100
+    assert model.transform(train).where("(prediction > 1.25) <> (log_points > 1.25)").count() == 0
