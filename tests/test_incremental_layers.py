@@ -45,11 +45,13 @@ def test_exports_one_by_one_equal_a_full_rebuild(spark, src):
     build_layers(effort_store(spark, root), exports.where(F.col("export_date") < F.lit(SPLIT)), calendar)
     store = effort_store(spark, root)
     applied = apply_pending(store, exports.where(F.col("export_date") >= F.lit(SPLIT)), calendar)
-    assert len(applied) > 12  # so that changes were folded on the way
+    assert len(applied) > 12
     assert_equal_layers(store, exports, calendar)
     version = store.table.current_version()
     assert apply_pending(effort_store(spark, root), exports, calendar) == []
     assert effort_store(spark, root).table.current_version() == version
+    store.fold()
+    assert_equal_layers(store, exports, calendar)
 
 
 def test_a_change_is_as_large_as_the_export(spark, src):
@@ -228,3 +230,14 @@ def test_a_replaced_table_stays_readable(spark):
     first = replace_table(spark.range(3), path)
     second = replace_table(spark.range(5), path)
     assert (first.count(), second.count()) == (3, 5)
+
+
+def test_full_copies_get_rarer_as_the_store_grows(spark, monkeypatch):
+    monkeypatch.setattr("sprintlake.sources.layers.FOLD_AFTER", 2)
+    store = LayerStore(spark, fresh_path(spark, "test", "growing"), {"t": ["id"]})
+    for i in range(24):
+        version = store.table.new_version()
+        store.stage(version, "t", spark.range(i, i + 2).withColumn("n", F.lit(i)))
+        store.commit(version, [dt.date(2024, 1, 1) + dt.timedelta(i)])
+    assert sum(c["kind"] == "full" for c in store.table.commits()) <= 5
+    assert {tuple(r) for r in store.read("t").collect()} == {(i, min(i, 23)) for i in range(25)}
