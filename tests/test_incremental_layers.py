@@ -54,6 +54,20 @@ def test_exports_one_by_one_equal_a_full_rebuild(spark, src):
     assert_equal_layers(store, exports, calendar)
 
 
+def test_new_exports_mark_no_tickets_as_gone(spark, src):
+    exports, calendar = src.exports(), src.calendar()
+    last = exports.agg(F.max("export_date")).first()[0]
+    # The last export names a parent that has no rows of its own.
+    exports = exports.withColumn("parent_key", F.when(F.col("export_date") == F.lit(last), "T-0").otherwise(F.col("parent_key")))
+    store = effort_store(spark, fresh_path(spark, "test", "gone"))
+    build_layers(store, exports.where(F.col("export_date") < F.lit(last)), calendar)
+    apply_pending(store, exports, calendar)
+    version = store.table.current_version()
+    for layer in store.keys:
+        assert spark.read.parquet(store.table.path(version, layer)).where("_gone").isEmpty(), layer
+    assert_equal_layers(store, exports, calendar)
+
+
 def test_a_change_is_as_large_as_the_export(spark, src):
     exports, calendar = src.exports(), src.calendar()
     last = exports.agg(F.max("export_date")).first()[0]
