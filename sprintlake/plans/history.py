ticket_history_restart: split pending exports once instead of searching all for each commit

Symptom: A history load that commits one export at a time read the whole export table again for every commit.
Evidence: Over sf0.1 the profiler counted 28,747,708 rows read in 478 stages for a table of 187,641 rows.
Fix: Pending exports are written in one pass with a folder per export, each pair once; every commit reads only its own folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2797 -> 1668 s, shuffle 10.09 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 14.80 -> 4.12 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 319 MB; at 6 GB of input CPU 9023 -> 6285 s, shuffle 61.46 -> 47.43 GB, spill 0.00 -> 0.00 GB, read 87.04 -> 25.78 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 738 -> 319 MB; with hot keys, at 1 GB of input CPU 2625 -> 1663 s, shuffle 10.10 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 4.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 319 MB.

@@ -72,10 +72,20 @@ def history_from_exports(exports: DataFrame, columns: list[str] | None = None) -
     return latest_rows_per_pair(rows)
 
 
-def latest_rows_per_pair(batch: DataFrame) -> DataFrame:
+def latest_rows_per_pair(batch: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Collapse several exports into what upserting them in order leaves per pair."""
-    order = _tie_order(batch.columns)
-    return latest_by(batch, PAIR, order, keep=[c for c in batch.columns if c not in PAIR]).select(*batch.columns)
+    order = [c for c in _tie_order(batch.columns) if c not in keys]
+    return latest_by(batch, keys, order, keep=[c for c in batch.columns if c not in keys]).select(*batch.columns)
+
+
+def split_by_export(rows: DataFrame) -> DataFrame:
+    """What each export holds per pair, written in one pass with a folder per export.
+
+    Rows are dealt in the order of their exports: a task gets few exports, so there are few files, and a large
+    export is shared by several tasks.
+    """
+    keys = ["export_date", *PAIR]
+    return materialize(latest_rows_per_pair(rows.repartitionByRange(*keys), keys), "exports", by="export_date")
 
 
 def export_dates(exports: DataFrame) -> list:
@@ -88,12 +98,12 @@ def history_store(spark: SparkSession, root: str) -> LayerStore:
     return LayerStore(spark, root, {"history": PAIR}, growth=4)
 
 
-def newest_pairs(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+def newest_pairs(batch: DataFrame, stored: DataFrame | None, collapsed: bool = False) -> DataFrame:
     """What a batch of exports changes in a stored history: its latest row per pair.
 
-    Pairs that a later, already stored export holds too stay as they are.
+    Pairs that a later, already stored export holds too stay as they are. A `collapsed` batch has one row per pair.
     """
-    rows = latest_rows_per_pair(batch)
+    rows = batch if collapsed else latest_rows_per_pair(batch)
     if stored is None:
         return rows
     later = stored.select(*PAIR, F.col("export_date").alias("_stored"))
@@ -107,8 +117,9 @@ def load_history(spark: SparkSession, exports: DataFrame, root: str, exports_per
     `exports` may hold just the new ones. Each commit takes `exports_per_commit` exports (None: all pending
     ones) and writes only the pairs they hold. It becomes visible as a whole, so a load that was stopped
     applies exactly the rest when it is run again, and a finished load changes nothing. The first commit
-    creates the table. `expected` names export dates that must have rows; a missing one stops the load
-    before anything is written.
+    creates the table. If there are several commits to make, the exports are split first, so that each commit reads
+    its own instead of searching all of them. `expected` names export dates that must have rows; a missing one
+    stops the load before anything is written.
     """
     store = history_store(spark, root)
     done = store.table.committed_exports()
@@ -119,11 +130,15 @@ def load_history(spark: SparkSession, exports: DataFrame, root: str, exports_per
     prepared = prepare_exports(exports)
     pending = [d for d in found if d not in done]
     step = exports_per_commit or max(1, len(pending))
+    split = len(pending) > step
+    if split:
+        prepared = split_by_export(prepared.where(F.col("export_date").isin(pending)))
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         overtaken = store.read("history") if done and group[0] < max(done) else None
+        batch = prepared.where(F.col("export_date").isin(group))
         version = store.table.new_version()
-        store.stage(version, "history", newest_pairs(prepared.where(F.col("export_date").isin(group)), overtaken))
+        store.stage(version, "history", newest_pairs(batch, overtaken, collapsed=split and len(group) == 1))
         store.commit(version, group)
         done.update(group)
         LOG.info("history took %d exports up to %s", len(group), group[-1])

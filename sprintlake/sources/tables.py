@@ -76,16 +76,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return warehouse_path(spark, "runs", *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write `df` once to a fresh folder under the checkpoint folder and return it as read back.
 
     Use for an intermediate result that several branches of one job read: they
     scan the written files instead of each recomputing it, and a lost executor
-    recomputes from the written files, not from the sources.
+    recomputes from the written files, not from the sources. With `by`, every value of that column gets a folder
+    of its own, and whoever asks for some values reads only theirs.
     """
     path = fresh_path(df.sparkSession, "stage", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    return written.select(*df.columns) if by else written
 
 
 def require_rows(df: DataFrame, what: str, min_rows: int = 1) -> int:
